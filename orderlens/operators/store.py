@@ -38,17 +38,12 @@ def append_to_store(spark: SparkSession, clean: DataFrame, store_path: str) -> D
     Returns the rows appended (read back from the files this call wrote). A
     rerun with the same input appends nothing, because every id is then stored.
     """
-    try:
-        stored = spark.read.schema(CLEAN_SCHEMA).parquet(store_path)
-    except Exception as exc:  # a store that does not exist yet holds no ids
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        stored = spark.createDataFrame([], CLEAN_SCHEMA)
-    batch = f"append-{uuid.uuid4().hex[:12]}"
-    new_rows = rows_to_append(clean, stored).withColumn("_append_id", F.lit(batch))
-    # Stage first: the anti join must be complete before the store changes.
-    new_rows.write.mode("append").partitionBy("_append_id").parquet(f"{store_path}/_staging")
-    staged = spark.read.schema(CLEAN_SCHEMA).parquet(f"{store_path}/_staging/_append_id={batch}")
+    stored = spark.read.schema(CLEAN_SCHEMA).parquet(store_path)
+    staging = f"{store_path}/_appends/{uuid.uuid4().hex[:12]}"
+    # Stage first: the anti join must be complete before the store changes. The
+    # staged folders also record what each append added.
+    rows_to_append(clean, stored).write.mode("errorifexists").parquet(staging)
+    staged = spark.read.schema(CLEAN_SCHEMA).parquet(staging)
     staged.write.mode("append").parquet(store_path)
     return staged
 
