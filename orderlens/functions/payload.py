@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 
 from orderlens.schema import ORDER_SCHEMA, ORDER_TEXT_SCHEMA
 
+# Characters JSON treats as white space between tokens.
+JSON_WHITESPACE = " \t\n\r"
+
 # Text forms of non-finite amounts that the order format allows.
 NON_FINITE_TEXT = r'"(NaN|Infinity|-Infinity)"'
 
@@ -33,11 +36,12 @@ def _wrapped(text: Column, schema: T.StructType) -> Column:
 
 def _is_one_object(text: Column, parsed: Column) -> Column:
     """True when the text held exactly one complete JSON object."""
+    trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
     return (
         (F.size(parsed) == 1)
         & parsed.getItem(0).isNotNull()
-        & text.rlike(r"^\s*\{")
-        & text.rlike(r"\}\s*$")
+        & trimmed.startswith("{")
+        & trimmed.endswith("}")
     )
 
 

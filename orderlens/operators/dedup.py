@@ -2,8 +2,9 @@
 
 The static clean set keeps, per ``event_id``, the first valid arrival in
 topic order (broker time, then partition, then offset). It is computed as one
-grouped ``min_by``, which Spark pre-aggregates on the map side, so resends
-collapse before the shuffle and no group is ever collected in one place.
+grouped ``min`` over a struct led by the arrival columns, which Spark
+pre-aggregates on the map side, so resends collapse before the shuffle and no
+group is ever collected in one place.
 """
 
 from __future__ import annotations
@@ -24,12 +25,17 @@ def first_arrival(
     order: Sequence[str] = ARRIVAL_ORDER,
     columns: Sequence[str] = CLEAN_COLUMNS,
 ) -> DataFrame:
-    """One row per non-null ``key``: ``columns`` of the row that is least in ``order``."""
+    """One row per non-null ``key``: ``columns`` of the row that is least in ``order``.
+
+    A single ``min`` over a struct that leads with the ordering columns: it is
+    pre-aggregated on the map side and keeps one buffer per key.
+    """
     value_cols = [c for c in columns if c != key]
+    lead = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
     picked = (
         rows.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.min_by(F.struct(*value_cols), F.struct(*order)).alias("_first"))
+        .agg(F.min(F.struct(*lead, *[F.col(c) for c in value_cols])).alias("_first"))
     )
     return picked.select(*[F.col(key) if c == key else F.col("_first").getField(c).alias(c) for c in columns])
 

@@ -24,6 +24,11 @@ RESTART_AT = "2026-11-03 00:00:00"
 TAIL_START = "2026-11-03 00:00:00"
 
 
+def _parallelism(spark: SparkSession) -> int:
+    """State partitions for a replay: one per core of the session."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _archive_stream(spark: SparkSession, directory: str) -> DataFrame:
     return topic.read_archive_stream(spark, tables.table_path(directory, "order_messages"))
 
@@ -95,7 +100,8 @@ def _run_order_job(spark: SparkSession, directory: str, name: str) -> str:
     root = new_work_dir(spark, name)
     landing = _landed(spark, directory, root)
     envelope = topic.read_archive_stream(spark, landing, max_files_per_trigger=1)
-    job = jobs.start_order_analytics(spark, envelope, f"{root}/job")
+    with jobs.state_partitions(spark, _parallelism(spark)):
+        job = jobs.start_order_analytics(spark, envelope, f"{root}/job")
     job.await_all()
     return f"{root}/job"
 
@@ -111,7 +117,8 @@ def stream_clean_orders(spark: SparkSession, directory: str) -> DataFrame:
     root = new_work_dir(spark, "stream_clean_orders")
     landing = _landed(spark, directory, root)
     envelope = topic.read_archive_stream(spark, landing, max_files_per_trigger=1)
-    q = jobs.start_clean_store(envelope, f"{root}/clean", f"{root}/_checkpoint")
+    with jobs.state_partitions(spark, _parallelism(spark)):
+        q = jobs.start_clean_store(envelope, f"{root}/clean", f"{root}/_checkpoint")
     q.awaitTermination()
     return spark.read.schema(CLEAN_SCHEMA).parquet(f"{root}/clean")
 
@@ -121,7 +128,8 @@ def dedup_within_watermark(spark: SparkSession, directory: str) -> DataFrame:
     root = new_work_dir(spark, "dedup_within_watermark")
     landing = _landed(spark, directory, root)
     envelope = topic.read_archive_stream(spark, landing, max_files_per_trigger=1)
-    q = jobs.start_clean_store(envelope, f"{root}/clean", f"{root}/_checkpoint", scope="watermark")
+    with jobs.state_partitions(spark, _parallelism(spark)):
+        q = jobs.start_clean_store(envelope, f"{root}/clean", f"{root}/_checkpoint", scope="watermark")
     q.awaitTermination()
     return spark.read.schema(CLEAN_SCHEMA).parquet(f"{root}/clean")
 
@@ -143,7 +151,9 @@ def clean_store_restart(spark: SparkSession, directory: str, restart_at: str = R
     for since, until in ((None, restart_at), (restart_at, None)):
         replay.land_slices(messages, landing, REPLAY_SLICE_SECONDS, since, until)
         envelope = topic.read_archive_stream(spark, landing, max_files_per_trigger=1)
-        jobs.start_order_analytics(spark, envelope, f"{root}/job").await_all()
+        with jobs.state_partitions(spark, _parallelism(spark)):
+            job = jobs.start_order_analytics(spark, envelope, f"{root}/job")
+        job.await_all()
     return spark.read.schema(CLEAN_SCHEMA).parquet(f"{root}/job/clean")
 
 

@@ -25,8 +25,26 @@ def read_table(spark: SparkSession, directory: str, name: str) -> DataFrame:
     return reader.parquet(table_path(directory, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's parallelism when it yields fewer splits.
+
+    Payload parsing is the costly per-row step. A topic archive stored as a few
+    files with one row group each scans in a few tasks; a round-robin
+    repartition then lets every core parse. The spread table is cached: the
+    optimizer would otherwise push row filters (which parse the payload) below
+    the repartition, back into the few scan tasks, and later queries of the
+    session reuse it. A lost cached block is recomputed from the scan. A scan
+    that already has enough splits (the normal case for a large archive) is
+    returned as it is: no shuffle and no cache at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target).cache()
+    return df
+
+
 def order_messages(spark: SparkSession, directory: str) -> DataFrame:
-    return read_table(spark, directory, "order_messages")
+    return spread(read_table(spark, directory, "order_messages"))
 
 
 def batch_offsets(spark: SparkSession, directory: str) -> DataFrame:

@@ -14,6 +14,7 @@ resumes from its saved offsets and state without losing or repeating rows.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,27 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start queries inside this block with ``n`` shuffle (and state) partitions.
+
+    A streaming query copies the session's settings when it starts, and its
+    first run fixes the number of state partitions in the checkpoint, so the
+    count should be sized for the state the query will hold, not inherited
+    from whatever the session uses for batch work.
+    """
+    key = "spark.sql.shuffle.partitions"
+    if n is None:
+        yield
+        return
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(n)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 @dataclass
 class OrderAnalyticsPaths:
     """Output folders of the order analytics job under one root."""

@@ -27,7 +27,11 @@ def test_no_python_evaluation(spark, sf_small, fn):
         assert node not in plan
 
 
-def test_scan_reads_only_needed_columns(spark, sf_small):
+def test_scan_reads_only_needed_columns(spark, sf_small, monkeypatch):
+    # Large archives scan in many splits and are never spread or cached; check that path.
+    from orderlens.sources import tables
+
+    monkeypatch.setattr(tables, "spread", lambda df: df)
     plan = plan_of(orders.clean_category_sales(spark, sf_small))
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint,timestamp:timestamp>" in plan
     plan = plan_of(monitor.monitor_run_summary(spark, sf_small))
