@@ -60,6 +60,21 @@ def history_series(metrics: DataFrame, names: Sequence[str] = METRIC_COLUMNS) ->
     )
 
 
+def write_history(series: DataFrame, path: str) -> None:
+    """Write history rows so that writing a batch again replaces its rows.
+
+    The table is partitioned by run and batch, and only the partitions present
+    in ``series`` are overwritten, so a retried batch never adds rows.
+    """
+    (
+        series.repartition("run_id", "batch_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_id", "batch_id")
+        .parquet(path)
+    )
+
+
 def bad_data_percent(metrics: DataFrame) -> DataFrame:
     """Per batch: 100 x bad_record_count / raw_record_count, half up to 2 places."""
     resolved = resolve_retries(metrics)

@@ -160,11 +160,15 @@ def sales_reconciliation(spark: SparkSession, directory: str) -> DataFrame:
 
 
 def repeated_event_ids(spark: SparkSession, directory: str) -> DataFrame:
-    """Event ids carried by two or more messages, with how many distinct payloads."""
+    """Event ids carried by two or more messages, with how many distinct payloads.
+
+    Payloads are compared by their SHA-256 digest, so the distinct count shuffles
+    32 bytes per message instead of payloads of up to several kilobytes.
+    """
     rows = parsed_messages(spark, directory, keep=("timestamp", "value")).where(F.col("event_id").isNotNull())
     per_id = rows.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count_distinct("value").alias("payloads"),
+        F.count_distinct(F.sha2("value", 256)).alias("payloads"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
     )

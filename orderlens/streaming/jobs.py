@@ -333,3 +333,55 @@ def start_quality_monitor(
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
+
+
+def start_console(stream: DataFrame, mode: str = "append", truncate: bool = True, rows: int = 20,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Show each trigger's result on the console (append, update or complete mode)."""
+    writer = (
+        stream.writeStream.format("console")
+        .outputMode(mode)
+        .option("truncate", str(truncate).lower())
+        .option("numRows", rows)
+    )
+    return _trigger(writer, trigger).start()
+
+
+def raw_minute_totals(envelope: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Raw revenue per one-minute event-time window and category of an envelope stream.
+
+    Without ``watermark`` every window stays open and a late message still
+    revises its window (run it in complete mode); the state then grows by one
+    set of rows per minute. With ``watermark`` windows close and the result can
+    run in append mode with bounded state.
+    """
+    parsed = codec.parse_orders(envelope, keep=()).where(F.col("event_time").isNotNull())
+    if watermark:
+        parsed = parsed.withWatermark("event_time", watermark)
+    return (
+        parsed.groupBy(F.window("event_time", WINDOW_WIDTH), "product_category")
+        .agg(F.round(F.sum(F.col("total_amount").try_cast(CENTS)), 2).cast("double").alias("total_sales"))
+        .select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "product_category",
+            "total_sales",
+        )
+    )
+
+
+def start_raw_minute_totals(
+    envelope: DataFrame, path: str, checkpoint: str, watermark: str | None = None, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep :func:`raw_minute_totals` in ``path``: rewritten whole each trigger
+    without a watermark, appended window by window with one."""
+    totals = raw_minute_totals(envelope, watermark)
+    if watermark:
+        writer = totals.writeStream.format("parquet").option("path", path).outputMode("append")
+    else:
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(path)
+
+        writer = totals.writeStream.outputMode("complete").foreachBatch(write)
+    return _trigger(writer.option("checkpointLocation", checkpoint), trigger).start()

@@ -136,3 +136,12 @@ def test_top_customers_bounds(spark, sf_mid):
         listed = top[top.day == day]
         assert heavy <= set(listed.customer_id)
         assert (listed.approx_events >= 0.005 * total).all()
+
+
+def test_history_writer_replaces_retried_batches(spark, sf_small, scratch):
+    path = f"{scratch}/history"
+    series = metrics.history_series(tables.monitor_metrics(spark, sf_small))
+    metrics.write_history(series, path)
+    metrics.write_history(series.where("batch_id = 1"), path)
+    back = spark.read.parquet(path)
+    assert back.count() == series.count()

@@ -159,3 +159,21 @@ def test_quality_monitor_job_keeps_one_record_per_batch(spark, scratch):
     path = spark.read.json(f"{scratch}/snapshot/_current").collect()[0].path
     latest = spark.read.parquet(path).collect()
     assert len(latest) == 1 and latest[0].batch_id == 1
+
+
+def test_raw_minute_totals_stream_equals_static(spark, sf_small, scratch):
+    landing = streams._landed(spark, sf_small, scratch)
+    envelope = topic.read_archive_stream(spark, landing, max_files_per_trigger=1)
+    q = jobs.start_raw_minute_totals(envelope, f"{scratch}/out", f"{scratch}/ck")
+    q.awaitTermination()
+    streamed = spark.read.parquet(f"{scratch}/out")
+    static = orders.raw_minute_category_sales(spark, sf_small)
+    assert streamed.exceptAll(static).count() == 0 and static.exceptAll(streamed).count() == 0
+
+
+def test_raw_category_totals_stream_equals_static(spark, sf_small, scratch):
+    envelope = streams._archive_stream(spark, sf_small)
+    jobs.start_raw_category_totals(envelope, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    streamed = spark.read.parquet(f"{scratch}/out")
+    static = orders.raw_category_sales(spark, sf_small)
+    assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, static.collect()), key=repr)
