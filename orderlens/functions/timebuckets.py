@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,3 +24,17 @@ def day_of(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_datetime(value) -> dt.datetime:
+    """A datetime, or text such as ``2026-11-03 00:00:00``, as an aware UTC datetime
+    (text without a zone is read as UTC)."""
+    if isinstance(value, dt.datetime):
+        return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+    parsed = dt.datetime.fromisoformat(str(value).strip().replace(" ", "T").replace("Z", "+00:00"))
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=dt.timezone.utc)
+
+
+def utc_instant(value) -> Column:
+    """A timestamp literal for ``value`` read in UTC, whatever the session time zone."""
+    return F.lit(utc_datetime(value))

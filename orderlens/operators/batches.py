@@ -43,14 +43,11 @@ def assign_batches(messages: DataFrame, batches: DataFrame, width: int | None =
         "start_offset",
         "end_offset",
         "trigger_time",
-        F.explode(
-            F.sequence(
-                F.floor(F.col("start_offset") / w).cast("long"),
-                F.floor((F.col("end_offset") - 1) / w).cast("long"),
-            )
-        ).alias("_b_bucket"),
+        F.explode(F.sequence(F.expr(f"start_offset div {w}"), F.expr(f"(end_offset - 1) div {w}"))).alias(
+            "_b_bucket"
+        ),
     ).where(F.col("end_offset") > F.col("start_offset"))
-    keyed = messages.withColumn("_m_bucket", F.floor(F.col("offset") / w).cast("long"))
+    keyed = messages.withColumn("_m_bucket", F.expr(f"`offset` div {w}"))
     cond = (
         (keyed["partition"] == spans["_b_partition"])
         & (keyed["_m_bucket"] == spans["_b_bucket"])

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.functions.timebuckets import utc_instant
 from orderlens.schema import CLEAN_SCHEMA, ENVELOPE_SCHEMA
 from orderlens.sources import tables, topic
 from orderlens.streaming import jobs, replay
@@ -63,7 +64,7 @@ def tail_topic(spark: SparkSession, directory: str, start: str = TAIL_START) ->
     root = new_work_dir(spark, "tail_topic")
     offsets = topic.starting_offsets_at(tables.order_messages(spark, directory), start)
     rows = topic.from_offsets(_archive_stream(spark, directory), offsets).where(
-        F.col("timestamp") > F.lit(start).cast("timestamp")
+        F.col("timestamp") > utc_instant(start)
     )
     q = (
         rows.select("topic", "partition", "offset", "timestamp", "value")

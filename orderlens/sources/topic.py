@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.timebuckets import utc_instant
 from orderlens.schema import ENVELOPE_SCHEMA
 
 
@@ -74,7 +75,7 @@ def starting_offsets_at(messages: DataFrame, start) -> dict[int, int]:
     One row per topic partition reaches the driver.
     """
     per_partition = messages.groupBy("partition").agg(
-        F.max(F.when(F.col("timestamp") <= F.lit(start).cast("timestamp"), F.col("offset"))).alias("_last"),
+        F.max(F.when(F.col("timestamp") <= utc_instant(start), F.col("offset"))).alias("_last"),
         F.min("offset").alias("_first"),
     )
     out = {}

@@ -15,15 +15,17 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.timebuckets import utc_datetime, utc_instant
+
 
 def slice_starts(messages: DataFrame, slice_seconds: int, since=None, until=None) -> list[int]:
     """Epoch seconds of the slices holding messages, in time order (one row per slice)."""
     ts = F.unix_seconds("timestamp")
     rows = messages
     if since is not None:
-        rows = rows.where(F.col("timestamp") >= F.lit(since).cast("timestamp"))
+        rows = rows.where(F.col("timestamp") >= utc_instant(since))
     if until is not None:
-        rows = rows.where(F.col("timestamp") < F.lit(until).cast("timestamp"))
+        rows = rows.where(F.col("timestamp") < utc_instant(until))
     starts = rows.select((F.floor(ts / slice_seconds) * slice_seconds).alias("s")).distinct().orderBy("s")
     return [int(r["s"]) for r in starts.collect()]
 
@@ -39,19 +41,9 @@ def land_slices(messages: DataFrame, landing: str, slice_seconds: int = 3600, si
         lo = dt.datetime.fromtimestamp(s, dt.timezone.utc)
         hi = dt.datetime.fromtimestamp(s + slice_seconds, dt.timezone.utc)
         if since is not None:
-            lo = max(lo, _as_utc(since))
+            lo = max(lo, utc_datetime(since))
         if until is not None:
-            hi = min(hi, _as_utc(until))
-        part = messages.where(
-            (F.col("timestamp") >= F.lit(lo).cast("timestamp")) & (F.col("timestamp") < F.lit(hi).cast("timestamp"))
-        )
+            hi = min(hi, utc_datetime(until))
+        part = messages.where((F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi)))
         part.coalesce(1).write.mode("append").parquet(landing)
     return len(starts)
-
-
-def _as_utc(value) -> dt.datetime:
-    if isinstance(value, dt.datetime):
-        return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
-    text = str(value).replace(" ", "T")
-    parsed = dt.datetime.fromisoformat(text)
-    return parsed if parsed.tzinfo else parsed.replace(tzinfo=dt.timezone.utc)

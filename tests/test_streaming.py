@@ -133,7 +133,12 @@ def test_replay_and_tail(spark, sf_small):
     table = tables.order_messages(spark, sf_small)
     replayed = streams.replay_topic(spark, sf_small)
     assert replayed.exceptAll(table).count() == 0 and table.exceptAll(replayed).count() == 0
-    tail = streams.tail_topic(spark, sf_small)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        tail = streams.tail_topic(spark, sf_small).cache()
+        tail.count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     want = table.where(F.col("timestamp") > F.lit("2026-11-03 00:00:00").cast("timestamp")).select(
         "topic", "partition", "offset", "timestamp", "value"
     )
