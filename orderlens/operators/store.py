@@ -22,14 +22,14 @@ def repair_store(stored: DataFrame) -> DataFrame:
     return least_row(stored.select(*CLEAN_COLUMNS), "event_id", REPAIR_PRIORITY, CLEAN_COLUMNS)
 
 
-def rows_to_append(clean: DataFrame, stored: DataFrame) -> DataFrame:
+def rows_to_append(clean: DataFrame, stored: DataFrame, columns=CLEAN_COLUMNS) -> DataFrame:
     """Rows of ``clean`` whose event_id the store does not hold yet (exact text match).
 
     A left anti join: both sides are shuffled by event_id once, and stored rows
     are never rewritten.
     """
     ids = stored.select("event_id").where(F.col("event_id").isNotNull())
-    return clean.join(ids, "event_id", "left_anti").select(*CLEAN_COLUMNS)
+    return clean.join(ids, "event_id", "left_anti").select(*columns)
 
 
 def append_to_store(spark: SparkSession, clean: DataFrame, store_path: str) -> DataFrame:

@@ -384,3 +384,11 @@ CATEGORY_TOTALS_PER_MINUTE_TRIGGER_SQL = (
     "FROM grid g LEFT JOIN s ON g.slot = s.slot AND g.product_category IS NOT DISTINCT FROM s.product_category "
     "WINDOW w AS (PARTITION BY g.product_category ORDER BY g.slot ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
 )
+QUARANTINE_RULE_COUNTS_SQL = (
+    "SELECT day, rule, count(*) AS messages FROM ("
+    + QUARANTINE_REASONS_SQL.replace(
+        "SELECT topic, \"partition\", \"offset\", t AS payload, list_filter(",
+        "SELECT DATE '1970-01-01' + CAST(floor(epoch(\"timestamp\") / 86400) AS INTEGER) AS day, unnest(list_filter(",
+    ).replace("lambda x: x IS NOT NULL) AS failed_rules", "lambda x: x IS NOT NULL)) AS rule")
+    + ") GROUP BY 1, 2"
+)

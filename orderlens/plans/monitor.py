@@ -83,3 +83,21 @@ def quality_report_backfill(spark: SparkSession, directory: str) -> DataFrame:
     parsed = codec.parse_orders(tables.order_messages(spark, directory), keep=keep)
     flagged = quality.monitor_flags(parsed, "timestamp").withColumn("hour_start", floor_to_seconds("timestamp", 3600))
     return batches.quality_counts(flagged, ["hour_start"])
+
+
+def monitor_lag(spark: SparkSession, directory: str, accuracy: int = 10_000) -> DataFrame:
+    """How far each monitor batch trails the topic: per batch, the messages read
+    and the median, 95th percentile and greatest delay in seconds between a
+    message's broker time and the batch's trigger time.
+
+    Percentiles come from ``percentile_approx`` (a bounded-memory sketch per
+    batch); with fewer messages in a batch than ``accuracy`` they are exact.
+    """
+    placed = batched_messages(spark, directory)
+    lag = (F.unix_micros("trigger_time") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
+    return placed.groupBy(*BATCH_KEYS).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.percentile_approx(lag, 0.5, accuracy).alias("lag_p50_seconds"),
+        F.percentile_approx(lag, 0.95, accuracy).alias("lag_p95_seconds"),
+        F.max(lag).alias("lag_max_seconds"),
+    )

@@ -29,9 +29,18 @@ def valid_with_arrival(spark: SparkSession, directory: str) -> DataFrame:
     return quality.valid_rows(validated_messages(spark, directory, ARRIVAL_KEEP), keep=ARRIVAL_KEEP)
 
 
-def clean_orders_of(spark: SparkSession, directory: str) -> DataFrame:
-    """Static clean set: one row per event_id, its first valid arrival."""
-    return dedup.first_arrival(valid_with_arrival(spark, directory))
+def clean_orders_of(spark: SparkSession, directory: str, columns=CLEAN_COLUMNS) -> DataFrame:
+    """Static clean set: one row per event_id, its first valid arrival.
+
+    ``columns`` names the clean columns the caller needs (event_id is always
+    kept); only those travel through the dedup shuffle.
+    """
+    wanted = ["event_id"] + [c for c in columns if c != "event_id"]
+    return dedup.first_arrival(valid_with_arrival(spark, directory), columns=wanted)
+
+
+def _clean(spark: SparkSession, directory: str, *columns: str) -> DataFrame:
+    return clean_orders_of(spark, directory, columns)
 
 
 # ---------------------------------------------------------------- queries
@@ -84,7 +93,7 @@ def clean_orders(spark: SparkSession, directory: str) -> DataFrame:
 
 
 def clean_category_sales(spark: SparkSession, directory: str) -> DataFrame:
-    return sales.revenue_by(clean_orders_of(spark, directory), ["product_category"])
+    return sales.revenue_by(_clean(spark, directory, "product_category", "total_amount"), ["product_category"])
 
 
 def raw_category_sales(spark: SparkSession, directory: str) -> DataFrame:
@@ -96,7 +105,7 @@ def raw_minute_category_sales(spark: SparkSession, directory: str) -> DataFrame:
 
 
 def clean_minute_category_sales(spark: SparkSession, directory: str) -> DataFrame:
-    return sales.minute_category_sales(clean_orders_of(spark, directory))
+    return sales.minute_category_sales(_clean(spark, directory, "event_time", "product_category", "total_amount"))
 
 
 def failed_payments(spark: SparkSession, directory: str) -> DataFrame:
@@ -104,33 +113,33 @@ def failed_payments(spark: SparkSession, directory: str) -> DataFrame:
 
 
 def failed_payments_by_method(spark: SparkSession, directory: str) -> DataFrame:
-    return sales.failed_payments_by_method(clean_orders_of(spark, directory))
+    return sales.failed_payments_by_method(_clean(spark, directory, "payment_method", "payment_status"))
 
 
 def failed_payment_rate_by_method(spark: SparkSession, directory: str) -> DataFrame:
-    return sales.failed_payment_rate_by_method(clean_orders_of(spark, directory))
+    return sales.failed_payment_rate_by_method(_clean(spark, directory, "payment_method", "payment_status"))
 
 
 def city_sales(spark: SparkSession, directory: str) -> DataFrame:
-    return sales.revenue_by(clean_orders_of(spark, directory), ["shipping_city"], "city_sales")
+    return sales.revenue_by(_clean(spark, directory, "shipping_city", "total_amount"), ["shipping_city"], "city_sales")
 
 
 def top_cities(spark: SparkSession, directory: str, k: int = 5) -> DataFrame:
-    per_city = sales.revenue_by(clean_orders_of(spark, directory), ["shipping_city"], "city_sales")
+    per_city = sales.revenue_by(_clean(spark, directory, "shipping_city", "total_amount"), ["shipping_city"], "city_sales")
     return sales.top_k(per_city, "city_sales", "shipping_city", k)
 
 
 def top_products(spark: SparkSession, directory: str, k: int = 10) -> DataFrame:
-    per_product = sales.revenue_by(clean_orders_of(spark, directory), ["product_id"])
+    per_product = sales.revenue_by(_clean(spark, directory, "product_id", "total_amount"), ["product_id"])
     return sales.top_k(per_product, "total_sales", "product_id", k)
 
 
 def orders_per_minute(spark: SparkSession, directory: str) -> DataFrame:
-    return sales.orders_per_minute(clean_orders_of(spark, directory))
+    return sales.orders_per_minute(_clean(spark, directory, "event_time"))
 
 
 def customer_sales(spark: SparkSession, directory: str) -> DataFrame:
-    return sales.customer_sales(clean_orders_of(spark, directory))
+    return sales.customer_sales(_clean(spark, directory, "customer_id", "order_id", "total_amount"))
 
 
 def sales_reconciliation(spark: SparkSession, directory: str) -> DataFrame:
@@ -152,7 +161,11 @@ def sales_reconciliation(spark: SparkSession, directory: str) -> DataFrame:
         total(F.col("is_bad_record")).alias("quarantined_sales"),
     )
     valid = quality.valid_rows(checked, keep=ARRIVAL_KEEP)
-    clean = sales.revenue_by(dedup.first_arrival(valid), ["product_category"], "clean_sales")
+    clean = sales.revenue_by(
+        dedup.first_arrival(valid, columns=["event_id", "product_category", "total_amount"]),
+        ["product_category"],
+        "clean_sales",
+    )
     cond = by_flag["product_category"].eqNullSafe(clean["product_category"])
     return by_flag.join(clean, cond, "left").select(
         by_flag["product_category"], "raw_sales", "valid_sales", "quarantined_sales", "clean_sales"
@@ -216,7 +229,7 @@ def quarantine_rate_by_minute(spark: SparkSession, directory: str) -> DataFrame:
 
 def approx_distinct_customers_per_minute(spark: SparkSession, directory: str) -> DataFrame:
     """HyperLogLog estimate of distinct customers per event-time minute of the clean set."""
-    windows = sales.minute_windows(clean_orders_of(spark, directory))
+    windows = sales.minute_windows(_clean(spark, directory, "event_time", "customer_id"))
     return windows.groupBy("window_start", "window_end").agg(
         F.approx_count_distinct("customer_id", 0.01).alias("approx_customers")
     )
@@ -234,7 +247,7 @@ def approx_top_customers(spark: SparkSession, directory: str, k: int = 10, floor
 
     from orderlens.functions.timebuckets import day_of
 
-    clean = clean_orders_of(spark, directory).withColumn("day", day_of("event_time"))
+    clean = _clean(spark, directory, "event_time", "customer_id").withColumn("day", day_of("event_time"))
     per_customer = clean.groupBy("day", "customer_id").agg(F.count(F.lit(1)).alias("approx_events"))
     per_day = clean.groupBy("day").agg(F.count(F.lit(1)).alias("_day_rows"))
     heavy = per_customer.join(per_day, "day").where(F.col("approx_events") >= F.col("_day_rows") * floor_share)
@@ -248,3 +261,16 @@ def approx_top_customers(spark: SparkSession, directory: str, k: int = 10, floor
 
 def clean_rows_columns() -> list[str]:
     return list(CLEAN_COLUMNS)
+
+
+def quarantine_rule_counts(spark: SparkSession, directory: str) -> DataFrame:
+    """Per UTC day of broker time and gate rule: rejected messages breaking that
+    rule (a message counts once under each rule it breaks)."""
+    from orderlens.functions.timebuckets import day_of
+
+    keep = ("timestamp",)
+    checked = quality.failed_rules(validated_messages(spark, directory, keep))
+    rules = checked.where(F.col("is_bad_record")).select(
+        day_of("timestamp").alias("day"), F.explode("failed_rules").alias("rule")
+    )
+    return rules.groupBy("day", "rule").agg(F.count(F.lit(1)).alias("messages"))

@@ -24,9 +24,10 @@ def lifetime_category_sales(spark: SparkSession, directory: str) -> DataFrame:
     from orderlens.operators.sales import revenue_by
 
     stored = tables.stored_clean_orders(spark, directory)
-    repaired = store.repair_store(stored)
-    appended = store.rows_to_append(clean_orders_of(spark, directory), stored)
-    return revenue_by(repaired.unionByName(appended), ["product_category"])
+    needed = ["event_id", "product_category", "total_amount"]
+    repaired = store.repair_store(stored).select(*needed)
+    new_ids = store.rows_to_append(clean_orders_of(spark, directory, needed), stored, columns=needed)
+    return revenue_by(repaired.unionByName(new_ids), ["product_category"])
 
 
 def clean_store_partitioned(spark: SparkSession, directory: str) -> DataFrame:

@@ -145,3 +145,24 @@ def test_history_writer_replaces_retried_batches(spark, sf_small, scratch):
     metrics.write_history(series.where("batch_id = 1"), path)
     back = spark.read.parquet(path)
     assert back.count() == series.count()
+
+
+def test_monitor_lag_against_exact_percentiles(spark, sf_small):
+    """Brute force: the smallest lag with at least p of the batch's lags at or below it."""
+    import math
+
+    from orderlens.plans import monitor
+
+    placed = monitor.batched_messages(spark, sf_small).select(
+        "run_id", "batch_id", ((F.unix_micros("trigger_time") - F.unix_micros("timestamp")) / 1e6).alias("lag")
+    ).toPandas()
+    got = {(r.run_id, r.batch_id): r for r in monitor.monitor_lag(spark, sf_small).collect()}
+    assert len(got) == placed.groupby(["run_id", "batch_id"]).ngroups
+    for key, group in placed.groupby(["run_id", "batch_id"]):
+        lags = sorted(group["lag"])
+        row = got[key]
+        assert row.messages == len(lags)
+        for p, value in ((0.5, row.lag_p50_seconds), (0.95, row.lag_p95_seconds)):
+            want = lags[max(0, math.ceil(p * len(lags)) - 1)]
+            assert abs(value - want) < 1e-6
+        assert abs(row.lag_max_seconds - lags[-1]) < 1e-6
