@@ -20,7 +20,7 @@ from orderlens.streaming import jobs, replay
 from orderlens.workspace import new_work_dir
 
 # Broker-time width of one replayed trigger.
-REPLAY_SLICE_SECONDS = 4 * 3600
+REPLAY_SLICE_SECONDS = 6 * 3600
 RESTART_AT = "2026-11-03 00:00:00"
 TAIL_START = "2026-11-03 00:00:00"
 
