@@ -4,9 +4,9 @@ The streaming job drops a valid event when its event time is at or behind the
 watermark: the greatest event time among valid events that arrived before it,
 minus the delay. That is a running maximum over the whole topic in arrival
 order. It is computed in two levels so no step sorts the whole topic in one
-task: per arrival minute a maximum, carried across minutes by a window over
-the per-minute results, and inside each minute a running maximum in a window
-partitioned by minute.
+task: per arrival bucket a maximum, carried across buckets by a window over
+the per-bucket results, and inside each bucket a running maximum in a window
+partitioned by that bucket.
 """
 
 from __future__ import annotations
@@ -29,33 +29,42 @@ def late_arrival_profile(parsed: DataFrame) -> DataFrame:
     )
 
 
-def watermark_audit(valid: DataFrame, delay_seconds: int = 120) -> DataFrame:
+def watermark_audit(valid: DataFrame, delay_seconds: int = 120, bucket_seconds: int = 1) -> DataFrame:
     """Per broker-time minute holding a valid message: how many valid messages,
     how many are late against the watermark of the messages before them, and
-    the watermark at the end of the minute."""
+    the watermark at the end of the minute.
+
+    The running maximum is carried in two levels: a window over the per-bucket
+    maxima (one row per ``bucket_seconds`` of broker time), and a window
+    partitioned by bucket for the messages inside it. Buckets of one second keep
+    each inner window small even when a minute holds millions of messages.
+    """
     delay = F.lit(delay_seconds * 1_000_000)
+    bucket_us = bucket_seconds * 1_000_000
     rows = valid.select(
         *ARRIVAL,
         F.unix_micros("event_time").alias("et"),
+        F.floor(F.unix_micros("timestamp") / F.lit(bucket_us)).cast("long").alias("bucket"),
         floor_to_seconds("timestamp", 60).alias("minute_start"),
     )
-    per_minute = rows.groupBy("minute_start").agg(F.max("et").alias("minute_max"))
-    before = Window.orderBy("minute_start").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_minute.withColumn("prior_max", F.max("minute_max").over(before))
-    inside = Window.partitionBy("minute_start").orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = rows.withColumn("inside_max", F.max("et").over(inside)).join(
-        carried.select("minute_start", "prior_max"), "minute_start"
-    )
+    per_bucket = rows.groupBy("bucket").agg(F.max("et").alias("bucket_max"))
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select("bucket", F.max("bucket_max").over(before).alias("prior_max"))
+    inside = Window.partitionBy("bucket").orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = rows.withColumn("inside_max", F.max("et").over(inside)).join(carried, "bucket")
     mark = F.greatest("prior_max", "inside_max")
     flagged = ranked.withColumn("is_late", F.coalesce(F.col("et") <= mark - delay, F.lit(False)))
     counts = flagged.groupBy("minute_start").agg(
-        F.count(F.lit(1)).alias("valid_messages"), F.count_if("is_late").alias("late_messages")
+        F.count(F.lit(1)).alias("valid_messages"),
+        F.count_if("is_late").alias("late_messages"),
+        F.max("et").alias("minute_max"),
     )
-    return counts.join(carried, "minute_start").select(
+    upto = Window.orderBy("minute_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.select(
         "minute_start",
         "valid_messages",
         "late_messages",
-        F.timestamp_micros(F.greatest("prior_max", "minute_max") - delay).alias("watermark"),
+        F.timestamp_micros(F.max("minute_max").over(upto) - delay).alias("watermark"),
     )
 
 

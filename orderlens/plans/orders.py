@@ -259,10 +259,6 @@ def approx_top_customers(spark: SparkSession, directory: str, k: int = 10, floor
     )
 
 
-def clean_rows_columns() -> list[str]:
-    return list(CLEAN_COLUMNS)
-
-
 def quarantine_rule_counts(spark: SparkSession, directory: str) -> DataFrame:
     """Per UTC day of broker time and gate rule: rejected messages breaking that
     rule (a message counts once under each rule it breaks)."""

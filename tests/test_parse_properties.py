@@ -133,6 +133,10 @@ def test_spark_parse_equals_reference(spark, batch):
     texts = [render(d, m) for d, m in batch]
     rows = codec.parse_orders(envelope_df(spark, texts)).orderBy("offset").collect()
     for text, row in zip(texts, rows):
-        want = reference_parse(text)
-        got = {k: row[k] for k in want}
+        want = _comparable(reference_parse(text))
+        got = _comparable({k: row[k] for k in want})
         assert got == want, text
+
+
+def _comparable(values: dict) -> dict:
+    return {k: "nan" if isinstance(v, float) and v != v else v for k, v in values.items()}
