@@ -61,6 +61,12 @@ _BAD = (
 )
 
 
+def _utc(sql: str, columns: list[str]) -> str:
+    """Return the named timestamp columns as naive UTC times (as Spark collects them in UTC)."""
+    swaps = ", ".join(f"timezone('UTC', {c}) AS {c}" for c in columns)
+    return f"SELECT * REPLACE ({swaps}) FROM ({sql})"
+
+
 def _money(expr: str) -> str:
     return f"CAST(round(sum(TRY_CAST({expr} AS DECIMAL(20,2))), 2) AS DOUBLE)"
 
@@ -392,3 +398,29 @@ QUARANTINE_RULE_COUNTS_SQL = (
     ).replace("lambda x: x IS NOT NULL) AS failed_rules", "lambda x: x IS NOT NULL)) AS rule")
     + ") GROUP BY 1, 2"
 )
+
+# Timestamp columns are returned as naive UTC times.
+PARSE_ORDERS_SQL = _utc(PARSE_ORDERS_SQL, ['event_time'])
+VALID_ORDERS_SQL = _utc(VALID_ORDERS_SQL, ['event_time'])
+QUARANTINE_STORE_SQL = _utc(QUARANTINE_STORE_SQL, ['event_time'])
+CLEAN_ORDERS_SQL = _utc(CLEAN_ORDERS_SQL, ['event_time'])
+FAILED_PAYMENTS_SQL = _utc(FAILED_PAYMENTS_SQL, ['event_time'])
+ORDERS_PER_MINUTE_SQL = _utc(ORDERS_PER_MINUTE_SQL, ['window_start', 'window_end'])
+CLEAN_MINUTE_CATEGORY_SALES_SQL = _utc(CLEAN_MINUTE_CATEGORY_SALES_SQL, ['window_start', 'window_end'])
+RAW_MINUTE_CATEGORY_SALES_SQL = _utc(RAW_MINUTE_CATEGORY_SALES_SQL, ['window_start', 'window_end'])
+REPEATED_EVENT_IDS_SQL = _utc(REPEATED_EVENT_IDS_SQL, ['first_seen', 'last_seen'])
+ORDER_ID_CONFLICTS_SQL = _utc(ORDER_ID_CONFLICTS_SQL, ['first_event_time', 'last_event_time'])
+QUARANTINE_RATE_BY_MINUTE_SQL = _utc(QUARANTINE_RATE_BY_MINUTE_SQL, ['minute_start'])
+QUALITY_REPORT_BACKFILL_SQL = _utc(QUALITY_REPORT_BACKFILL_SQL, ['hour_start'])
+UNMONITORED_MESSAGES_SQL = _utc(UNMONITORED_MESSAGES_SQL, ['"timestamp"'])
+MONITOR_RUN_SUMMARY_SQL = _utc(MONITOR_RUN_SUMMARY_SQL, ['first_trigger', 'last_trigger'])
+METRICS_RETRY_RESOLUTION_SQL = _utc(METRICS_RETRY_RESOLUTION_SQL, ['written_at'])
+METRICS_SNAPSHOT_LATEST_SQL = _utc(METRICS_SNAPSHOT_LATEST_SQL, ['written_at'])
+METRICS_HISTORY_SERIES_SQL = _utc(METRICS_HISTORY_SERIES_SQL, ['written_at'])
+METRICS_SCRAPE_SERIES_SQL = _utc(METRICS_SCRAPE_SERIES_SQL, ['scrape_time'])
+STORED_CLEAN_REPAIR_SQL = _utc(STORED_CLEAN_REPAIR_SQL, ['event_time'])
+CLEAN_STORE_APPEND_SQL = _utc(CLEAN_STORE_APPEND_SQL, ['event_time'])
+CLEAN_STORE_PARTITIONED_SQL = _utc(CLEAN_STORE_PARTITIONED_SQL, ['event_time'])
+DEDUP_STATE_GROWTH_SQL = _utc(DEDUP_STATE_GROWTH_SQL, ['hour_end'])
+LATE_EVENT_AUDIT_SQL = _utc(LATE_EVENT_AUDIT_SQL, ['minute_start', 'watermark'])
+CATEGORY_TOTALS_PER_MINUTE_TRIGGER_SQL = _utc(CATEGORY_TOTALS_PER_MINUTE_TRIGGER_SQL, ['trigger_end'])

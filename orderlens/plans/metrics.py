@@ -6,31 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import metrics
 from orderlens.sources import tables
+from orderlens.plans.reporting import in_utc
 
 
+@in_utc
 def metrics_retry_resolution(spark: SparkSession, directory: str) -> DataFrame:
     return metrics.resolve_retries(tables.monitor_metrics(spark, directory))
 
 
+@in_utc
 def metrics_snapshot_latest(spark: SparkSession, directory: str) -> DataFrame:
     return metrics.latest_snapshot(tables.monitor_metrics(spark, directory))
 
 
+@in_utc
 def metrics_exporter_gauges(spark: SparkSession, directory: str) -> DataFrame:
     return metrics.gauges(tables.monitor_metrics(spark, directory))
 
 
+@in_utc
 def metrics_history_series(spark: SparkSession, directory: str) -> DataFrame:
     return metrics.history_series(tables.monitor_metrics(spark, directory))
 
 
+@in_utc
 def bad_data_percent(spark: SparkSession, directory: str) -> DataFrame:
     return metrics.bad_data_percent(tables.monitor_metrics(spark, directory))
 
 
+@in_utc
 def metrics_daily_totals(spark: SparkSession, directory: str) -> DataFrame:
     return metrics.daily_totals(tables.monitor_metrics(spark, directory))
 
 
+@in_utc
 def metrics_scrape_series(spark: SparkSession, directory: str) -> DataFrame:
     return metrics.scrape_series(tables.monitor_metrics(spark, directory))

@@ -9,6 +9,7 @@ from orderlens.functions.timebuckets import floor_to_seconds
 from orderlens.operators import batches, codec, quality
 from orderlens.operators.codec import MESSAGE_ID_COLUMNS
 from orderlens.sources import tables
+from orderlens.plans.reporting import in_utc
 
 BATCH_KEYS = ["run_id", "batch_id"]
 
@@ -25,22 +26,26 @@ def flagged_batched(spark: SparkSession, directory: str) -> DataFrame:
     return quality.monitor_flags(parsed, "trigger_time")
 
 
+@in_utc
 def monitor_flags(spark: SparkSession, directory: str) -> DataFrame:
     return flagged_batched(spark, directory).select(
         "run_id", "batch_id", "partition", "offset", *quality.MONITOR_FLAG_COLUMNS
     )
 
 
+@in_utc
 def quality_report(spark: SparkSession, directory: str) -> DataFrame:
     """Nine quality counts per monitor batch holding at least one message."""
     return batches.quality_counts(flagged_batched(spark, directory), BATCH_KEYS)
 
 
+@in_utc
 def batch_volume_counts(spark: SparkSession, directory: str) -> DataFrame:
     flagged = flagged_batched(spark, directory)
     return flagged.groupBy(*BATCH_KEYS).agg(*batches.volume_counts())
 
 
+@in_utc
 def batch_duplicate_count(spark: SparkSession, directory: str) -> DataFrame:
     flagged = flagged_batched(spark, directory)
     return flagged.groupBy(*BATCH_KEYS).agg(
@@ -48,10 +53,12 @@ def batch_duplicate_count(spark: SparkSession, directory: str) -> DataFrame:
     )
 
 
+@in_utc
 def batch_violation_counts(spark: SparkSession, directory: str) -> DataFrame:
     return flagged_batched(spark, directory).groupBy(*BATCH_KEYS).agg(*batches.violation_counts())
 
 
+@in_utc
 def approx_distinct_events_per_batch(spark: SparkSession, directory: str) -> DataFrame:
     """HyperLogLog estimate of distinct event ids per monitor batch."""
     keep = ("run_id", "batch_id")
@@ -59,6 +66,7 @@ def approx_distinct_events_per_batch(spark: SparkSession, directory: str) -> Dat
     return parsed.groupBy(*BATCH_KEYS).agg(F.approx_count_distinct("event_id", 0.01).alias("approx_unique_event_ids"))
 
 
+@in_utc
 def unmonitored_messages(spark: SparkSession, directory: str) -> DataFrame:
     """Messages no monitor batch read: before it started or while it was down."""
     messages = tables.order_messages(spark, directory).select(*MESSAGE_ID_COLUMNS, "timestamp")
@@ -66,6 +74,7 @@ def unmonitored_messages(spark: SparkSession, directory: str) -> DataFrame:
     return placed.where(F.col("run_id").isNull()).select(*MESSAGE_ID_COLUMNS, "timestamp")
 
 
+@in_utc
 def monitor_run_summary(spark: SparkSession, directory: str) -> DataFrame:
     offsets = tables.batch_offsets(spark, directory)
     return offsets.groupBy("run_id").agg(
@@ -76,6 +85,7 @@ def monitor_run_summary(spark: SparkSession, directory: str) -> DataFrame:
     )
 
 
+@in_utc
 def quality_report_backfill(spark: SparkSession, directory: str) -> DataFrame:
     """The nine counts per broker-time hour over the whole topic; each message's
     own broker time is its clock."""
@@ -85,6 +95,7 @@ def quality_report_backfill(spark: SparkSession, directory: str) -> DataFrame:
     return batches.quality_counts(flagged, ["hour_start"])
 
 
+@in_utc
 def monitor_lag(spark: SparkSession, directory: str, accuracy: int = 10_000) -> DataFrame:
     """How far each monitor batch trails the topic: per batch, the messages read
     and the median, 95th percentile and greatest delay in seconds between a

@@ -9,6 +9,7 @@ from orderlens.operators import codec, dedup, lateness, quality, sales
 from orderlens.operators.codec import MESSAGE_ID_COLUMNS
 from orderlens.schema import CLEAN_COLUMNS
 from orderlens.sources import tables
+from orderlens.plans.reporting import in_utc
 
 ARRIVAL_KEEP = ("topic", "partition", "offset", "timestamp")
 
@@ -46,26 +47,31 @@ def _clean(spark: SparkSession, directory: str, *columns: str) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 
+@in_utc
 def parse_orders(spark: SparkSession, directory: str) -> DataFrame:
     """Every message with its parsed order fields and event time."""
     return parsed_messages(spark, directory)
 
 
+@in_utc
 def validate_orders(spark: SparkSession, directory: str) -> DataFrame:
     """Every message with the gate's verdict."""
     return validated_messages(spark, directory).select(*MESSAGE_ID_COLUMNS, "is_bad_record")
 
 
+@in_utc
 def valid_orders(spark: SparkSession, directory: str) -> DataFrame:
     """Accepted messages, every copy, without envelope or flag."""
     return quality.valid_rows(validated_messages(spark, directory))
 
 
+@in_utc
 def quarantine_rows(spark: SparkSession, directory: str) -> DataFrame:
     """Rejected messages, every copy, with fields, event time and flag."""
     return quality.quarantine_rows(validated_messages(spark, directory))
 
 
+@in_utc
 def quarantine_reasons(spark: SparkSession, directory: str) -> DataFrame:
     """Rejected messages with their payload text and the names of the rules they break."""
     keep = (*MESSAGE_ID_COLUMNS, "value")
@@ -75,73 +81,90 @@ def quarantine_reasons(spark: SparkSession, directory: str) -> DataFrame:
     )
 
 
+@in_utc
 def malformed_payloads(spark: SparkSession, directory: str) -> DataFrame:
     return codec.malformed_payloads(tables.order_messages(spark, directory))
 
 
+@in_utc
 def field_type_mismatches(spark: SparkSession, directory: str) -> DataFrame:
     return codec.field_type_mismatches(tables.order_messages(spark, directory))
 
 
+@in_utc
 def encode_stored_orders(spark: SparkSession, directory: str) -> DataFrame:
     """The stored clean rows encoded back into topic payloads."""
     return codec.encode_orders(tables.stored_clean_orders(spark, directory))
 
 
+@in_utc
 def clean_orders(spark: SparkSession, directory: str) -> DataFrame:
     return clean_orders_of(spark, directory)
 
 
+@in_utc
 def clean_category_sales(spark: SparkSession, directory: str) -> DataFrame:
     return sales.revenue_by(_clean(spark, directory, "product_category", "total_amount"), ["product_category"])
 
 
+@in_utc
 def raw_category_sales(spark: SparkSession, directory: str) -> DataFrame:
     return sales.revenue_by(parsed_messages(spark, directory), ["product_category"])
 
 
+@in_utc
 def raw_minute_category_sales(spark: SparkSession, directory: str) -> DataFrame:
     return sales.minute_category_sales(parsed_messages(spark, directory))
 
 
+@in_utc
 def clean_minute_category_sales(spark: SparkSession, directory: str) -> DataFrame:
     return sales.minute_category_sales(_clean(spark, directory, "event_time", "product_category", "total_amount"))
 
 
+@in_utc
 def failed_payments(spark: SparkSession, directory: str) -> DataFrame:
     return sales.failed_payments(clean_orders_of(spark, directory))
 
 
+@in_utc
 def failed_payments_by_method(spark: SparkSession, directory: str) -> DataFrame:
     return sales.failed_payments_by_method(_clean(spark, directory, "payment_method", "payment_status"))
 
 
+@in_utc
 def failed_payment_rate_by_method(spark: SparkSession, directory: str) -> DataFrame:
     return sales.failed_payment_rate_by_method(_clean(spark, directory, "payment_method", "payment_status"))
 
 
+@in_utc
 def city_sales(spark: SparkSession, directory: str) -> DataFrame:
     return sales.revenue_by(_clean(spark, directory, "shipping_city", "total_amount"), ["shipping_city"], "city_sales")
 
 
+@in_utc
 def top_cities(spark: SparkSession, directory: str, k: int = 5) -> DataFrame:
     per_city = sales.revenue_by(_clean(spark, directory, "shipping_city", "total_amount"), ["shipping_city"], "city_sales")
     return sales.top_k(per_city, "city_sales", "shipping_city", k)
 
 
+@in_utc
 def top_products(spark: SparkSession, directory: str, k: int = 10) -> DataFrame:
     per_product = sales.revenue_by(_clean(spark, directory, "product_id", "total_amount"), ["product_id"])
     return sales.top_k(per_product, "total_sales", "product_id", k)
 
 
+@in_utc
 def orders_per_minute(spark: SparkSession, directory: str) -> DataFrame:
     return sales.orders_per_minute(_clean(spark, directory, "event_time"))
 
 
+@in_utc
 def customer_sales(spark: SparkSession, directory: str) -> DataFrame:
     return sales.customer_sales(_clean(spark, directory, "customer_id", "order_id", "total_amount"))
 
 
+@in_utc
 def sales_reconciliation(spark: SparkSession, directory: str) -> DataFrame:
     """Per category: raw, valid, quarantined and clean revenue side by side.
 
@@ -172,6 +195,7 @@ def sales_reconciliation(spark: SparkSession, directory: str) -> DataFrame:
     )
 
 
+@in_utc
 def repeated_event_ids(spark: SparkSession, directory: str) -> DataFrame:
     """Event ids carried by two or more messages, with how many distinct payloads.
 
@@ -188,6 +212,7 @@ def repeated_event_ids(spark: SparkSession, directory: str) -> DataFrame:
     return per_id.where(F.col("messages") >= 2)
 
 
+@in_utc
 def order_id_conflicts(spark: SparkSession, directory: str) -> DataFrame:
     """Orders that arrived as two or more distinct valid events."""
     valid = quality.valid_rows(validated_messages(spark, directory)).where(F.col("order_id").isNotNull())
@@ -199,22 +224,27 @@ def order_id_conflicts(spark: SparkSession, directory: str) -> DataFrame:
     return per_order.where(F.col("event_ids") >= 2)
 
 
+@in_utc
 def late_arrival_profile(spark: SparkSession, directory: str) -> DataFrame:
     return lateness.late_arrival_profile(parsed_messages(spark, directory, keep=("timestamp",)))
 
 
+@in_utc
 def late_event_audit(spark: SparkSession, directory: str) -> DataFrame:
     return lateness.watermark_audit(valid_with_arrival(spark, directory))
 
 
+@in_utc
 def dedup_state_growth(spark: SparkSession, directory: str) -> DataFrame:
     return lateness.dedup_state_growth(valid_with_arrival(spark, directory))
 
 
+@in_utc
 def category_totals_per_minute_trigger(spark: SparkSession, directory: str) -> DataFrame:
     return lateness.running_totals_per_trigger(parsed_messages(spark, directory, keep=("timestamp",)))
 
 
+@in_utc
 def quarantine_rate_by_minute(spark: SparkSession, directory: str) -> DataFrame:
     """Per broker-time minute: messages, quarantined messages and their share."""
     from orderlens.functions.ratio import percent_half_up
@@ -227,6 +257,7 @@ def quarantine_rate_by_minute(spark: SparkSession, directory: str) -> DataFrame:
     return counts.withColumn("quarantined_pct", percent_half_up("quarantined", "messages"))
 
 
+@in_utc
 def approx_distinct_customers_per_minute(spark: SparkSession, directory: str) -> DataFrame:
     """HyperLogLog estimate of distinct customers per event-time minute of the clean set."""
     windows = sales.minute_windows(_clean(spark, directory, "event_time", "customer_id"))
@@ -235,6 +266,7 @@ def approx_distinct_customers_per_minute(spark: SparkSession, directory: str) ->
     )
 
 
+@in_utc
 def approx_top_customers(spark: SparkSession, directory: str, k: int = 10, floor_share: float = 0.005) -> DataFrame:
     """Heaviest customers per UTC day of event time, by clean event count.
 
@@ -259,6 +291,7 @@ def approx_top_customers(spark: SparkSession, directory: str, k: int = 10, floor
     )
 
 
+@in_utc
 def quarantine_rule_counts(spark: SparkSession, directory: str) -> DataFrame:
     """Per UTC day of broker time and gate rule: rejected messages breaking that
     rule (a message counts once under each rule it breaks)."""

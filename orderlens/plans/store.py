@@ -8,17 +8,21 @@ from orderlens.operators import store
 from orderlens.plans.orders import clean_orders_of
 from orderlens.sources import tables
 from orderlens.workspace import new_work_dir
+from orderlens.plans.reporting import in_utc
 
 
+@in_utc
 def stored_clean_repair(spark: SparkSession, directory: str) -> DataFrame:
     return store.repair_store(tables.stored_clean_orders(spark, directory))
 
 
+@in_utc
 def clean_store_append(spark: SparkSession, directory: str) -> DataFrame:
     """The rows the next append would add to the stored clean table."""
     return store.rows_to_append(clean_orders_of(spark, directory), tables.stored_clean_orders(spark, directory))
 
 
+@in_utc
 def lifetime_category_sales(spark: SparkSession, directory: str) -> DataFrame:
     """All-time revenue per category: the repaired store plus the newly appended rows."""
     from orderlens.operators.sales import revenue_by
@@ -30,6 +34,7 @@ def lifetime_category_sales(spark: SparkSession, directory: str) -> DataFrame:
     return revenue_by(repaired.unionByName(new_ids), ["product_category"])
 
 
+@in_utc
 def clean_store_partitioned(spark: SparkSession, directory: str) -> DataFrame:
     """Write the clean set partitioned by event date and read it back."""
     path = new_work_dir(spark, "clean_by_date")

@@ -18,6 +18,7 @@ from orderlens.schema import CLEAN_SCHEMA, ENVELOPE_SCHEMA
 from orderlens.sources import tables, topic
 from orderlens.streaming import jobs, replay
 from orderlens.workspace import new_work_dir
+from orderlens.plans.reporting import in_utc
 
 # Broker-time width of one replayed trigger.
 REPLAY_SLICE_SECONDS = 6 * 3600
@@ -40,6 +41,7 @@ def _landed(spark: SparkSession, directory: str, root: str, since=None, until=No
     return landing
 
 
+@in_utc
 def replay_topic(spark: SparkSession, directory: str) -> DataFrame:
     """Every retained message, read as a stream from the oldest offsets, envelope unchanged."""
     root = new_work_dir(spark, "replay_topic")
@@ -55,6 +57,7 @@ def replay_topic(spark: SparkSession, directory: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{root}/out")
 
 
+@in_utc
 def tail_topic(spark: SparkSession, directory: str, start: str = TAIL_START) -> DataFrame:
     """Messages that reach the topic after a reader started at ``start``.
 
@@ -80,6 +83,7 @@ def tail_topic(spark: SparkSession, directory: str, start: str = TAIL_START) ->
     )
 
 
+@in_utc
 def raw_payload_echo(spark: SparkSession, directory: str) -> DataFrame:
     """Every payload as text, streamed and shown per trigger, nothing dropped."""
     root = new_work_dir(spark, "raw_payload_echo")
@@ -88,6 +92,7 @@ def raw_payload_echo(spark: SparkSession, directory: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out").select("topic", "partition", "offset", "payload")
 
 
+@in_utc
 def quarantine_store(spark: SparkSession, directory: str) -> DataFrame:
     """The quarantine table as the streaming job appends it."""
     root = new_work_dir(spark, "quarantine_store")
@@ -107,12 +112,14 @@ def _run_order_job(spark: SparkSession, directory: str, name: str) -> str:
     return f"{root}/job"
 
 
+@in_utc
 def order_analytics_job(spark: SparkSession, directory: str) -> DataFrame:
     """Run the main job over the replayed topic; returns its final clean table."""
     out = _run_order_job(spark, directory, "order_analytics_job")
     return spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/clean")
 
 
+@in_utc
 def stream_clean_orders(spark: SparkSession, directory: str) -> DataFrame:
     """The clean table the streaming job writes: watermark-filtered, one row per id."""
     root = new_work_dir(spark, "stream_clean_orders")
@@ -124,6 +131,7 @@ def stream_clean_orders(spark: SparkSession, directory: str) -> DataFrame:
     return spark.read.schema(CLEAN_SCHEMA).parquet(f"{root}/clean")
 
 
+@in_utc
 def dedup_within_watermark(spark: SparkSession, directory: str) -> DataFrame:
     """The clean stream with dedup state that expires behind the watermark."""
     root = new_work_dir(spark, "dedup_within_watermark")
@@ -135,6 +143,7 @@ def dedup_within_watermark(spark: SparkSession, directory: str) -> DataFrame:
     return spark.read.schema(CLEAN_SCHEMA).parquet(f"{root}/clean")
 
 
+@in_utc
 def finalized_minute_windows(spark: SparkSession, directory: str) -> DataFrame:
     """Orders per event-time minute, each window emitted once when the watermark closes it."""
     out = _run_order_job(spark, directory, "finalized_minute_windows")
@@ -143,6 +152,7 @@ def finalized_minute_windows(spark: SparkSession, directory: str) -> DataFrame:
     )
 
 
+@in_utc
 def clean_store_restart(spark: SparkSession, directory: str, restart_at: str = RESTART_AT) -> DataFrame:
     """Stop the main job once every message before ``restart_at`` is processed,
     restart it from its checkpoints over the rest, and return the final clean table."""
@@ -158,6 +168,7 @@ def clean_store_restart(spark: SparkSession, directory: str, restart_at: str = R
     return spark.read.schema(CLEAN_SCHEMA).parquet(f"{root}/job/clean")
 
 
+@in_utc
 def stream_fan_out(spark: SparkSession, directory: str) -> DataFrame:
     """Run the main job's six outputs from one stream definition; one row per output
     with the rows it holds at the end."""
