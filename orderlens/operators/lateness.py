@@ -3,10 +3,8 @@
 The streaming job drops a valid event when its event time is at or behind the
 watermark: the greatest event time among valid events that arrived before it,
 minus the delay. That is a running maximum over the whole topic in arrival
-order. It is computed in two levels so no step sorts the whole topic in one
-task: per arrival bucket a maximum, carried across buckets by a window over
-the per-bucket results, and inside each bucket a running maximum in a window
-partitioned by that bucket.
+order. It is computed as a parallel prefix scan over arrival-ordered ranges,
+so no step sorts the whole topic, or one hot second of it, in one task.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.timebuckets import floor_to_seconds
+from orderlens.workspace import work_root
 
 ARRIVAL = ["timestamp", "topic", "partition", "offset"]
 
@@ -29,31 +28,65 @@ def late_arrival_profile(parsed: DataFrame) -> DataFrame:
     )
 
 
-def watermark_audit(valid: DataFrame, delay_seconds: int = 120, bucket_seconds: int = 1) -> DataFrame:
+def watermark_audit(valid: DataFrame, delay_seconds: int = 120, ranges: int | None = None) -> DataFrame:
     """Per broker-time minute holding a valid message: how many valid messages,
     how many are late against the watermark of the messages before them, and
     the watermark at the end of the minute.
 
-    The running maximum is carried in two levels: a window over the per-bucket
-    maxima (one row per ``bucket_seconds`` of broker time), and a window
-    partitioned by bucket for the messages inside it. Buckets of one second keep
-    each inner window small even when a minute holds millions of messages.
+    The running maximum over arrival order is a parallel prefix scan. The rows
+    are range-partitioned on arrival order (broker time, topic, partition,
+    offset); the partitioner samples the data, so ranges stay balanced even
+    when one second or one partition holds a large share of the topic. Each
+    range is sorted and scanned in its own task, the per-range maxima (one row
+    per range) are carried across ranges by a small window and broadcast back.
+    The scan's output is checkpointed (an eager write to the shared checkpoint
+    folder) so that both uses see the same sampled ranges.
     """
+    def prior_max_in_range(batches):
+        # The scan step: per row, the greatest event time before it in its range.
+        # Defined here so it is shipped to the workers with the plan.
+        import numpy as np
+
+        lowest = np.iinfo(np.int64).min
+        running = lowest
+        for pdf in batches:
+            et = pdf["et"].to_numpy(dtype=np.int64)
+            upto = np.maximum.accumulate(np.maximum(et, running)) if len(et) else et
+            before = np.concatenate(([running], upto[:-1])) if len(et) else et
+            inside = before.astype("float64")
+            inside[before == lowest] = np.nan
+            if len(et):
+                running = int(upto[-1])
+            yield pdf.assign(inside_max=inside)
+
     delay = F.lit(delay_seconds * 1_000_000)
-    bucket_us = bucket_seconds * 1_000_000
+    n = ranges or int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = valid.select(
         *ARRIVAL,
         F.unix_micros("event_time").alias("et"),
-        F.floor(F.unix_micros("timestamp") / F.lit(bucket_us)).cast("long").alias("bucket"),
         floor_to_seconds("timestamp", 60).alias("minute_start"),
     )
-    per_bucket = rows.groupBy("bucket").agg(F.max("et").alias("bucket_max"))
-    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select("bucket", F.max("bucket_max").over(before).alias("prior_max"))
-    inside = Window.partitionBy("bucket").orderBy(*ARRIVAL).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = rows.withColumn("inside_max", F.max("et").over(inside)).join(carried, "bucket")
-    mark = F.greatest("prior_max", "inside_max")
-    flagged = ranked.withColumn("is_late", F.coalesce(F.col("et") <= mark - delay, F.lit(False)))
+    ranged = (
+        rows.repartitionByRange(n, *ARRIVAL)
+        .sortWithinPartitions(*ARRIVAL)
+        .withColumn("range_id", F.spark_partition_id())
+    )
+    # Range boundaries come from sampling, so every use of the ranges must see
+    # the same run: the scanned rows are checkpointed to the shared checkpoint
+    # folder once, and both the per-range maxima and the flags read them.
+    work_root(valid.sparkSession)
+    scanned = (
+        ranged.select("range_id", "minute_start", "et")
+        .mapInPandas(prior_max_in_range, "range_id int, minute_start timestamp, et long, inside_max double")
+        .checkpoint()
+    )
+    per_range = scanned.groupBy("range_id").agg(F.max("et").alias("range_max"))
+    before = Window.orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_range.select("range_id", F.max("range_max").over(before).alias("prior_max"))
+    mark = F.greatest(F.col("prior_max"), F.col("inside_max").cast("long"))
+    flagged = scanned.join(F.broadcast(carried), "range_id").withColumn(
+        "is_late", F.coalesce(F.col("et") <= mark - delay, F.lit(False))
+    )
     counts = flagged.groupBy("minute_start").agg(
         F.count(F.lit(1)).alias("valid_messages"),
         F.count_if("is_late").alias("late_messages"),

@@ -14,7 +14,6 @@ def plan_of(df) -> str:
     [
         orders.clean_category_sales,
         orders.customer_sales,
-        orders.late_event_audit,
         orders.category_totals_per_minute_trigger,
         monitor.quality_report,
         monitor.unmonitored_messages,
