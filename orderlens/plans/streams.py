@@ -152,10 +152,9 @@ def finalized_minute_windows(spark: SparkSession, directory: str) -> DataFrame:
     )
 
 
-@in_utc
-def clean_store_restart(spark: SparkSession, directory: str, restart_at: str = RESTART_AT) -> DataFrame:
-    """Stop the main job once every message before ``restart_at`` is processed,
-    restart it from its checkpoints over the rest, and return the final clean table."""
+def run_with_restart(spark: SparkSession, directory: str, restart_at: str = RESTART_AT) -> str:
+    """Run the main job over the messages before ``restart_at``, stop it, then
+    restart it from its checkpoints over the rest. Returns the job's output root."""
     root = new_work_dir(spark, "clean_store_restart")
     messages = tables.order_messages(spark, directory)
     landing = f"{root}/topic"
@@ -165,7 +164,15 @@ def clean_store_restart(spark: SparkSession, directory: str, restart_at: str = R
         with jobs.state_partitions(spark, _parallelism(spark)):
             job = jobs.start_order_analytics(spark, envelope, f"{root}/job")
         job.await_all()
-    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{root}/job/clean")
+    return f"{root}/job"
+
+
+@in_utc
+def clean_store_restart(spark: SparkSession, directory: str, restart_at: str = RESTART_AT) -> DataFrame:
+    """Stop the main job once every message before ``restart_at`` is processed,
+    restart it from its checkpoints over the rest, and return the final clean table."""
+    out = run_with_restart(spark, directory, restart_at)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/clean")
 
 
 @in_utc

@@ -96,7 +96,27 @@ def test_stream_clean_orders_bounds(spark, sf_small):
 
 
 def test_restart_keeps_bounds_and_quarantine(spark, sf_small):
-    check_stream_clean_bounds(spark, sf_small, streams.clean_store_restart(spark, sf_small))
+    out = streams.run_with_restart(spark, sf_small)
+    check_stream_clean_bounds(spark, sf_small, spark.read.schema(CLEAN_SCHEMA).parquet(f"{out}/clean"))
+    quarantine = spark.read.parquet(f"{out}/quarantine").select(*CLEAN_SCHEMA.names, "is_bad_record")
+    static_q = orders.quarantine_rows(spark, sf_small)
+    assert quarantine.exceptAll(static_q).count() == 0 and static_q.exceptAll(quarantine).count() == 0
+
+
+def test_watermark_scoped_dedup_bounds(spark, sf_small):
+    """Required ids appear; every row is a valid message's; an id repeats only
+    when its earlier copy was far enough behind for its state to expire."""
+    pdf = _valid_frame(spark, sf_small)
+    out = streams.dedup_within_watermark(spark, sf_small).toPandas()
+    first = pdf.drop_duplicates("event_id", keep="first").set_index("event_id")
+    required = set(first.index[~first["late"]])
+    assert required <= set(out["event_id"])
+    keys = ["event_id", "order_id", "quantity", "event_timestamp"]
+    assert set(map(tuple, out[keys].astype(str).values)) <= set(map(tuple, pdf[keys].astype(str).values))
+    repeats = out[out["event_id"].duplicated(keep=False)]
+    for _, group in repeats.groupby("event_id"):
+        times = sorted(group["event_time"])
+        assert all((b - a).total_seconds() > 120 for a, b in zip(times, times[1:]))
 
 
 def test_order_job_outputs(spark, sf_small):
@@ -143,8 +163,11 @@ def test_replay_and_tail(spark, sf_small):
         "topic", "partition", "offset", "timestamp", "value"
     )
     assert tail.exceptAll(want).count() == 0 and want.exceptAll(tail).count() == 0
+    from orderlens.operators import codec
+
     echo = streams.raw_payload_echo(spark, sf_small)
-    assert echo.count() == table.count()
+    decoded = codec.decode_payload(table)
+    assert echo.exceptAll(decoded).count() == 0 and decoded.exceptAll(echo).count() == 0
 
 
 def test_quality_monitor_job_keeps_one_record_per_batch(spark, scratch):
