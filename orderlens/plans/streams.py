@@ -28,7 +28,10 @@ TAIL_START = "2026-11-03 00:00:00"
 
 def _parallelism(spark: SparkSession) -> int:
     """State partitions for a replay: one per core of the session."""
-    return spark.sparkContext.defaultParallelism
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:  # sessions without a SparkContext (Spark Connect)
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _archive_stream(spark: SparkSession, directory: str) -> DataFrame:

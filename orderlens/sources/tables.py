@@ -37,8 +37,12 @@ def spread(df: DataFrame) -> DataFrame:
     that already has enough splits (the normal case for a large archive) is
     returned as it is: no shuffle and no cache at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API (Spark Connect) read as they are
+        return df
+    if splits < target:
         return df.repartition(target).cache()
     return df
 
