@@ -18,7 +18,7 @@ def _reject(_):
     raise ValueError("non-finite literal")
 
 
-def reference_parse(text):
+def plain_python_parse(text):
     """The parsing rules restated in plain Python."""
     empty = dict.fromkeys(ORDER_COLUMNS) | {"event_time": None}
     if text is None:
@@ -129,11 +129,11 @@ payloads = st.lists(st.tuples(order, st.integers(min_value=0, max_value=4)), min
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(batch=payloads)
-def test_spark_parse_equals_reference(spark, batch):
+def test_spark_parse_equals_plain_python(spark, batch):
     texts = [render(d, m) for d, m in batch]
     rows = codec.parse_orders(envelope_df(spark, texts)).orderBy("offset").collect()
     for text, row in zip(texts, rows):
-        want = _comparable(reference_parse(text))
+        want = _comparable(plain_python_parse(text))
         got = _comparable({k: row[k] for k in want})
         assert got == want, text
 
