@@ -147,6 +147,19 @@ def test_order_job_outputs(spark, sf_small):
     }
     for r in windows.itertuples():
         assert 1 <= r.orders_count <= static_counts[pd.Timestamp(r.window_start).to_pydatetime().replace(tzinfo=None)]
+    # Every closed window holding a required row appears, with at least its required rows.
+    first = pdf.drop_duplicates("event_id", keep="first")
+    required_rows = first[~first["late"]]
+    starts = (required_rows["et"] // 60_000_000) * 60_000_000
+    closed = starts[starts + 60_000_000 <= close]
+    need = closed.value_counts()
+    emitted = {
+        int(pd.Timestamp(t).tz_localize("UTC").value // 1000) if pd.Timestamp(t).tzinfo is None
+        else int(pd.Timestamp(t).value // 1000): c
+        for t, c in zip(windows["window_start"], windows["orders_count"])
+    }
+    for start_us, n in need.items():
+        assert start_us in emitted and emitted[start_us] >= n
 
 
 def test_replay_and_tail(spark, sf_small):
