@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions.timebuckets import utc_instant
-from orderlens.schema import CLEAN_SCHEMA, ENVELOPE_SCHEMA
+from orderlens.schema import CLEAN_SCHEMA, ENVELOPE_SCHEMA, METRIC_COLUMNS
 from orderlens.sources import tables, topic
 from orderlens.streaming import jobs, replay
 from orderlens.workspace import new_work_dir
@@ -189,3 +189,24 @@ def stream_fan_out(spark: SparkSession, directory: str) -> DataFrame:
     for p in parts[1:]:
         union = union.unionByName(p)
     return union.groupBy("output").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def run_monitor_replay(spark: SparkSession, directory: str) -> str:
+    """Replay the monitor's recorded batches through the streaming monitor; returns
+    the output root (``metrics`` records and the published ``snapshot``)."""
+    root = new_work_dir(spark, "quality_monitor_job")
+    offsets = tables.batch_offsets(spark, directory)
+    replay.land_monitored(tables.order_messages(spark, directory), offsets, f"{root}/topic", REPLAY_SLICE_SECONDS)
+    envelope = topic.read_archive_stream(spark, f"{root}/topic", max_files_per_trigger=1)
+    q = jobs.start_monitor_replay(envelope, offsets, f"{root}/metrics", f"{root}/snapshot")
+    q.awaitTermination()
+    return root
+
+
+@in_utc
+def quality_monitor_job(spark: SparkSession, directory: str) -> DataFrame:
+    """Run the quality monitor over its recorded micro-batches as a stream and
+    return the nine counts it wrote, one row per recorded batch holding a message."""
+    root = run_monitor_replay(spark, directory)
+    keep = ["run_id", "batch_id", *METRIC_COLUMNS]
+    return spark.read.parquet(f"{root}/metrics").select(*keep)

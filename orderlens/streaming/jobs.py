@@ -385,3 +385,48 @@ def start_raw_minute_totals(
 
         writer = totals.writeStream.outputMode("complete").foreachBatch(write)
     return _trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
+
+
+def start_monitor_replay(
+    envelope: DataFrame,
+    batch_offsets: DataFrame,
+    metrics_path: str,
+    snapshot_path: str,
+    trigger: dict | None = None,
+    checkpoint: str | None = None,
+) -> StreamingQuery:
+    """Replay the monitor's recorded micro-batches from an envelope stream.
+
+    Each micro-batch places its messages into the recorded batches (by
+    partition and offset range) and writes the nine counts of every recorded
+    batch it holds, each message judged against its batch's trigger time. A
+    micro-batch writes under its own id with overwrite, so a retried
+    micro-batch replaces its records instead of adding to them; after each
+    non-empty micro-batch the snapshot of the latest record is published
+    atomically. The input should hold each recorded batch within one
+    micro-batch (see :func:`orderlens.streaming.replay.land_monitored`).
+    """
+    from orderlens.operators.store import rewrite_atomically
+
+    width = batches.bucket_width(batch_offsets)
+    keys = ["run_id", "batch_id"]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        placed = batches.assign_batches(batch, batch_offsets, width)
+        parsed = codec.parse_orders(placed, keep=("run_id", "batch_id", "trigger_time"))
+        flagged = quality.monitor_flags(parsed, "trigger_time")
+        counts = batches.quality_counts(flagged, keys)
+        clocks = placed.groupBy(*keys).agg(F.max("trigger_time").alias("trigger_time"))
+        records = counts.join(clocks, keys).withColumn("written_at", F.current_timestamp())
+        target = f"{metrics_path}/replay_batch={batch_id}"
+        records.write.mode("overwrite").parquet(target)
+        written = spark.read.parquet(target)
+        latest = written.agg(F.max_by(F.struct(*written.columns), "trigger_time").alias("r")).select("r.*")
+        if latest.where(F.col("run_id").isNotNull()).limit(1).count():
+            rewrite_atomically(spark, latest, snapshot_path)
+
+    writer = envelope.writeStream.foreachBatch(process)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()

@@ -47,3 +47,21 @@ def land_slices(messages: DataFrame, landing: str, slice_seconds: int = 3600, si
         part = messages.where((F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi)))
         part.coalesce(1).write.mode("append").parquet(landing)
     return len(starts)
+
+
+def land_monitored(messages: DataFrame, batch_offsets: DataFrame, landing: str, slice_seconds: int = 6 * 3600) -> int:
+    """Land the messages some recorded monitor batch read, sliced by that batch's
+    trigger time, oldest first, so each recorded batch falls into one slice.
+
+    Messages no batch read are left out: the monitor never saw them.
+    """
+    from orderlens.operators.batches import assign_batches
+
+    placed = assign_batches(messages, batch_offsets).withColumn(
+        "_slice", F.floor(F.unix_seconds("trigger_time") / slice_seconds).cast("long")
+    )
+    envelope = [c for c in messages.columns]
+    slices = [int(r["_slice"]) for r in placed.select("_slice").distinct().orderBy("_slice").collect()]
+    for s in slices:
+        placed.where(F.col("_slice") == s).select(*envelope).coalesce(1).write.mode("append").parquet(landing)
+    return len(slices)

@@ -218,3 +218,19 @@ def test_raw_category_totals_stream_equals_static(spark, sf_small, scratch):
     streamed = spark.read.parquet(f"{scratch}/out")
     static = orders.raw_category_sales(spark, sf_small)
     assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, static.collect()), key=repr)
+
+
+def test_monitor_replay_records_and_snapshot(spark, sf_small):
+    from orderlens.plans import monitor
+
+    root = streams.run_monitor_replay(spark, sf_small)
+    records = spark.read.parquet(f"{root}/metrics")
+    static = monitor.quality_report(spark, sf_small)
+    cols = static.columns
+    assert records.select(*cols).exceptAll(static).count() == 0
+    assert static.exceptAll(records.select(*cols)).count() == 0
+    snap = spark.read.schema(records.schema).parquet(
+        spark.read.json(f"{root}/snapshot/_current").collect()[0].path
+    ).collect()
+    latest = records.orderBy(F.col("trigger_time").desc()).first()
+    assert len(snap) == 1 and (snap[0].run_id, snap[0].batch_id) == (latest.run_id, latest.batch_id)
