@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import metrics
-from orderlens.sources import tables
 from orderlens.plans.reporting import in_utc
+from orderlens.sources import tables
+from orderlens.workspace import new_work_dir
 
 
 @in_utc
@@ -26,7 +27,12 @@ def metrics_exporter_gauges(spark: SparkSession, directory: str) -> DataFrame:
 
 @in_utc
 def metrics_history_series(spark: SparkSession, directory: str) -> DataFrame:
-    return metrics.history_series(tables.monitor_metrics(spark, directory))
+    """The long metric series, written per batch (a rewrite replaces a batch's rows)
+    and read back."""
+    path = new_work_dir(spark, "metrics_history")
+    metrics.write_history(metrics.history_series(tables.monitor_metrics(spark, directory)), path)
+    schema = "written_at timestamp, metric string, value bigint, run_id string, batch_id bigint"
+    return spark.read.schema(schema).parquet(path).select("run_id", "batch_id", "written_at", "metric", "value")
 
 
 @in_utc

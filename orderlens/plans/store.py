@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import store
 from orderlens.plans.orders import clean_orders_of
+from orderlens.plans.reporting import in_utc
 from orderlens.sources import tables
 from orderlens.workspace import new_work_dir
-from orderlens.plans.reporting import in_utc
 
 
 @in_utc
 def stored_clean_repair(spark: SparkSession, directory: str) -> DataFrame:
-    return store.repair_store(tables.stored_clean_orders(spark, directory))
+    """Repair the stored clean table, publish it as a new store version at once,
+    and read the published version."""
+    root = new_work_dir(spark, "repaired_store")
+    store.rewrite_atomically(spark, store.repair_store(tables.stored_clean_orders(spark, directory)), root)
+    return store.read_current(spark, root)
 
 
 @in_utc
