@@ -33,7 +33,8 @@ def assign_batches(messages: DataFrame, batches: DataFrame, width: int | None =
     """Messages with the ``run_id``, ``batch_id`` and ``trigger_time`` of their batch.
 
     ``how="inner"`` keeps only messages read by some batch; ``how="left"``
-    keeps every message, with null batch columns when no batch read it.
+    keeps every message, with null batch columns when no batch read it;
+    ``how="left_anti"`` keeps only the messages no batch read.
     """
     w = width or bucket_width(batches)
     spans = batches.select(
@@ -55,6 +56,8 @@ def assign_batches(messages: DataFrame, batches: DataFrame, width: int | None =
         & (keyed["offset"] < spans["end_offset"])
     )
     joined = keyed.join(spans, cond, how)
+    if how == "left_anti":
+        return joined.drop("_m_bucket")
     return joined.drop("_m_bucket", "_b_bucket", "_b_partition", "start_offset", "end_offset")
 
 

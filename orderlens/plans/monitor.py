@@ -70,8 +70,8 @@ def approx_distinct_events_per_batch(spark: SparkSession, directory: str) -> Dat
 def unmonitored_messages(spark: SparkSession, directory: str) -> DataFrame:
     """Messages no monitor batch read: before it started or while it was down."""
     messages = tables.order_messages(spark, directory).select(*MESSAGE_ID_COLUMNS, "timestamp")
-    placed = batches.assign_batches(messages, tables.batch_offsets(spark, directory), how="left")
-    return placed.where(F.col("run_id").isNull()).select(*MESSAGE_ID_COLUMNS, "timestamp")
+    missed = batches.assign_batches(messages, tables.batch_offsets(spark, directory), how="left_anti")
+    return missed.select(*MESSAGE_ID_COLUMNS, "timestamp")
 
 
 @in_utc
