@@ -82,9 +82,22 @@ def violation_counts() -> list:
     return [F.count_if(F.col(f) == 1).alias(names[f]) for f in MONITOR_FLAG_COLUMNS]
 
 
-def quality_counts(flagged: DataFrame, keys: list[str]) -> DataFrame:
-    """The nine quality counts per group of ``keys`` over flagged rows."""
-    counts = flagged.groupBy(*keys).agg(*volume_counts(), *violation_counts())
+_COUNT_NAMES = {
+    "raw_record_count",
+    "unique_event_id_count",
+    "unique_order_id_count",
+    "bad_record_count",
+    "invalid_total_amount_count",
+    "invalid_quantity_count",
+    "invalid_payment_status_count",
+    "late_event_count",
+}
+
+
+def quality_counts(flagged: DataFrame, keys: list[str], extra: tuple = ()) -> DataFrame:
+    """The nine quality counts per group of ``keys`` over flagged rows, followed by
+    any ``extra`` aggregate columns."""
+    counts = flagged.groupBy(*keys).agg(*volume_counts(), *violation_counts(), *extra)
     return counts.select(
         *keys,
         "raw_record_count",
@@ -96,4 +109,6 @@ def quality_counts(flagged: DataFrame, keys: list[str]) -> DataFrame:
         "invalid_quantity_count",
         "invalid_payment_status_count",
         "late_event_count",
+        *[c for c in counts.columns if c not in keys and c not in _COUNT_NAMES],
     )
+

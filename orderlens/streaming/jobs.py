@@ -413,14 +413,18 @@ def start_monitor_replay(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        placed = batches.assign_batches(batch, batch_offsets, width)
-        parsed = codec.parse_orders(placed, keep=("run_id", "batch_id", "trigger_time"))
-        flagged = quality.monitor_flags(parsed, "trigger_time")
-        counts = batches.quality_counts(flagged, keys)
-        clocks = placed.groupBy(*keys).agg(F.max("trigger_time").alias("trigger_time"))
-        records = counts.join(clocks, keys).withColumn("written_at", F.current_timestamp())
-        target = f"{metrics_path}/replay_batch={batch_id}"
-        records.write.mode("overwrite").parquet(target)
+        batch.persist()
+        try:
+            placed = batches.assign_batches(batch, batch_offsets, width)
+            parsed = codec.parse_orders(placed, keep=("run_id", "batch_id", "trigger_time"))
+            flagged = quality.monitor_flags(parsed, "trigger_time")
+            records = batches.quality_counts(
+                flagged, keys, extra=(F.max("trigger_time").alias("trigger_time"),)
+            ).withColumn("written_at", F.current_timestamp())
+            target = f"{metrics_path}/replay_batch={batch_id}"
+            records.write.mode("overwrite").parquet(target)
+        finally:
+            batch.unpersist()
         written = spark.read.parquet(target)
         latest = written.agg(F.max_by(F.struct(*written.columns), "trigger_time").alias("r")).select("r.*")
         if latest.where(F.col("run_id").isNotNull()).limit(1).count():

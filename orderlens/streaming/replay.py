@@ -53,15 +53,20 @@ def land_monitored(messages: DataFrame, batch_offsets: DataFrame, landing: str,
     """Land the messages some recorded monitor batch read, sliced by that batch's
     trigger time, oldest first, so each recorded batch falls into one slice.
 
-    Messages no batch read are left out: the monitor never saw them.
+    Messages no batch read are left out: the monitor never saw them. The
+    placement join runs once, into a staging table partitioned by slice; each
+    slice is then appended in time order, reading only its own partition.
     """
     from orderlens.operators.batches import assign_batches
 
-    placed = assign_batches(messages, batch_offsets).withColumn(
-        "_slice", F.floor(F.unix_seconds("trigger_time") / slice_seconds).cast("long")
+    envelope = list(messages.columns)
+    staging = f"{landing}_staging"
+    placed = assign_batches(messages, batch_offsets).select(
+        *envelope, F.floor(F.unix_seconds("trigger_time") / slice_seconds).cast("long").alias("_slice")
     )
-    envelope = [c for c in messages.columns]
-    slices = [int(r["_slice"]) for r in placed.select("_slice").distinct().orderBy("_slice").collect()]
+    placed.write.mode("errorifexists").partitionBy("_slice").parquet(staging)
+    staged = messages.sparkSession.read.schema(placed.schema).parquet(staging)
+    slices = [int(r["_slice"]) for r in staged.select("_slice").distinct().orderBy("_slice").collect()]
     for s in slices:
-        placed.where(F.col("_slice") == s).select(*envelope).coalesce(1).write.mode("append").parquet(landing)
+        staged.where(F.col("_slice") == s).select(*envelope).coalesce(1).write.mode("append").parquet(landing)
     return len(slices)
