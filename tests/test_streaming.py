@@ -1,6 +1,9 @@
 """Streaming jobs: watermark and dedup behaviour, restarts, and the replayed topic."""
 
 import datetime as dt
+import glob
+import json
+import os
 
 import pandas as pd
 from conftest import envelope_df, order_json
@@ -234,3 +237,16 @@ def test_monitor_replay_records_and_snapshot(spark, sf_small):
     ).collect()
     latest = records.orderBy(F.col("trigger_time").desc()).first()
     assert len(snap) == 1 and (snap[0].run_id, snap[0].batch_id) == (latest.run_id, latest.batch_id)
+
+
+def test_watermark_sequence_with_rocksdb_state(spark, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    jobs.use_rocksdb_state(spark)
+    try:
+        assert _run_clean(spark, scratch, "global") == ["a", "b", "c", "d", "f", "g", "y"]
+    finally:
+        spark.conf.set(key, before)
+    assert "RocksDB" in json.dumps(
+        [open(p).read() for p in glob.glob(f"{scratch}/ck/offsets/*") if os.path.isfile(p)]
+    )
