@@ -22,6 +22,8 @@ from orderlens.workspace import new_work_dir
 
 # Broker-time width of one replayed trigger.
 REPLAY_SLICE_SECONDS = 6 * 3600
+# Trigger-time width of one replayed monitor trigger; each recorded batch lands whole in one.
+MONITOR_SLICE_SECONDS = 12 * 3600
 RESTART_AT = "2026-11-03 00:00:00"
 TAIL_START = "2026-11-03 00:00:00"
 
@@ -196,7 +198,7 @@ def run_monitor_replay(spark: SparkSession, directory: str) -> str:
     the output root (``metrics`` records and the published ``snapshot``)."""
     root = new_work_dir(spark, "quality_monitor_job")
     offsets = tables.batch_offsets(spark, directory)
-    replay.land_monitored(tables.order_messages(spark, directory), offsets, f"{root}/topic", REPLAY_SLICE_SECONDS)
+    replay.land_monitored(tables.order_messages(spark, directory), offsets, f"{root}/topic", MONITOR_SLICE_SECONDS)
     envelope = topic.read_archive_stream(spark, f"{root}/topic", max_files_per_trigger=1)
     q = jobs.start_monitor_replay(envelope, offsets, f"{root}/metrics", f"{root}/snapshot")
     q.awaitTermination()
