@@ -399,6 +399,23 @@ QUARANTINE_RULE_COUNTS_SQL = (
     + ") GROUP BY 1, 2"
 )
 
+_ALL_FIELDS = [
+    "event_id", "event_type", "order_id", "customer_id", "product_id", "product_category", "quantity",
+    "unit_price", "total_amount", "payment_method", "payment_status", "shipping_city", "shipping_state",
+    "event_timestamp",
+]
+
+
+def _mismatch(name: str) -> str:
+    parsed = "event_time" if name == "event_timestamp" else name
+    return (
+        f"SELECT '{name}' AS field, count(*) FILTER (WHERE json_type(t, '$.{name}') IS NOT NULL "
+        f"AND json_type(t, '$.{name}') <> 'NULL' AND {parsed} IS NULL) AS messages FROM parsed WHERE ok"
+    )
+
+
+FIELD_TYPE_MISMATCHES_SQL = _PARSED_CTE + " UNION ALL ".join(_mismatch(n) for n in _ALL_FIELDS)
+
 # Timestamp columns are returned as naive UTC times.
 PARSE_ORDERS_SQL = _utc(PARSE_ORDERS_SQL, ['event_time'])
 VALID_ORDERS_SQL = _utc(VALID_ORDERS_SQL, ['event_time'])

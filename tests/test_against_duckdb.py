@@ -13,6 +13,7 @@ CASES = {
     "quarantine_rows": (orders.quarantine_rows, duckdb_sql.QUARANTINE_STORE_SQL),
     "quarantine_reasons": (orders.quarantine_reasons, duckdb_sql.QUARANTINE_REASONS_SQL),
     "malformed_payloads": (orders.malformed_payloads, duckdb_sql.MALFORMED_PAYLOADS_SQL),
+    "field_type_mismatches": (orders.field_type_mismatches, duckdb_sql.FIELD_TYPE_MISMATCHES_SQL),
     "clean_orders": (orders.clean_orders, duckdb_sql.CLEAN_ORDERS_SQL),
     "clean_category_sales": (orders.clean_category_sales, duckdb_sql.CLEAN_CATEGORY_SALES_SQL),
     "raw_category_sales": (orders.raw_category_sales, duckdb_sql.RAW_CATEGORY_SALES_SQL),
