@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,22 +80,31 @@ def read_partitioned(spark: SparkSession, path: str, day: str | None = None) ->
 def rewrite_atomically(spark: SparkSession, rows: DataFrame, store_root: str) -> str:
     """Write ``rows`` as a new version of the store and switch readers to it at once.
 
-    Each rewrite lands in its own version folder; a version is published by
-    writing its name to a one-line pointer table only after the data is
-    complete, so a reader sees either the old or the new store, never a half
-    written one. Returns the version folder.
+    Each rewrite lands in its own version folder. Only after it is complete is
+    a one-line pointer record appended to ``_current``; appends never remove or
+    rewrite earlier pointers, and a committed file appears whole, so a reader
+    sees either the old or the new version, never a missing or half-written
+    one. Returns the version folder.
     """
     version = f"{store_root}/v-{uuid.uuid4().hex[:12]}"
     rows.write.mode("errorifexists").parquet(version)
-    spark.createDataFrame([(version,)], "path string").coalesce(1).write.mode("overwrite").json(
-        f"{store_root}/_current"
-    )
+    pointer = spark.createDataFrame([(version, time.time_ns())], POINTER_SCHEMA)
+    pointer.coalesce(1).write.mode("append").json(f"{store_root}/_current")
     return version
 
 
-def read_current(spark: SparkSession, store_root: str) -> DataFrame:
-    """Read the version of the store the pointer names."""
-    row = spark.read.schema("path string").json(f"{store_root}/_current").first()
+POINTER_SCHEMA = "path string, published_ns long"
+
+
+def current_version(spark: SparkSession, store_root: str) -> str:
+    """The version folder the newest pointer names."""
+    pointers = spark.read.schema(POINTER_SCHEMA).json(f"{store_root}/_current")
+    row = pointers.orderBy(F.col("published_ns").desc()).first()
     if row is None:
         raise FileNotFoundError(f"no published version under {store_root}")
-    return spark.read.schema(CLEAN_SCHEMA).parquet(row["path"])
+    return row["path"]
+
+
+def read_current(spark: SparkSession, store_root: str, schema=CLEAN_SCHEMA) -> DataFrame:
+    """Read the published version of the store."""
+    return spark.read.schema(schema).parquet(current_version(spark, store_root))

@@ -200,8 +200,9 @@ def test_quality_monitor_job_keeps_one_record_per_batch(spark, scratch):
         (0, 3, 2, 1),
         (1, 1, 1, 1),
     ]
-    path = spark.read.json(f"{scratch}/snapshot/_current").collect()[0].path
-    latest = spark.read.parquet(path).collect()
+    from orderlens.operators.store import current_version
+
+    latest = spark.read.parquet(current_version(spark, f"{scratch}/snapshot")).collect()
     assert len(latest) == 1 and latest[0].batch_id == 1
 
 
@@ -232,9 +233,9 @@ def test_monitor_replay_records_and_snapshot(spark, sf_small):
     cols = static.columns
     assert records.select(*cols).exceptAll(static).count() == 0
     assert static.exceptAll(records.select(*cols)).count() == 0
-    snap = spark.read.schema(records.schema).parquet(
-        spark.read.json(f"{root}/snapshot/_current").collect()[0].path
-    ).collect()
+    from orderlens.operators.store import current_version
+
+    snap = spark.read.parquet(current_version(spark, f"{root}/snapshot")).collect()
     latest = records.orderBy(F.col("trigger_time").desc()).first()
     assert len(snap) == 1 and (snap[0].run_id, snap[0].batch_id) == (latest.run_id, latest.batch_id)
 
