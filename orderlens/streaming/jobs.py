@@ -310,6 +310,8 @@ def start_quality_monitor(
     from orderlens.operators.store import rewrite_atomically
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return  # an empty batch writes nothing and leaves the snapshot as it was
         spark = batch.sparkSession
         record = batch_quality_record(batch, F.current_timestamp()).where(F.col("raw_record_count") > 0)
         record = record.select(
@@ -321,8 +323,6 @@ def start_quality_monitor(
         target = f"{metrics_path}/run_id={run_id}/batch_id={batch_id}"
         record.drop("run_id", "batch_id").write.mode("overwrite").parquet(target)
         written = spark.read.parquet(target)
-        if written.limit(1).count() == 0:
-            return  # an empty batch writes nothing and leaves the snapshot as it was
         rewrite_atomically(
             spark,
             written.select(F.lit(run_id).alias("run_id"), F.lit(batch_id).cast("long").alias("batch_id"), "*"),
@@ -412,6 +412,8 @@ def start_monitor_replay(
     keys = ["run_id", "batch_id"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         spark = batch.sparkSession
         batch.persist()
         try:

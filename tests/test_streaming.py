@@ -251,3 +251,13 @@ def test_watermark_sequence_with_rocksdb_state(spark, scratch):
     assert "RocksDB" in json.dumps(
         [open(p).read() for p in glob.glob(f"{scratch}/ck/offsets/*") if os.path.isfile(p)]
     )
+
+
+def test_empty_monitor_batch_writes_nothing(spark, scratch):
+    landing = f"{scratch}/topic"
+    envelope_df(spark, [order_json()]).coalesce(1).write.mode("append").parquet(landing)
+    envelope = topic.read_archive_stream(spark, landing, max_files_per_trigger=1)
+    stream = envelope.where(F.col("offset") < 0)  # every micro-batch is empty
+    q = jobs.start_quality_monitor(stream, f"{scratch}/metrics", f"{scratch}/snapshot", run_id="r")
+    q.awaitTermination()
+    assert not os.path.exists(f"{scratch}/metrics") and not os.path.exists(f"{scratch}/snapshot")
