@@ -221,10 +221,28 @@ def start_order_analytics(
 
 
 def start_quarantine_store(
-    envelope: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", trigger: dict | None = None
+    envelope: DataFrame,
+    path: str,
+    checkpoint: str,
+    fmt: str = "parquet",
+    trigger: dict | None = None,
+    keep_reasons: bool = False,
 ) -> StreamingQuery:
-    """Append every rejected row, each copy, to ``path`` with its own checkpoint."""
-    rows = quality.quarantine_rows(order_stream(envelope))
+    """Append every rejected row, each copy, to ``path`` with its own checkpoint.
+
+    ``fmt`` is "parquet" or "json". With ``keep_reasons`` each row also keeps
+    its raw ``payload`` text and the names of the rules it broke
+    (``failed_rules``), so a row of nulls from a broken payload can still be
+    inspected and repaired.
+    """
+    if keep_reasons:
+        parsed = codec.parse_orders(envelope, keep=("value",))
+        checked = quality.failed_rules(quality.validate_orders(parsed))
+        rows = checked.where(F.col("is_bad_record")).select(
+            *CLEAN_COLUMNS, "is_bad_record", codec.payload_text("value").alias("payload"), "failed_rules"
+        )
+    else:
+        rows = quality.quarantine_rows(order_stream(envelope))
     return _trigger(
         rows.writeStream.format(fmt).option("path", path).option("checkpointLocation", checkpoint).outputMode("append"),
         trigger,

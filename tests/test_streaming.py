@@ -261,3 +261,16 @@ def test_empty_monitor_batch_writes_nothing(spark, scratch):
     q = jobs.start_quality_monitor(stream, f"{scratch}/metrics", f"{scratch}/snapshot", run_id="r")
     q.awaitTermination()
     assert not os.path.exists(f"{scratch}/metrics") and not os.path.exists(f"{scratch}/snapshot")
+
+
+def test_quarantine_store_json_with_reasons(spark, sf_small, scratch):
+    envelope = streams._archive_stream(spark, sf_small)
+    q = jobs.start_quarantine_store(envelope, f"{scratch}/q", f"{scratch}/ck", fmt="json", keep_reasons=True)
+    q.awaitTermination()
+    got = spark.read.schema(
+        "event_id string, payload string, failed_rules array<string>, is_bad_record boolean"
+    ).json(f"{scratch}/q")
+    want = orders.quarantine_reasons(spark, sf_small)
+    assert got.count() == want.count()
+    assert got.where("size(failed_rules) = 0 OR NOT is_bad_record").count() == 0
+    assert got.select("payload", "failed_rules").exceptAll(want.select("payload", "failed_rules")).count() == 0
