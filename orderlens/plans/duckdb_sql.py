@@ -416,6 +416,15 @@ def _mismatch(name: str) -> str:
 
 FIELD_TYPE_MISMATCHES_SQL = _PARSED_CTE + " UNION ALL ".join(_mismatch(n) for n in _ALL_FIELDS)
 
+REPLAY_TOPIC_SQL = (
+    "SELECT key, value, topic, \"partition\", \"offset\", \"timestamp\", \"timestampType\" FROM order_messages"
+)
+TAIL_TOPIC_SQL = (
+    "SELECT topic, \"partition\", \"offset\", \"timestamp\", value FROM order_messages "
+    "WHERE \"timestamp\" > TIMESTAMPTZ '2026-11-03 00:00:00+00'"
+)
+RAW_PAYLOAD_ECHO_SQL = "SELECT topic, \"partition\", \"offset\", decode(value) AS payload FROM order_messages"
+
 # Timestamp columns are returned as naive UTC times.
 PARSE_ORDERS_SQL = _utc(PARSE_ORDERS_SQL, ['event_time'])
 VALID_ORDERS_SQL = _utc(VALID_ORDERS_SQL, ['event_time'])
@@ -441,3 +450,5 @@ CLEAN_STORE_PARTITIONED_SQL = _utc(CLEAN_STORE_PARTITIONED_SQL, ['event_time'])
 DEDUP_STATE_GROWTH_SQL = _utc(DEDUP_STATE_GROWTH_SQL, ['hour_end'])
 LATE_EVENT_AUDIT_SQL = _utc(LATE_EVENT_AUDIT_SQL, ['minute_start', 'watermark'])
 CATEGORY_TOTALS_PER_MINUTE_TRIGGER_SQL = _utc(CATEGORY_TOTALS_PER_MINUTE_TRIGGER_SQL, ['trigger_end'])
+REPLAY_TOPIC_SQL = _utc(REPLAY_TOPIC_SQL, ['"timestamp"'])
+TAIL_TOPIC_SQL = _utc(TAIL_TOPIC_SQL, ['"timestamp"'])

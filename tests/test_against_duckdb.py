@@ -4,7 +4,7 @@ import duckdb
 import pytest
 from compare import diff, duckdb_rows, register_tables, spark_rows
 
-from orderlens.plans import duckdb_sql, metrics, monitor, orders, store
+from orderlens.plans import duckdb_sql, metrics, monitor, orders, store, streams
 
 CASES = {
     "parse_orders": (orders.parse_orders, duckdb_sql.PARSE_ORDERS_SQL),
@@ -61,6 +61,11 @@ CASES = {
     "clean_store_append": (store.clean_store_append, duckdb_sql.CLEAN_STORE_APPEND_SQL),
     "lifetime_category_sales": (store.lifetime_category_sales, duckdb_sql.LIFETIME_CATEGORY_SALES_SQL),
     "clean_store_partitioned": (store.clean_store_partitioned, duckdb_sql.CLEAN_STORE_PARTITIONED_SQL),
+    "replay_topic": (streams.replay_topic, duckdb_sql.REPLAY_TOPIC_SQL),
+    "tail_topic": (streams.tail_topic, duckdb_sql.TAIL_TOPIC_SQL),
+    "raw_payload_echo": (streams.raw_payload_echo, duckdb_sql.RAW_PAYLOAD_ECHO_SQL),
+    "quarantine_store": (streams.quarantine_store, duckdb_sql.QUARANTINE_STORE_SQL),
+    "quality_monitor_job": (streams.quality_monitor_job, duckdb_sql.QUALITY_MONITOR_JOB_SQL),
 }
 
 
