@@ -425,6 +425,17 @@ TAIL_TOPIC_SQL = (
 )
 RAW_PAYLOAD_ECHO_SQL = "SELECT topic, \"partition\", \"offset\", decode(value) AS payload FROM order_messages"
 
+CITY_STATE_MISMATCHES_SQL = (
+    _PARSED_CTE
+    + ", pairs AS (SELECT shipping_city, shipping_state, count(*) AS n FROM clean GROUP BY 1, 2), "
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY shipping_city ORDER BY n DESC, shipping_state) AS r, "
+    "sum(n) OVER (PARTITION BY shipping_city) AS orders FROM pairs) "
+    "SELECT shipping_city, shipping_state AS usual_state, CAST(orders AS BIGINT) AS orders, "
+    "CAST(orders - n AS BIGINT) AS mismatched_orders, "
+    + _pct("(orders - n)", "orders")
+    + " AS mismatched_pct FROM ranked WHERE r = 1"
+)
+
 # Timestamp columns are returned as naive UTC times.
 PARSE_ORDERS_SQL = _utc(PARSE_ORDERS_SQL, ['event_time'])
 VALID_ORDERS_SQL = _utc(VALID_ORDERS_SQL, ['event_time'])

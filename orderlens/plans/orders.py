@@ -303,3 +303,31 @@ def quarantine_rule_counts(spark: SparkSession, directory: str) -> DataFrame:
         day_of("timestamp").alias("day"), F.explode("failed_rules").alias("rule")
     )
     return rules.groupBy("day", "rule").agg(F.count(F.lit(1)).alias("messages"))
+
+
+@in_utc
+def city_state_mismatches(spark: SparkSession, directory: str) -> DataFrame:
+    """Per shipping city (exact text) of the clean orders: its usual state (the most
+    frequent one, ties by the smaller code), how many orders it has and how many
+    name another state, with their share.
+
+    The usual state is learned from the data, so no city table is needed. Counts
+    per (city, state) are pre-aggregated on the map side; the per-city pick is a
+    grouped ``min`` over (minus count, state) pairs.
+    """
+    from orderlens.functions.ratio import percent_half_up
+
+    clean = _clean(spark, directory, "shipping_city", "shipping_state")
+    pairs = clean.groupBy("shipping_city", "shipping_state").agg(F.count(F.lit(1)).alias("n"))
+    per_city = pairs.groupBy("shipping_city").agg(
+        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("shipping_state"))).alias("_top"),
+        F.sum("n").alias("orders"),
+    )
+    usual = -F.col("_top.neg_n")
+    return per_city.select(
+        "shipping_city",
+        F.col("_top.shipping_state").alias("usual_state"),
+        F.col("orders").cast("long").alias("orders"),
+        (F.col("orders") - usual).cast("long").alias("mismatched_orders"),
+        percent_half_up(F.col("orders") - usual, F.col("orders")).alias("mismatched_pct"),
+    )

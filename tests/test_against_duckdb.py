@@ -42,6 +42,7 @@ CASES = {
     ),
     "quarantine_rate_by_minute": (orders.quarantine_rate_by_minute, duckdb_sql.QUARANTINE_RATE_BY_MINUTE_SQL),
     "quarantine_rule_counts": (orders.quarantine_rule_counts, duckdb_sql.QUARANTINE_RULE_COUNTS_SQL),
+    "city_state_mismatches": (orders.city_state_mismatches, duckdb_sql.CITY_STATE_MISMATCHES_SQL),
     "monitor_flags": (monitor.monitor_flags, duckdb_sql.MONITOR_FLAGS_SQL),
     "quality_report": (monitor.quality_report, duckdb_sql.QUALITY_MONITOR_JOB_SQL),
     "batch_volume_counts": (monitor.batch_volume_counts, duckdb_sql.BATCH_VOLUME_COUNTS_SQL),
