@@ -9,7 +9,8 @@ each batch range is copied into the buckets it spans, and the join is an
 equi-join on (partition, bucket) followed by the range test. The width is
 chosen near the typical batch span, so a batch is copied about twice and each
 message meets about two candidate batches, and the shuffle spreads over all
-buckets however many partitions the topic has.
+buckets however many partitions the topic has. Unusually wide batches are
+joined on coarser buckets (see :func:`assign_batches`).
 """
 
 from __future__ import annotations
@@ -22,33 +23,49 @@ from pyspark.sql import functions as F
 from orderlens.operators.quality import MONITOR_FLAG_COLUMNS
 
 
+# A batch spanning more than this many fine buckets is joined on coarse buckets.
+FANOUT = 1024
+
+
+def span_stats(batches: DataFrame) -> tuple[float, int]:
+    """(average, greatest) offset span of a batch; one row reaches the driver."""
+    row = batches.agg(
+        F.avg(F.col("end_offset") - F.col("start_offset")).alias("avg"),
+        F.max(F.col("end_offset") - F.col("start_offset")).alias("max"),
+    ).first()
+    if row is None or row["avg"] is None:
+        return 1.0, 1
+    return float(row["avg"]), int(row["max"])
+
+
 def bucket_width(batches: DataFrame) -> int:
     """A power of two near the average offset span of a batch (at least 1)."""
-    row = batches.agg(F.avg(F.col("end_offset") - F.col("start_offset")).alias("span")).first()
-    span = row["span"] if row is not None and row["span"] is not None else 1.0
-    return 1 << max(0, int(math.floor(math.log2(max(1.0, span)))))
+    avg, _ = span_stats(batches)
+    return power_of_two_near(avg)
 
 
-def assign_batches(messages: DataFrame, batches: DataFrame, width: int | None = None, how: str = "inner") -> DataFrame:
-    """Messages with the ``run_id``, ``batch_id`` and ``trigger_time`` of their batch.
+def power_of_two_near(span: float) -> int:
+    """The greatest power of two not above ``span`` (at least 1)."""
+    return 1 << max(0, int(math.floor(math.log2(max(1.0, span)))))
 
-    ``how="inner"`` keeps only messages read by some batch; ``how="left"``
-    keeps every message, with null batch columns when no batch read it;
-    ``how="left_anti"`` keeps only the messages no batch read.
-    """
-    w = width or bucket_width(batches)
-    spans = batches.select(
+
+def _spans(batches: DataFrame, width: int) -> DataFrame:
+    """Batch rows copied into every bucket of ``width`` offsets their range touches."""
+    return batches.select(
         "run_id",
         "batch_id",
         F.col("partition").alias("_b_partition"),
         "start_offset",
         "end_offset",
         "trigger_time",
-        F.explode(F.sequence(F.expr(f"start_offset div {w}"), F.expr(f"(end_offset - 1) div {w}"))).alias(
+        F.explode(F.sequence(F.expr(f"start_offset div {width}"), F.expr(f"(end_offset - 1) div {width}"))).alias(
             "_b_bucket"
         ),
-    ).where(F.col("end_offset") > F.col("start_offset"))
-    keyed = messages.withColumn("_m_bucket", F.expr(f"`offset` div {w}"))
+    )
+
+
+def _join(messages: DataFrame, spans: DataFrame, width: int, how: str) -> DataFrame:
+    keyed = messages.withColumn("_m_bucket", F.expr(f"`offset` div {width}"))
     cond = (
         (keyed["partition"] == spans["_b_partition"])
         & (keyed["_m_bucket"] == spans["_b_bucket"])
@@ -61,6 +78,59 @@ def assign_batches(messages: DataFrame, batches: DataFrame, width: int | None =
     return joined.drop("_m_bucket", "_b_bucket", "_b_partition", "start_offset", "end_offset")
 
 
+def assign_batches(
+    messages: DataFrame,
+    batches: DataFrame,
+    width: int | None = None,
+    how: str = "inner",
+    widest: int | None = None,
+) -> DataFrame:
+    """Messages with the ``run_id``, ``batch_id`` and ``trigger_time`` of their batch.
+
+    ``how="inner"`` keeps only messages read by some batch; ``how="left_anti"``
+    keeps only the messages no batch read; ``how="left"`` keeps every message,
+    with null batch columns when no batch read it.
+
+    Batches are joined in two tiers. Ordinary batches use fine buckets of
+    ``width`` offsets. A batch spanning more than ``FANOUT`` fine buckets (a
+    monitor catching up on a backlog can read a large share of the topic in
+    one batch) is joined on coarse buckets ``FANOUT`` times wider instead, so
+    no batch is copied into more than about ``FANOUT`` rows; since the batches
+    of a partition do not overlap, a coarse bucket meets at most a few of them.
+    The coarse join runs only when such batches exist. ``width`` and ``widest``
+    (the greatest span) may be passed in to skip computing them.
+    """
+    biggest = widest
+    if width is None:
+        avg, biggest = span_stats(batches)
+        width = power_of_two_near(avg)
+    coarse = width * FANOUT
+    valid = batches.where(F.col("end_offset") > F.col("start_offset"))
+    span = F.col("end_offset") - F.col("start_offset")
+    if biggest is not None and biggest <= coarse:
+        tiers = [(valid, width)]
+    else:
+        tiers = [(valid.where(span <= coarse), width), (valid.where(span > coarse), coarse)]
+    if how == "inner":
+        parts = [_join(messages, _spans(b, w), w, "inner") for b, w in tiers]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+    if how == "left_anti":
+        out = messages
+        for b, w in tiers:
+            out = _join(out, _spans(b, w), w, "left_anti")
+        return out
+    if how == "left":
+        matched = assign_batches(messages, batches, width, "inner", biggest)
+        missed = assign_batches(messages, batches, width, "left_anti", biggest)
+        for name, dtype in (("run_id", "string"), ("batch_id", "bigint"), ("trigger_time", "timestamp")):
+            missed = missed.withColumn(name, F.lit(None).cast(dtype))
+        return matched.unionByName(missed)
+    raise ValueError(f"unsupported join {how!r}")
+
+
 def volume_counts() -> list:
     """Aggregates: messages, distinct non-null event ids and order ids."""
     return [

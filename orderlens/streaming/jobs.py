@@ -426,7 +426,8 @@ def start_monitor_replay(
     """
     from orderlens.operators.store import rewrite_atomically
 
-    width = batches.bucket_width(batch_offsets)
+    avg_span, widest = batches.span_stats(batch_offsets)
+    width = batches.power_of_two_near(avg_span)
     keys = ["run_id", "batch_id"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -435,7 +436,7 @@ def start_monitor_replay(
         spark = batch.sparkSession
         batch.persist()
         try:
-            placed = batches.assign_batches(batch, batch_offsets, width)
+            placed = batches.assign_batches(batch, batch_offsets, width, widest=widest)
             parsed = codec.parse_orders(placed, keep=("run_id", "batch_id", "trigger_time"))
             flagged = quality.monitor_flags(parsed, "trigger_time")
             records = batches.quality_counts(
