@@ -54,13 +54,20 @@ def _amount_ok(text: Column, item: Column, name: str) -> Column:
     return F.when(F.isnan(v) | (F.abs(v) == F.lit(float("inf"))), text.rlike(literal)).otherwise(F.lit(True))
 
 
-def strict_order_struct(text: Column) -> Column:
+def wrapped_orders(text: Column) -> Column:
+    """``text`` parsed as a JSON array of order objects (the payload wrapped in brackets)."""
+    return _wrapped(text, ORDER_SCHEMA)
+
+
+def strict_order_struct(text: Column, parsed: Column | None = None) -> Column:
     """The order struct parsed from ``text``, or null when the text is not one JSON object.
 
     Returns a struct with the fourteen order fields. Fields that are absent,
-    JSON null or of the wrong type are null.
+    JSON null or of the wrong type are null. ``parsed`` may pass in
+    :func:`wrapped_orders` of the text, computed in an earlier projection.
     """
-    parsed = _wrapped(text, ORDER_SCHEMA)
+    if parsed is None:
+        parsed = _wrapped(text, ORDER_SCHEMA)
     item = parsed.getItem(0)
     ok = _is_one_object(text, parsed)
     fields = []

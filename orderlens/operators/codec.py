@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.payload import payload_text, strict_order_struct, strict_text_struct
+from orderlens.functions.payload import payload_text, strict_order_struct, strict_text_struct, wrapped_orders
 from orderlens.functions.timeparse import parse_event_time
 from orderlens.schema import ORDER_COLUMNS
 
@@ -31,7 +31,12 @@ def parse_orders(messages: DataFrame, keep: Sequence[str] = MESSAGE_ID_COLUMNS)
     """
     text = "_payload_text"
     staged = messages.select(*keep, payload_text("value").alias(text))
-    with_struct = staged.select(*keep, strict_order_struct(F.col(text)).alias("_order"))
+    # JSON reading has no generated code in Spark, and it takes the whole
+    # projection holding it out of whole-stage code generation. It gets a
+    # projection of its own, so the checks and the struct built from it below
+    # stay in generated code.
+    read = staged.select(*keep, text, wrapped_orders(F.col(text)).alias("_parsed"))
+    with_struct = read.select(*keep, strict_order_struct(F.col(text), F.col("_parsed")).alias("_order"))
     fields = [F.col("_order").getField(n).alias(n) for n in ORDER_COLUMNS]
     return with_struct.select(*keep, *fields).withColumn("event_time", parse_event_time("event_timestamp"))
 
