@@ -79,9 +79,15 @@ def strict_order_struct(text: Column, parsed: Column | None = None) -> Column:
     return F.when(ok, F.struct(*fields))
 
 
-def strict_text_struct(text: Column) -> Column:
+def wrapped_order_text(text: Column) -> Column:
+    """``text`` parsed as a JSON array of objects with every order field read as text."""
+    return _wrapped(text, ORDER_TEXT_SCHEMA)
+
+
+def strict_text_struct(text: Column, parsed: Column | None = None) -> Column:
     """Each of the fourteen order fields as raw text (JSON null and absent give null),
     or null when the text is not one JSON object. Numbers and nested values keep
-    their JSON text."""
-    parsed = _wrapped(text, ORDER_TEXT_SCHEMA)
+    their JSON text. ``parsed`` may pass in :func:`wrapped_order_text` of the text."""
+    if parsed is None:
+        parsed = _wrapped(text, ORDER_TEXT_SCHEMA)
     return F.when(_is_one_object(text, parsed), parsed.getItem(0))

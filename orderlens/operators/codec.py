@@ -7,7 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.payload import payload_text, strict_order_struct, strict_text_struct, wrapped_orders
+from orderlens.functions.payload import (
+    payload_text,
+    strict_order_struct,
+    strict_text_struct,
+    wrapped_order_text,
+    wrapped_orders,
+)
 from orderlens.functions.timeparse import parse_event_time
 from orderlens.schema import ORDER_COLUMNS
 
@@ -49,11 +55,17 @@ def parse_order_text(messages: DataFrame, keep: Sequence[str] = MESSAGE_ID_COLUM
     """
     text = F.col("payload")
     staged = messages.select(*keep, payload_text("value").alias("payload"))
-    return staged.select(
+    read = staged.select(
         *keep,
         "payload",
-        strict_order_struct(text).alias("order"),
-        strict_text_struct(text).alias("order_text"),
+        wrapped_orders(text).alias("_parsed"),
+        wrapped_order_text(text).alias("_parsed_text"),
+    )
+    return read.select(
+        *keep,
+        "payload",
+        strict_order_struct(text, F.col("_parsed")).alias("order"),
+        strict_text_struct(text, F.col("_parsed_text")).alias("order_text"),
     )
 
 
@@ -78,9 +90,13 @@ def payload_problem(value: Column, order: Column) -> Column:
 
 def malformed_payloads(messages: DataFrame) -> DataFrame:
     """Messages whose value cannot be read as one JSON object, with the kind of problem."""
-    staged = messages.select(
-        *MESSAGE_ID_COLUMNS, "value", payload_text("value").alias("payload")
-    ).select(*MESSAGE_ID_COLUMNS, "value", "payload", strict_order_struct(F.col("payload")).alias("_o"))
+    staged = (
+        messages.select(*MESSAGE_ID_COLUMNS, "value", payload_text("value").alias("payload"))
+        .select(*MESSAGE_ID_COLUMNS, "value", "payload", wrapped_orders(F.col("payload")).alias("_parsed"))
+        .select(
+            *MESSAGE_ID_COLUMNS, "value", "payload", strict_order_struct(F.col("payload"), F.col("_parsed")).alias("_o")
+        )
+    )
     return (
         staged.select(*MESSAGE_ID_COLUMNS, "payload", payload_problem(F.col("value"), F.col("_o")).alias("problem"))
         .where(F.col("problem").isNotNull())
