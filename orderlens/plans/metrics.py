@@ -12,16 +12,19 @@ from orderlens.workspace import new_work_dir
 
 @in_utc
 def metrics_retry_resolution(spark: SparkSession, directory: str) -> DataFrame:
+    """One record per monitor batch: the last one written, ties resolved per column."""
     return metrics.resolve_retries(tables.monitor_metrics(spark, directory))
 
 
 @in_utc
 def metrics_snapshot_latest(spark: SparkSession, directory: str) -> DataFrame:
+    """The single metrics record a snapshot reader sees: the last one written."""
     return metrics.latest_snapshot(tables.monitor_metrics(spark, directory))
 
 
 @in_utc
 def metrics_exporter_gauges(spark: SparkSession, directory: str) -> DataFrame:
+    """The nine gauges an exporter serves from the latest record, missing values as 0."""
     return metrics.gauges(tables.monitor_metrics(spark, directory))
 
 
@@ -37,14 +40,17 @@ def metrics_history_series(spark: SparkSession, directory: str) -> DataFrame:
 
 @in_utc
 def bad_data_percent(spark: SparkSession, directory: str) -> DataFrame:
+    """Per monitor batch, the share of messages missing a required value, in percent."""
     return metrics.bad_data_percent(tables.monitor_metrics(spark, directory))
 
 
 @in_utc
 def metrics_daily_totals(spark: SparkSession, directory: str) -> DataFrame:
+    """Per UTC day, the resolved batches and the sum of each of the nine counts."""
     return metrics.daily_totals(tables.monitor_metrics(spark, directory))
 
 
 @in_utc
 def metrics_scrape_series(spark: SparkSession, directory: str) -> DataFrame:
+    """The gauge values a scraper sampling every 5 seconds would have stored."""
     return metrics.scrape_series(tables.monitor_metrics(spark, directory))

@@ -28,6 +28,7 @@ def flagged_batched(spark: SparkSession, directory: str) -> DataFrame:
 
 @in_utc
 def monitor_flags(spark: SparkSession, directory: str) -> DataFrame:
+    """Each monitored message with the monitor's five quality flags, judged at its batch's clock."""
     return flagged_batched(spark, directory).select(
         "run_id", "batch_id", "partition", "offset", *quality.MONITOR_FLAG_COLUMNS
     )
@@ -41,12 +42,14 @@ def quality_report(spark: SparkSession, directory: str) -> DataFrame:
 
 @in_utc
 def batch_volume_counts(spark: SparkSession, directory: str) -> DataFrame:
+    """Per monitor batch: messages, distinct event ids and distinct order ids."""
     flagged = flagged_batched(spark, directory)
     return flagged.groupBy(*BATCH_KEYS).agg(*batches.volume_counts())
 
 
 @in_utc
 def batch_duplicate_count(spark: SparkSession, directory: str) -> DataFrame:
+    """Per monitor batch: messages minus distinct event ids (a null id counts as a duplicate)."""
     flagged = flagged_batched(spark, directory)
     return flagged.groupBy(*BATCH_KEYS).agg(
         (F.count(F.lit(1)) - F.count_distinct("event_id")).alias("duplicate_events_count")
@@ -55,6 +58,7 @@ def batch_duplicate_count(spark: SparkSession, directory: str) -> DataFrame:
 
 @in_utc
 def batch_violation_counts(spark: SparkSession, directory: str) -> DataFrame:
+    """Per monitor batch: how many messages carry each of the five quality flags."""
     return flagged_batched(spark, directory).groupBy(*BATCH_KEYS).agg(*batches.violation_counts())
 
 
@@ -76,6 +80,7 @@ def unmonitored_messages(spark: SparkSession, directory: str) -> DataFrame:
 
 @in_utc
 def monitor_run_summary(spark: SparkSession, directory: str) -> DataFrame:
+    """Per monitor run: batches, first and last trigger, and messages read, to spot gaps."""
     offsets = tables.batch_offsets(spark, directory)
     return offsets.groupBy("run_id").agg(
         F.count_distinct("batch_id").alias("batches"),

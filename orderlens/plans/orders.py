@@ -18,10 +18,12 @@ ARRIVAL_KEEP = ("topic", "partition", "offset", "timestamp")
 
 
 def parsed_messages(spark: SparkSession, directory: str, keep=MESSAGE_ID_COLUMNS) -> DataFrame:
+    """The order messages parsed, with the envelope columns in ``keep``."""
     return codec.parse_orders(tables.order_messages(spark, directory), keep=keep)
 
 
 def validated_messages(spark: SparkSession, directory: str, keep=MESSAGE_ID_COLUMNS) -> DataFrame:
+    """Parsed messages with the gate's ``is_bad_record`` flag."""
     return quality.validate_orders(parsed_messages(spark, directory, keep))
 
 
@@ -83,11 +85,13 @@ def quarantine_reasons(spark: SparkSession, directory: str) -> DataFrame:
 
 @in_utc
 def malformed_payloads(spark: SparkSession, directory: str) -> DataFrame:
+    """Messages whose payload is not one JSON object, with the kind of problem."""
     return codec.malformed_payloads(tables.order_messages(spark, directory))
 
 
 @in_utc
 def field_type_mismatches(spark: SparkSession, directory: str) -> DataFrame:
+    """Per order field, messages where the field is present but unreadable as its type."""
     return codec.field_type_mismatches(tables.order_messages(spark, directory))
 
 
@@ -99,68 +103,81 @@ def encode_stored_orders(spark: SparkSession, directory: str) -> DataFrame:
 
 @in_utc
 def clean_orders(spark: SparkSession, directory: str) -> DataFrame:
+    """The static clean set: valid events, one per event_id, its first arrival."""
     return clean_orders_of(spark, directory)
 
 
 @in_utc
 def clean_category_sales(spark: SparkSession, directory: str) -> DataFrame:
+    """Clean revenue per product category, failed payments included."""
     return sales.revenue_by(_clean(spark, directory, "product_category", "total_amount"), ["product_category"])
 
 
 @in_utc
 def raw_category_sales(spark: SparkSession, directory: str) -> DataFrame:
+    """Revenue per product category over every parsed message, before any check."""
     return sales.revenue_by(parsed_messages(spark, directory), ["product_category"])
 
 
 @in_utc
 def raw_minute_category_sales(spark: SparkSession, directory: str) -> DataFrame:
+    """Raw revenue per event-time minute and category, late messages included."""
     return sales.minute_category_sales(parsed_messages(spark, directory))
 
 
 @in_utc
 def clean_minute_category_sales(spark: SparkSession, directory: str) -> DataFrame:
+    """Clean revenue per event-time minute and category."""
     return sales.minute_category_sales(_clean(spark, directory, "event_time", "product_category", "total_amount"))
 
 
 @in_utc
 def failed_payments(spark: SparkSession, directory: str) -> DataFrame:
+    """Clean order events whose payment status is exactly FAILED."""
     return sales.failed_payments(clean_orders_of(spark, directory))
 
 
 @in_utc
 def failed_payments_by_method(spark: SparkSession, directory: str) -> DataFrame:
+    """Failed clean payments counted per payment method."""
     return sales.failed_payments_by_method(_clean(spark, directory, "payment_method", "payment_status"))
 
 
 @in_utc
 def failed_payment_rate_by_method(spark: SparkSession, directory: str) -> DataFrame:
+    """Per payment method: clean events, failed ones and their share."""
     return sales.failed_payment_rate_by_method(_clean(spark, directory, "payment_method", "payment_status"))
 
 
 @in_utc
 def city_sales(spark: SparkSession, directory: str) -> DataFrame:
+    """Clean revenue per shipping city; the state is ignored."""
     return sales.revenue_by(_clean(spark, directory, "shipping_city", "total_amount"), ["shipping_city"], "city_sales")
 
 
 @in_utc
 def top_cities(spark: SparkSession, directory: str, k: int = 5) -> DataFrame:
+    """The ``k`` cities with the highest clean revenue, ranked."""
     per_city = sales.revenue_by(_clean(spark, directory, "shipping_city", "total_amount"), ["shipping_city"], "city_sales")
     return sales.top_k(per_city, "city_sales", "shipping_city", k)
 
 
 @in_utc
 def top_products(spark: SparkSession, directory: str, k: int = 10) -> DataFrame:
+    """The ``k`` products with the highest clean revenue, ranked."""
     per_product = sales.revenue_by(_clean(spark, directory, "product_id", "total_amount"), ["product_id"])
     return sales.top_k(per_product, "total_sales", "product_id", k)
 
 
 @in_utc
 def orders_per_minute(spark: SparkSession, directory: str) -> DataFrame:
+    """Clean order events per event-time minute; empty minutes have no row."""
     return sales.orders_per_minute(_clean(spark, directory, "event_time"))
 
 
 @in_utc
 def customer_sales(spark: SparkSession, directory: str) -> DataFrame:
+    """Per customer: clean events, distinct orders and revenue."""
     return sales.customer_sales(_clean(spark, directory, "customer_id", "order_id", "total_amount"))
 
 
@@ -226,21 +243,25 @@ def order_id_conflicts(spark: SparkSession, directory: str) -> DataFrame:
 
 @in_utc
 def late_arrival_profile(spark: SparkSession, directory: str) -> DataFrame:
+    """Messages per whole minute by which event time trails broker time, to size the watermark."""
     return lateness.late_arrival_profile(parsed_messages(spark, directory, keep=("timestamp",)))
 
 
 @in_utc
 def late_event_audit(spark: SparkSession, directory: str) -> DataFrame:
+    """Per arrival minute: valid messages, how many fall behind the 2-minute watermark, and the watermark."""
     return lateness.watermark_audit(valid_with_arrival(spark, directory))
 
 
 @in_utc
 def dedup_state_growth(spark: SparkSession, directory: str) -> DataFrame:
+    """Distinct valid event ids a never-expiring dedup state holds after each broker-time hour."""
     return lateness.dedup_state_growth(valid_with_arrival(spark, directory))
 
 
 @in_utc
 def category_totals_per_minute_trigger(spark: SparkSession, directory: str) -> DataFrame:
+    """Running raw category totals as a stream re-emits them at each one-minute trigger."""
     return lateness.running_totals_per_trigger(parsed_messages(spark, directory, keep=("timestamp",)))
 
 
