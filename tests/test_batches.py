@@ -49,3 +49,33 @@ def test_wide_batch_is_copied_into_few_rows(spark):
     width = batches.bucket_width(offsets)
     wide = offsets.where("batch_id = 1")
     assert batches._spans(wide, width * batches.FANOUT).count() <= 3
+
+
+def test_watermark_scan_handles_a_burst_against_brute_force(spark):
+    """A third of the made-up messages share one broker timestamp; the ranged scan
+    must still follow arrival order (timestamp, topic, partition, offset)."""
+    import numpy as np
+
+    from orderlens.operators.lateness import watermark_audit
+
+    rng = np.random.default_rng(7)
+    base = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(6000):
+        second = 30 if i % 3 == 0 else int(rng.integers(0, 600))
+        ts = base + dt.timedelta(seconds=second)
+        et = ts - dt.timedelta(seconds=int(rng.choice([0, 30, 150, 400])))
+        rows.append(("orders", i % 4, i, ts, et))
+    valid = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, event_time timestamp")
+    got = {
+        r.minute_start.replace(tzinfo=None): (r.valid_messages, r.late_messages)
+        for r in watermark_audit(valid, ranges=8).collect()
+    }
+    pdf = pd.DataFrame(rows, columns=["topic", "partition", "offset", "timestamp", "event_time"])
+    pdf = pdf.sort_values(["timestamp", "topic", "partition", "offset"]).reset_index(drop=True)
+    et = pdf["event_time"].map(lambda t: int(t.timestamp() * 1_000_000))
+    prior = et.cummax().shift(1)
+    pdf["late"] = et <= prior - 120_000_000
+    pdf["minute"] = pdf["timestamp"].map(lambda t: t.replace(second=0, microsecond=0, tzinfo=None))
+    want = {m: (len(g), int(g["late"].sum())) for m, g in pdf.groupby("minute")}
+    assert got == want
