@@ -166,3 +166,24 @@ def test_monitor_lag_against_exact_percentiles(spark, sf_small):
             want = lags[max(0, math.ceil(p * len(lags)) - 1)]
             assert abs(value - want) < 1e-6
         assert abs(row.lag_max_seconds - lags[-1]) < 1e-6
+
+
+def test_partitioned_write_spreads_a_dominant_day(spark, scratch):
+    import glob
+
+    from orderlens.schema import CLEAN_SCHEMA
+
+    # Made-up clean rows: one day holds most of them.
+    base = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(4000):
+        day = 0 if i % 10 < 8 else (i % 10) - 7
+        t = base + dt.timedelta(days=day, seconds=i)
+        rows.append((f"EVT-{i}", "ORDER_PLACED", f"ORD-{i}", "CUST-1", "PROD-1", "Books", 1, 1.0, 1.0,
+                     "CARD", "SUCCESS", "Boston", "MA", t.strftime("%Y-%m-%d %H:%M:%S"), t))
+    clean = spark.createDataFrame(rows, CLEAN_SCHEMA)
+    path = f"{scratch}/by_date"
+    store.write_partitioned(clean, path, files_per_day_hint=8)
+    big_day_files = glob.glob(f"{path}/event_date=2026-11-02/*.parquet")
+    assert len(big_day_files) >= 4
+    assert store.read_partitioned(spark, path).count() == 4000
