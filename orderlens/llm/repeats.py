@@ -29,6 +29,9 @@ from orderlens.llm.text import prefix_sums, span_hashes
 
 NO_ID = -(1 << 63)  # stands for a null id, which sorts first
 
+#: Gram hashes are cut to 48 bits to shuffle less; grams that meet by chance cost a comparison and change no result.
+SPARE_BITS = np.uint64(16)
+
 #: (first row, values to hash, text bounds, function that cuts out the bytes of [start, end)) per block of texts.
 Units = Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray, Callable[[int, int], bytes]]]]
 
@@ -58,7 +61,7 @@ def anchors(values: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> t
     anchor = (chosen[start] & low).astype(np.int64)
     new = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
     first = start[new]
-    return text[first], grams[anchor[new]].view(np.int64), first, start[np.append(new[1:], len(start)) - 1]
+    return text[first], (grams[anchor[new]] >> SPARE_BITS).view(np.int64), first, start[np.append(new[1:], len(start)) - 1]
 
 
 def repeat_spans(
@@ -78,20 +81,21 @@ def repeat_spans(
     texts = rows.withColumn("digest", F.sha2("text", 256)).select("doc", "part", "digest")
     firsts = texts.groupBy("digest").agg(F.min("doc").alias("first"))
     copies = texts.join(firsts, "digest").where("doc > first").select("doc", "part").distinct().checkpoint()
-    rows = rows.repartition("doc", "part")
     own = rows.join(copies, ["doc", "part"], "left_anti")
 
     def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs = batch.column(0).to_numpy()
-            for row, values, bounds, _ in units(batch.column(1)):
+            for row, values, bounds, _ in units(batch.column(2)):
                 text, grams, *_ = anchors(values, bounds, window, gram)
                 order = np.lexsort((grams, text))
                 text, grams = text[order], grams[order]
                 new = np.append(True, (text[1:] != text[:-1]) | (grams[1:] != grams[:-1]))[: len(text)]
                 at = np.flatnonzero(new)
                 again = np.diff(np.append(at, len(text))) > 1
-                yield pa.RecordBatch.from_arrays([pa.array(grams[at]), pa.array(docs[row + text[at]]), pa.array(again)], ["gram", "doc", "again"])
+                owner = pa.array(row + text[at])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(grams[at]), batch.column(0).take(owner), batch.column(1).take(owner), pa.array(again)], ["gram", "doc", "part", "again"]
+                )
 
     def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,14 +121,14 @@ def repeat_spans(
                     ["gram", "doc", "part", "at", "passage"],
                 )
 
-    grams = own.select("doc", "text").mapInArrow(list_grams, "gram bigint, doc bigint, again boolean")
+    grams = own.select("doc", "part", "text").mapInArrow(list_grams, "gram bigint, doc bigint, part int, again boolean")
     same = Window.partitionBy("gram")
     shared = F.min("doc").over(same) != F.max("doc").over(same)
     if within:
         shared = shared | F.max("again").over(same)
-    wanted = grams.withColumn("shared", shared).where("shared").groupBy("doc").agg(F.collect_list("gram").alias("grams"))
+    wanted = grams.withColumn("shared", shared).where("shared").groupBy("doc", "part").agg(F.collect_list("gram").alias("grams"))
     spans = (
-        own.join(wanted, "doc")
+        own.join(wanted, ["doc", "part"])
         .select("doc", "part", "text", "grams")
         .mapInArrow(cut_passages, "gram bigint, doc bigint, part int, at bigint, passage binary")
         .repartition("gram")
