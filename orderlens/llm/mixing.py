@@ -45,7 +45,7 @@ def rake(tokens: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray],
         worst = 0.0
         for code, target in zip(codes, targets, strict=True):
             now = np.bincount(code, weights, len(target))
-            factor = np.divide(target, now, out=np.ones_like(now), where=now > 0)
+            factor = np.divide(target, now, out=np.ones(len(now)), where=now > 0)
             worst = max(worst, float(np.abs(factor - 1).max(initial=0)))
             weights = weights * factor[code]
         if worst < tolerance:
