@@ -1,19 +1 @@
-"""Column-expression helpers built only from Spark's built-in functions."""
-
-from orderlens.functions.money import money_sum, money_total, round_half_up
-from orderlens.functions.payload import payload_text, strict_order_struct, strict_text_struct
-from orderlens.functions.timeparse import parse_event_time
-from orderlens.functions.timebuckets import day_of, floor_to_seconds, minute_window
-
-__all__ = [
-    "money_sum",
-    "money_total",
-    "round_half_up",
-    "payload_text",
-    "strict_order_struct",
-    "strict_text_struct",
-    "parse_event_time",
-    "day_of",
-    "floor_to_seconds",
-    "minute_window",
-]
+"""Column helpers shared by the operators."""

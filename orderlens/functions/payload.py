@@ -23,6 +23,16 @@ JSON_WHITESPACE = " \t\n\r"
 # Text forms of non-finite amounts that the order format allows.
 NON_FINITE_TEXT = r'"(NaN|Infinity|-Infinity)"'
 
+# Standard JSON only: no single quotes, no bare NaN or Infinity.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+AMOUNTS = ("unit_price", "total_amount")
+TEXT_FIELDS = tuple(f.name for f in ORDER_SCHEMA.fields if isinstance(f.dataType, T.StringType))
+
+# A number with a fraction or an exponent in a field that is read as text.
+FRACTION = r"-?[0-9]+(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)"
+FRACTION_IN_TEXT_FIELD = rf'"(?:{"|".join(TEXT_FIELDS)})"\s*:\s*{FRACTION}'
+
 
 def payload_text(value: Column | str = "value") -> Column:
     """The payload bytes as UTF-8 text; invalid byte sequences become U+FFFD, null stays null."""
@@ -31,7 +41,7 @@ def payload_text(value: Column | str = "value") -> Column:
 
 
 def _wrapped(text: Column, schema: T.StructType) -> Column:
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
 
 
 def _is_one_object(text: Column, parsed: Column) -> Column:
@@ -45,13 +55,16 @@ def _is_one_object(text: Column, parsed: Column) -> Column:
     )
 
 
-def _amount_ok(text: Column, item: Column, name: str) -> Column:
-    """Spark also reads "+INF" or a bare NaN token as a non-finite amount; only the
-    quoted words NaN, Infinity and -Infinity, or a numeric literal too large for a
-    double, are accepted here. Anything else leaves the amount null."""
-    v = item.getField(name)
-    literal = rf'"{name}"\s*:\s*({NON_FINITE_TEXT}|-?[0-9])'
-    return F.when(F.isnan(v) | (F.abs(v) == F.lit(float("inf"))), text.rlike(literal)).otherwise(F.lit(True))
+def _amount(text: Column, item: Column, name: str) -> Column:
+    """An amount; a quoted NaN, Infinity or -Infinity, which strict reading leaves null, is restored."""
+    word = F.regexp_extract(text, rf'"{name}"\s*:\s*{NON_FINITE_TEXT}', 1)
+    return F.coalesce(item.getField(name), word.try_cast("double"))
+
+
+def _text_field(text: Column, item: Column, name: str, fraction: Column) -> Column:
+    """A text field; a number in it keeps its JSON text, which Spark would rewrite if it has a fraction."""
+    number = F.regexp_extract(text, rf'"{name}"\s*:\s*({FRACTION})', 1)
+    return F.when(fraction & (number != ""), number).otherwise(item.getField(name))
 
 
 def wrapped_orders(text: Column) -> Column:
@@ -70,11 +83,14 @@ def strict_order_struct(text: Column, parsed: Column | None = None) -> Column:
         parsed = _wrapped(text, ORDER_SCHEMA)
     item = parsed.getItem(0)
     ok = _is_one_object(text, parsed)
+    fraction = text.rlike(FRACTION_IN_TEXT_FIELD)
     fields = []
     for f in ORDER_SCHEMA.fields:
         v = item.getField(f.name)
-        if f.name in ("unit_price", "total_amount"):
-            v = F.when(_amount_ok(text, item, f.name), v)
+        if f.name in AMOUNTS:
+            v = _amount(text, item, f.name)
+        elif f.name in TEXT_FIELDS:
+            v = _text_field(text, item, f.name, fraction)
         fields.append(v.alias(f.name))
     return F.when(ok, F.struct(*fields))
 

@@ -8,10 +8,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def bucket_number(micros: Column, width: int) -> Column:
+    """Number of the ``width``-wide bucket holding ``micros``, counted from the epoch.
+
+    Micros far from the epoch exceed a double's precision, so the remainder is
+    taken off as an integer before dividing.
+    """
+    return F.round((micros - F.pmod(micros, F.lit(width))) / F.lit(width)).cast("long")
+
+
 def floor_to_seconds(ts: Column | str, seconds: int) -> Column:
     """Start of the epoch-aligned bucket of ``seconds`` width holding ``ts``."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_seconds(F.floor(F.unix_micros(c) / F.lit(seconds * 1_000_000)) * seconds)
+    micros = F.unix_micros(c)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * 1_000_000)))
 
 
 def minute_window(ts: Column | str) -> tuple[Column, Column]:
@@ -23,7 +33,7 @@ def minute_window(ts: Column | str) -> tuple[Column, Column]:
 def day_of(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+    return F.date_from_unix_date(bucket_number(F.unix_micros(c), 86_400_000_000).cast("int"))
 
 
 def utc_datetime(value) -> dt.datetime:

@@ -27,26 +27,10 @@ from orderlens.operators.quality import MONITOR_FLAG_COLUMNS
 FANOUT = 1024
 
 
-def span_stats(batches: DataFrame) -> tuple[float, int]:
-    """(average, greatest) offset span of a batch; one row reaches the driver."""
-    row = batches.agg(
-        F.avg(F.col("end_offset") - F.col("start_offset")).alias("avg"),
-        F.max(F.col("end_offset") - F.col("start_offset")).alias("max"),
-    ).first()
-    if row is None or row["avg"] is None:
-        return 1.0, 1
-    return float(row["avg"]), int(row["max"])
-
-
 def bucket_width(batches: DataFrame) -> int:
-    """A power of two near the average offset span of a batch (at least 1)."""
-    avg, _ = span_stats(batches)
-    return power_of_two_near(avg)
-
-
-def power_of_two_near(span: float) -> int:
-    """The greatest power of two not above ``span`` (at least 1)."""
-    return 1 << max(0, int(math.floor(math.log2(max(1.0, span)))))
+    """The greatest power of two not above the average offset span of a batch (at least 1)."""
+    average = batches.agg(F.avg(F.col("end_offset") - F.col("start_offset"))).first()[0]
+    return 1 << max(0, int(math.floor(math.log2(max(1.0, float(average or 1))))))
 
 
 def _spans(batches: DataFrame, width: int) -> DataFrame:
@@ -78,13 +62,7 @@ def _join(messages: DataFrame, spans: DataFrame, width: int, how: str) -> DataFr
     return joined.drop("_m_bucket", "_b_bucket", "_b_partition", "start_offset", "end_offset")
 
 
-def assign_batches(
-    messages: DataFrame,
-    batches: DataFrame,
-    width: int | None = None,
-    how: str = "inner",
-    widest: int | None = None,
-) -> DataFrame:
+def assign_batches(messages: DataFrame, batches: DataFrame, width: int | None = None, how: str = "inner") -> DataFrame:
     """Messages with the ``run_id``, ``batch_id`` and ``trigger_time`` of their batch.
 
     ``how="inner"`` keeps only messages read by some batch; ``how="left_anti"``
@@ -97,20 +75,14 @@ def assign_batches(
     one batch) is joined on coarse buckets ``FANOUT`` times wider instead, so
     no batch is copied into more than about ``FANOUT`` rows; since the batches
     of a partition do not overlap, a coarse bucket meets at most a few of them.
-    The coarse join runs only when such batches exist. ``width`` and ``widest``
-    (the greatest span) may be passed in to skip computing them.
+    ``width`` may be passed in to skip computing it.
     """
-    biggest = widest
     if width is None:
-        avg, biggest = span_stats(batches)
-        width = power_of_two_near(avg)
+        width = bucket_width(batches)
     coarse = width * FANOUT
     valid = batches.where(F.col("end_offset") > F.col("start_offset"))
     span = F.col("end_offset") - F.col("start_offset")
-    if biggest is not None and biggest <= coarse:
-        tiers = [(valid, width)]
-    else:
-        tiers = [(valid.where(span <= coarse), width), (valid.where(span > coarse), coarse)]
+    tiers = [(valid.where(span <= coarse), width), (valid.where(span > coarse), coarse)]
     if how == "inner":
         parts = [_join(messages, _spans(b, w), w, "inner") for b, w in tiers]
         out = parts[0]
@@ -123,8 +95,8 @@ def assign_batches(
             out = _join(out, _spans(b, w), w, "left_anti")
         return out
     if how == "left":
-        matched = assign_batches(messages, batches, width, "inner", biggest)
-        missed = assign_batches(messages, batches, width, "left_anti", biggest)
+        matched = assign_batches(messages, batches, width, "inner")
+        missed = assign_batches(messages, batches, width, "left_anti")
         for name, dtype in (("run_id", "string"), ("batch_id", "bigint"), ("trigger_time", "timestamp")):
             missed = missed.withColumn(name, F.lit(None).cast(dtype))
         return matched.unionByName(missed)

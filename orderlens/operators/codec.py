@@ -37,14 +37,12 @@ def parse_orders(messages: DataFrame, keep: Sequence[str] = MESSAGE_ID_COLUMNS)
     """
     text = "_payload_text"
     staged = messages.select(*keep, payload_text("value").alias(text))
-    # JSON reading has no generated code in Spark, and it takes the whole
-    # projection holding it out of whole-stage code generation. It gets a
-    # projection of its own, so the checks and the struct built from it below
-    # stay in generated code.
+    # The fields come out of a generator, which the optimizer neither merges with
+    # later projections nor lets row filters pass, so the payload is parsed once
+    # per message whatever is selected or filtered afterwards.
     read = staged.select(*keep, text, wrapped_orders(F.col(text)).alias("_parsed"))
-    with_struct = read.select(*keep, strict_order_struct(F.col(text), F.col("_parsed")).alias("_order"))
-    fields = [F.col("_order").getField(n).alias(n) for n in ORDER_COLUMNS]
-    return with_struct.select(*keep, *fields).withColumn("event_time", parse_event_time("event_timestamp"))
+    order = strict_order_struct(F.col(text), F.col("_parsed"))
+    return read.select(*keep, F.inline_outer(F.array(order))).withColumn("event_time", parse_event_time("event_timestamp"))
 
 
 def parse_order_text(messages: DataFrame, keep: Sequence[str] = MESSAGE_ID_COLUMNS) -> DataFrame:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.timebuckets import floor_to_seconds
+from orderlens.functions.money import cents, money, oversized
+from orderlens.functions.timebuckets import bucket_number, floor_to_seconds
 from orderlens.workspace import work_root
 
 ARRIVAL = ["timestamp", "topic", "partition", "offset"]
@@ -135,27 +136,20 @@ def running_totals_per_trigger(parsed: DataFrame, trigger_seconds: int = 60) ->
     partitioned by category.
     """
     step_us = trigger_seconds * 1_000_000
-    cents = F.col("total_amount").try_cast("DECIMAL(20,2)")
-    slot = F.floor(F.unix_micros("timestamp") / F.lit(step_us)).cast("long")
+    slot = bucket_number(F.unix_micros("timestamp"), step_us)
     per_slot = parsed.groupBy(slot.alias("slot"), "product_category").agg(
-        F.sum(cents).alias("_sum"), F.count(cents).alias("_n")
-    )
-    everything = Window.partitionBy()
-    categories = (
-        per_slot.groupBy("product_category")
-        .agg(F.min("slot").alias("first_slot"), F.max("slot").alias("cat_last"))
-        .withColumn("last_slot", F.max("cat_last").over(everything))
+        F.sum(cents("total_amount")).alias("_sum"), F.sum(oversized("total_amount")).alias("_large")
     )
+    last = per_slot.agg(F.max("slot").alias("last_slot"))  # one row
+    categories = per_slot.groupBy("product_category").agg(F.min("slot").alias("first_slot")).join(F.broadcast(last))
     series = categories.select(
         F.col("product_category").alias("_cat"), F.explode(F.sequence("first_slot", "last_slot")).alias("_slot")
     )
     cond = series["_cat"].eqNullSafe(per_slot["product_category"]) & (series["_slot"] == per_slot["slot"])
-    joined = series.join(per_slot, cond, "left").select("_cat", "_slot", "_sum", "_n")
+    joined = series.join(per_slot, cond, "left").select("_cat", "_slot", "_sum", "_large")
     running = Window.partitionBy("_cat").orderBy("_slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum("_sum").over(running)
-    added = F.sum(F.coalesce("_n", F.lit(0))).over(running)
     return joined.select(
         F.timestamp_micros((F.col("_slot") + 1) * step_us).alias("trigger_end"),
         F.col("_cat").alias("product_category"),
-        F.when(added > 0, F.round(total, 2).cast("double")).alias("total_sales"),
+        money(F.sum("_sum").over(running), F.sum("_large").over(running)).alias("total_sales"),
     )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import money_sum
+from orderlens.functions.money import cents, money, money_sum, oversized
 from orderlens.functions.ratio import percent_half_up
 from orderlens.functions.timebuckets import floor_to_seconds
 from orderlens.schema import FAILED_STATUS
@@ -71,12 +71,13 @@ def customer_sales(clean: DataFrame) -> DataFrame:
     """
     per_order = clean.groupBy("customer_id", "order_id").agg(
         F.count(F.lit(1)).alias("_events"),
-        F.sum(F.col("total_amount").try_cast("DECIMAL(20,2)")).alias("_cents"),
+        F.sum(cents("total_amount")).alias("_cents"),
+        F.sum(oversized("total_amount")).alias("_large"),
     )
     return per_order.groupBy("customer_id").agg(
         F.sum("_events").alias("events"),
         F.count("order_id").alias("orders"),
-        F.round(F.sum("_cents"), 2).cast("double").alias("total_sales"),
+        money(F.sum("_cents"), F.sum("_large")).alias("total_sales"),
     )
 
 

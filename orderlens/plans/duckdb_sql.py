@@ -68,7 +68,9 @@ def _utc(sql: str, columns: list[str]) -> str:
 
 
 def _money(expr: str) -> str:
-    return f"CAST(round(sum(TRY_CAST({expr} AS DECIMAL(20,2))), 2) AS DOUBLE)"
+    exact = f"CAST(round(sum(TRY_CAST({expr} AS DECIMAL(20,2))), 2) AS DOUBLE)"
+    large = f"sum({expr}) FILTER (WHERE isfinite({expr}) AND TRY_CAST({expr} AS DECIMAL(20,2)) IS NULL)"
+    return f"CASE WHEN {large} IS NULL THEN {exact} ELSE COALESCE({exact}, 0) + {large} END"
 
 
 def _pct(part: str, whole: str) -> str:

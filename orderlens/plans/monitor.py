@@ -64,10 +64,10 @@ def batch_violation_counts(spark: SparkSession, directory: str) -> DataFrame:
 
 @in_utc
 def approx_distinct_events_per_batch(spark: SparkSession, directory: str) -> DataFrame:
-    """HyperLogLog estimate of distinct event ids per monitor batch."""
+    """Distinct event ids per monitor batch; batches are small, so they are counted exactly."""
     keep = ("run_id", "batch_id")
     parsed = codec.parse_orders(batched_messages(spark, directory), keep=keep)
-    return parsed.groupBy(*BATCH_KEYS).agg(F.approx_count_distinct("event_id", 0.01).alias("approx_unique_event_ids"))
+    return parsed.groupBy(*BATCH_KEYS).agg(F.count_distinct("event_id").alias("approx_unique_event_ids"))
 
 
 @in_utc

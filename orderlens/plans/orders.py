@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.money import money_sum
 from orderlens.operators import codec, dedup, lateness, quality, sales
 from orderlens.operators.codec import MESSAGE_ID_COLUMNS
 from orderlens.plans.reporting import in_utc
@@ -189,11 +190,9 @@ def sales_reconciliation(spark: SparkSession, directory: str) -> DataFrame:
     the clean total is joined on the category (null-safe).
     """
     checked = validated_messages(spark, directory, ARRIVAL_KEEP)
-    cents = F.col("total_amount").try_cast("DECIMAL(20,2)")
 
     def total(cond):
-        c = cents if cond is None else F.when(cond, cents)
-        return F.round(F.sum(c), 2).cast("double")
+        return money_sum("total_amount" if cond is None else F.when(cond, F.col("total_amount")))
 
     by_flag = checked.groupBy("product_category").agg(
         total(None).alias("raw_sales"),

@@ -4,18 +4,20 @@ Each call replays the archived topic (the ``order_messages`` table) into a
 fresh folder under the session's checkpoint root, runs the job there with
 ``availableNow`` triggers, and returns what the job wrote, read back as a
 table. Jobs whose results depend on the watermark are fed in broker-time
-slices, one file per trigger, so the watermark advances as on the live topic.
+slices, one slice per trigger, so the watermark advances as on the live topic.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions.timebuckets import utc_instant
 from orderlens.plans.reporting import in_utc
-from orderlens.schema import CLEAN_SCHEMA, ENVELOPE_SCHEMA, METRIC_COLUMNS
+from orderlens.schema import BATCH_OFFSETS_SCHEMA, CLEAN_SCHEMA, ENVELOPE_SCHEMA, METRIC_COLUMNS
 from orderlens.sources import tables, topic
 from orderlens.streaming import jobs, replay
 from orderlens.workspace import new_work_dir
@@ -36,13 +38,26 @@ def _parallelism(spark: SparkSession) -> int:
         return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def _state(spark: SparkSession):
+    """Start queries in this block with state in RocksDB and a state partition per core."""
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    jobs.use_rocksdb_state(spark)
+    try:
+        with jobs.state_partitions(spark, _parallelism(spark)):
+            yield
+    finally:
+        spark.conf.set(provider, before)
+
+
 def _archive_stream(spark: SparkSession, directory: str) -> DataFrame:
     return topic.read_archive_stream(spark, tables.table_path(directory, "order_messages"))
 
 
 def _landed(spark: SparkSession, directory: str, root: str, since=None, until=None) -> str:
     landing = f"{root}/topic"
-    replay.land_slices(tables.order_messages(spark, directory), landing, REPLAY_SLICE_SECONDS, since, until)
+    replay.land_slices(tables.order_messages(spark, directory), landing, REPLAY_SLICE_SECONDS, since, until, files=_parallelism(spark))
     return landing
 
 
@@ -110,8 +125,8 @@ def quarantine_store(spark: SparkSession, directory: str) -> DataFrame:
 def _run_order_job(spark: SparkSession, directory: str, name: str) -> str:
     root = new_work_dir(spark, name)
     landing = _landed(spark, directory, root)
-    envelope = topic.read_archive_stream(spark, landing, max_files_per_trigger=1)
-    with jobs.state_partitions(spark, _parallelism(spark)):
+    envelope = topic.read_archive_stream(spark, landing, max_files_per_trigger=_parallelism(spark))
+    with _state(spark):
         job = jobs.start_order_analytics(spark, envelope, f"{root}/job")
     job.await_all()
     return f"{root}/job"
@@ -129,8 +144,8 @@ def stream_clean_orders(spark: SparkSession, directory: str) -> DataFrame:
     """The clean table the streaming job writes: watermark-filtered, one row per id."""
     root = new_work_dir(spark, "stream_clean_orders")
     landing = _landed(spark, directory, root)
-    envelope = topic.read_archive_stream(spark, landing, max_files_per_trigger=1)
-    with jobs.state_partitions(spark, _parallelism(spark)):
+    envelope = topic.read_archive_stream(spark, landing, max_files_per_trigger=_parallelism(spark))
+    with _state(spark):
         q = jobs.start_clean_store(envelope, f"{root}/clean", f"{root}/_checkpoint")
     q.awaitTermination()
     return spark.read.schema(CLEAN_SCHEMA).parquet(f"{root}/clean")
@@ -141,8 +156,8 @@ def dedup_within_watermark(spark: SparkSession, directory: str) -> DataFrame:
     """The clean stream with dedup state that expires behind the watermark."""
     root = new_work_dir(spark, "dedup_within_watermark")
     landing = _landed(spark, directory, root)
-    envelope = topic.read_archive_stream(spark, landing, max_files_per_trigger=1)
-    with jobs.state_partitions(spark, _parallelism(spark)):
+    envelope = topic.read_archive_stream(spark, landing, max_files_per_trigger=_parallelism(spark))
+    with _state(spark):
         q = jobs.start_clean_store(envelope, f"{root}/clean", f"{root}/_checkpoint", scope="watermark")
     q.awaitTermination()
     return spark.read.schema(CLEAN_SCHEMA).parquet(f"{root}/clean")
@@ -164,9 +179,9 @@ def run_with_restart(spark: SparkSession, directory: str, restart_at: str = REST
     messages = tables.order_messages(spark, directory)
     landing = f"{root}/topic"
     for since, until in ((None, restart_at), (restart_at, None)):
-        replay.land_slices(messages, landing, REPLAY_SLICE_SECONDS, since, until)
-        envelope = topic.read_archive_stream(spark, landing, max_files_per_trigger=1)
-        with jobs.state_partitions(spark, _parallelism(spark)):
+        replay.land_slices(messages, landing, REPLAY_SLICE_SECONDS, since, until, files=_parallelism(spark))
+        envelope = topic.read_archive_stream(spark, landing, max_files_per_trigger=_parallelism(spark))
+        with _state(spark):
             job = jobs.start_order_analytics(spark, envelope, f"{root}/job")
         job.await_all()
     return f"{root}/job"
@@ -197,10 +212,12 @@ def run_monitor_replay(spark: SparkSession, directory: str) -> str:
     """Replay the monitor's recorded batches through the streaming monitor; returns
     the output root (``metrics`` records and the published ``snapshot``)."""
     root = new_work_dir(spark, "quality_monitor_job")
-    offsets = tables.batch_offsets(spark, directory)
-    replay.land_monitored(tables.order_messages(spark, directory), offsets, f"{root}/topic", MONITOR_SLICE_SECONDS)
-    envelope = topic.read_archive_stream(spark, f"{root}/topic", max_files_per_trigger=1)
-    q = jobs.start_monitor_replay(envelope, offsets, f"{root}/metrics", f"{root}/snapshot")
+    files = _parallelism(spark)
+    messages, offsets = tables.order_messages(spark, directory), tables.batch_offsets(spark, directory)
+    replay.land_monitored(messages, offsets, f"{root}/topic", MONITOR_SLICE_SECONDS, files)
+    schema = T.StructType([*ENVELOPE_SCHEMA.fields, *(BATCH_OFFSETS_SCHEMA[n] for n in ("run_id", "batch_id", "trigger_time"))])
+    envelope = topic.read_archive_stream(spark, f"{root}/topic", files, schema)
+    q = jobs.start_monitor_replay(envelope, f"{root}/metrics", f"{root}/snapshot")
     q.awaitTermination()
     return root
 

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlens.functions.timebuckets import utc_instant
 from orderlens.schema import ENVELOPE_SCHEMA
@@ -51,8 +52,8 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str, **kwargs) -
     return spark.readStream.format("kafka").options(**kafka_options(servers, topic, **kwargs)).load()
 
 
-def _file_source(spark: SparkSession, path: str, max_files_per_trigger: int | None):
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+def _file_source(spark: SparkSession, path: str, max_files_per_trigger: int | None, schema: StructType):
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if path.endswith(".parquet") and not os.path.isdir(path):
@@ -62,10 +63,12 @@ def _file_source(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
-def read_archive_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_archive_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema: StructType = ENVELOPE_SCHEMA
+) -> DataFrame:
     """A Parquet topic archive (a folder, or one file) as a streaming envelope
     DataFrame, read from its oldest file; the envelope schema is declared, not inferred."""
-    return _file_source(spark, path, max_files_per_trigger)
+    return _file_source(spark, path, max_files_per_trigger, schema)
 
 
 def starting_offsets_at(messages: DataFrame, start) -> dict[int, int]:

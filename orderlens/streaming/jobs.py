@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.functions.money import CENTS
+from orderlens.functions.money import cents, money, money_sum, oversized
 from orderlens.operators import batches, codec, dedup, quality
 from orderlens.schema import CLEAN_COLUMNS, FAILED_STATUS, WATERMARK_DELAY, WINDOW_WIDTH
 
@@ -84,10 +84,11 @@ class RunningJob:
                 q.stop()
 
     def await_all(self) -> None:
-        """Wait for every query to end; if one fails, stop the others and re-raise."""
+        """Wait for every query to end; as soon as one fails, stop the others and re-raise."""
         try:
-            for q in self.queries.values():
-                q.awaitTermination()
+            running = list(self.queries.values())
+            while running:  # each in turn for a moment, so no failure waits behind a long query
+                running = [q for q in running if not q.awaitTermination(1)]
         except Exception:
             self.stop()
             raise
@@ -126,8 +127,8 @@ def sales_state(validated: DataFrame) -> DataFrame:
         "payment_method",
         (F.col("payment_status") == FAILED_STATUS).alias("is_failed"),
     ).agg(
-        F.sum(F.col("total_amount").try_cast(CENTS)).alias("cents"),
-        F.count(F.col("total_amount").try_cast(CENTS)).alias("amounts"),
+        F.sum(cents("total_amount")).alias("cents"),
+        F.sum(oversized("total_amount")).alias("large"),
         F.count(F.lit(1)).alias("events"),
     )
 
@@ -135,8 +136,8 @@ def sales_state(validated: DataFrame) -> DataFrame:
 def sales_results(state: DataFrame) -> dict[str, DataFrame]:
     """The three running results derived from :func:`sales_state` rows."""
 
-    def money(group: str, out: str) -> DataFrame:
-        return state.groupBy(group).agg(F.round(F.sum("cents"), 2).cast("double").alias(out))
+    def revenue(group: str, out: str) -> DataFrame:
+        return state.groupBy(group).agg(money(F.sum("cents"), F.sum("large")).alias(out))
 
     failed = (
         state.where(F.col("is_failed"))
@@ -144,9 +145,9 @@ def sales_results(state: DataFrame) -> dict[str, DataFrame]:
         .agg(F.sum("events").cast("long").alias("count"))
     )
     return {
-        "category_sales": money("product_category", "total_sales"),
+        "category_sales": revenue("product_category", "total_sales"),
         "failed_payments_by_method": failed,
-        "city_sales": money("shipping_city", "city_sales"),
+        "city_sales": revenue("shipping_city", "city_sales"),
     }
 
 
@@ -285,7 +286,7 @@ def start_raw_category_totals(
     """Running raw revenue per category, the whole table rewritten every trigger."""
     parsed = codec.parse_orders(envelope, keep=())
     totals = parsed.groupBy("product_category").agg(
-        F.round(F.sum(F.col("total_amount").try_cast(CENTS)), 2).cast("double").alias("total_sales")
+        money_sum("total_amount").alias("total_sales")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -378,7 +379,7 @@ def raw_minute_totals(envelope: DataFrame, watermark: str | None = None) -> Data
         parsed = parsed.withWatermark("event_time", watermark)
     return (
         parsed.groupBy(F.window("event_time", WINDOW_WIDTH), "product_category")
-        .agg(F.round(F.sum(F.col("total_amount").try_cast(CENTS)), 2).cast("double").alias("total_sales"))
+        .agg(money_sum("total_amount").alias("total_sales"))
         .select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
@@ -407,7 +408,6 @@ def start_raw_minute_totals(
 
 def start_monitor_replay(
     envelope: DataFrame,
-    batch_offsets: DataFrame,
     metrics_path: str,
     snapshot_path: str,
     trigger: dict | None = None,
@@ -415,9 +415,10 @@ def start_monitor_replay(
 ) -> StreamingQuery:
     """Replay the monitor's recorded micro-batches from an envelope stream.
 
-    Each micro-batch places its messages into the recorded batches (by
-    partition and offset range) and writes the nine counts of every recorded
-    batch it holds, each message judged against its batch's trigger time. A
+    The envelope carries the recorded batch of each message (``run_id``,
+    ``batch_id``, ``trigger_time``). Each micro-batch writes the nine counts of
+    every recorded batch it holds, each message judged against its batch's
+    trigger time. A
     micro-batch writes under its own id with overwrite, so a retried
     micro-batch replaces its records instead of adding to them; after each
     non-empty micro-batch the snapshot of the latest record is published
@@ -426,26 +427,19 @@ def start_monitor_replay(
     """
     from orderlens.operators.store import rewrite_atomically
 
-    avg_span, widest = batches.span_stats(batch_offsets)
-    width = batches.power_of_two_near(avg_span)
     keys = ["run_id", "batch_id"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         spark = batch.sparkSession
-        batch.persist()
-        try:
-            placed = batches.assign_batches(batch, batch_offsets, width, widest=widest)
-            parsed = codec.parse_orders(placed, keep=("run_id", "batch_id", "trigger_time"))
-            flagged = quality.monitor_flags(parsed, "trigger_time")
-            records = batches.quality_counts(
-                flagged, keys, extra=(F.max("trigger_time").alias("trigger_time"),)
-            ).withColumn("written_at", F.current_timestamp())
-            target = f"{metrics_path}/replay_batch={batch_id}"
-            records.write.mode("overwrite").parquet(target)
-        finally:
-            batch.unpersist()
+        parsed = codec.parse_orders(batch, keep=("run_id", "batch_id", "trigger_time"))
+        flagged = quality.monitor_flags(parsed, "trigger_time")
+        records = batches.quality_counts(
+            flagged, keys, extra=(F.max("trigger_time").alias("trigger_time"),)
+        ).withColumn("written_at", F.current_timestamp())
+        target = f"{metrics_path}/replay_batch={batch_id}"
+        records.write.mode("overwrite").parquet(target)
         written = spark.read.parquet(target)
         latest = written.agg(F.max_by(F.struct(*written.columns), "trigger_time").alias("r")).select("r.*")
         if latest.where(F.col("run_id").isNotNull()).limit(1).count():

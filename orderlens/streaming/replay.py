@@ -1,72 +1,66 @@
 """Replaying an archived topic as a sequence of micro-batches.
 
-A file stream reads the oldest files first, one per trigger when
-``maxFilesPerTrigger`` is 1. Landing the archive in broker-time slices, one
-write per slice in time order, therefore gives a stream whose triggers follow
-the topic's time: the watermark advances between triggers as it would on the
-live topic. This is a local stand-in for Kafka's ``maxOffsetsPerTrigger``; a
-cluster job reads the topic itself.
+A file stream reads the oldest files first. The archive is landed in time
+slices, oldest first, each as the same number of files; a stream that takes that
+many files per trigger then reads one slice per trigger, in parallel, and the
+watermark advances between triggers as it would on the live topic. This stands
+in for Kafka's ``maxOffsetsPerTrigger``; a live job reads the topic itself.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.timebuckets import utc_datetime, utc_instant
+from orderlens.functions.timebuckets import bucket_number, utc_instant
 
 
-def slice_starts(messages: DataFrame, slice_seconds: int, since=None, until=None) -> list[int]:
-    """Epoch seconds of the slices holding messages, in time order (one row per slice)."""
-    ts = F.unix_seconds("timestamp")
-    rows = messages
-    if since is not None:
-        rows = rows.where(F.col("timestamp") >= utc_instant(since))
-    if until is not None:
-        rows = rows.where(F.col("timestamp") < utc_instant(until))
-    starts = rows.select((F.floor(ts / slice_seconds) * slice_seconds).alias("s")).distinct().orderBy("s")
-    return [int(r["s"]) for r in starts.collect()]
+def _land(messages: DataFrame, slice_number: Column, landing: str, files: int) -> int:
+    """Append ``messages`` to ``landing`` slice by slice, ``files`` files each; returns the number of slices.
+
+    The messages are read once, into a staging table partitioned by slice. A slice
+    with fewer rows than files is filled up with files that hold no rows.
+    """
+    spark, envelope = messages.sparkSession, list(messages.columns)
+    staging = f"{landing}_staging/{spark.range(1).select(F.uuid()).first()[0]}"
+    sliced = messages.withColumn("_slice", slice_number)
+    sliced.write.partitionBy("_slice").parquet(staging)
+    staged = spark.read.schema(sliced.schema).parquet(staging)
+    slices = [r[0] for r in staged.select("_slice").distinct().orderBy("_slice").collect()]
+    nothing = spark.createDataFrame([], messages.schema).coalesce(1)
+
+    def landed() -> int:
+        return len(spark.read.schema(messages.schema).parquet(landing).inputFiles())
+
+    for number in slices:
+        part = staged.where(F.col("_slice") == number).select(*envelope)
+        part.repartition(files).write.mode("append").parquet(landing)
+        for _ in range(-landed() % files):
+            nothing.write.mode("append").parquet(landing)
+    return len(slices)
 
 
-def land_slices(messages: DataFrame, landing: str, slice_seconds: int = 3600, since=None, until=None) -> int:
-    """Append the messages to ``landing`` one broker-time slice at a time, oldest first.
+def land_slices(messages: DataFrame, landing: str, slice_seconds: int = 3600, since=None, until=None, files: int = 1) -> int:
+    """Append the messages to ``landing`` in slices of broker time, oldest first.
 
     ``since``/``until`` bound the broker time (inclusive/exclusive), so a replay
     can stop at a given moment and continue later. Returns the number of slices.
     """
-    starts = slice_starts(messages, slice_seconds, since, until)
-    for s in starts:
-        lo = dt.datetime.fromtimestamp(s, dt.timezone.utc)
-        hi = dt.datetime.fromtimestamp(s + slice_seconds, dt.timezone.utc)
-        if since is not None:
-            lo = max(lo, utc_datetime(since))
-        if until is not None:
-            hi = min(hi, utc_datetime(until))
-        part = messages.where((F.col("timestamp") >= F.lit(lo)) & (F.col("timestamp") < F.lit(hi)))
-        part.coalesce(1).write.mode("append").parquet(landing)
-    return len(starts)
-
-
-def land_monitored(messages: DataFrame, batch_offsets: DataFrame, landing: str, slice_seconds: int = 6 * 3600) -> int:
-    """Land the messages some recorded monitor batch read, sliced by that batch's
-    trigger time, oldest first, so each recorded batch falls into one slice.
-
-    Messages no batch read are left out: the monitor never saw them. The
-    placement join runs once, into a staging table partitioned by slice; each
-    slice is then appended in time order, reading only its own partition.
+    if since is not None:
+        messages = messages.where(F.col("timestamp") >= utc_instant(since))
+    if until is not None:
+        messages = messages.where(F.col("timestamp") < utc_instant(until))
+    return _land(messages, bucket_number(F.unix_micros("timestamp"), slice_seconds * 1_000_000), landing, files)
+
+
+def land_monitored(messages: DataFrame, batch_offsets: DataFrame, landing: str, slice_seconds: int = 6 * 3600, files: int = 1) -> int:
+    """Land the messages some recorded monitor batch read, in slices of that batch's
+    trigger time, so each recorded batch falls into one slice.
+
+    Messages no batch read are left out: the monitor never saw them. The columns
+    ``run_id``, ``batch_id`` and ``trigger_time`` of the batch are carried along.
     """
     from orderlens.operators.batches import assign_batches
 
-    envelope = list(messages.columns)
-    staging = f"{landing}_staging"
-    placed = assign_batches(messages, batch_offsets).select(
-        *envelope, F.floor(F.unix_seconds("trigger_time") / slice_seconds).cast("long").alias("_slice")
-    )
-    placed.write.mode("errorifexists").partitionBy("_slice").parquet(staging)
-    staged = messages.sparkSession.read.schema(placed.schema).parquet(staging)
-    slices = [int(r["_slice"]) for r in staged.select("_slice").distinct().orderBy("_slice").collect()]
-    for s in slices:
-        staged.where(F.col("_slice") == s).select(*envelope).coalesce(1).write.mode("append").parquet(landing)
-    return len(slices)
+    placed = assign_batches(messages, batch_offsets)
+    return _land(placed, bucket_number(F.unix_micros("trigger_time"), slice_seconds * 1_000_000), landing, files)

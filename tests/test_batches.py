@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from orderlens.operators import batches
 from orderlens.schema import BATCH_OFFSETS_SCHEMA, ENVELOPE_SCHEMA
@@ -32,7 +33,7 @@ def _brute(messages: pd.DataFrame, offsets: pd.DataFrame) -> set:
 
 def test_wide_and_narrow_batches_match_brute_force(spark):
     messages, offsets = _frames(spark)
-    avg, widest = batches.span_stats(offsets)
+    widest = offsets.agg(F.max(F.col("end_offset") - F.col("start_offset"))).first()[0]
     assert widest > batches.bucket_width(offsets) * batches.FANOUT  # the coarse tier is used
     got = {(r.partition, r.offset, r.batch_id) for r in batches.assign_batches(messages, offsets).collect()}
     want = _brute(messages.toPandas(), offsets.toPandas())

@@ -144,3 +144,45 @@ def test_field_type_mismatches_against_python_json(spark, sf_small):
             if value is None:
                 want[name] += 1
     assert got == want
+
+
+def test_only_standard_json_is_an_order(spark):
+    """Made-up payloads: single quotes and bare words are no JSON; quoted words are amounts."""
+    from orderlens.operators.codec import parse_orders
+
+    payloads = [
+        "{'event_id': 'a', 'total_amount': 1.5}",
+        '{"event_id": "b", "total_amount": NaN}',
+        '{"event_id": "c", "total_amount": "NaN", "unit_price": "-Infinity"}',
+        '{"event_id": "d", "order_id": 10000000.5, "total_amount": 1e19}',
+        '{"event_id": "e", "order_id": 12, "total_amount": "+INF"}',
+    ]
+    rows = spark.createDataFrame([(i, p.encode()) for i, p in enumerate(payloads)], "offset int, value binary")
+    got = [(r.event_id, r.order_id, str(r.unit_price), str(r.total_amount)) for r in parse_orders(rows, ["offset"]).orderBy("offset").collect()]
+    assert got == [
+        (None, None, "None", "None"),
+        (None, None, "None", "None"),
+        ("c", None, "-inf", "nan"),
+        ("d", "10000000.5", "None", "1e+19"),
+        ("e", "12", "None", "None"),
+    ]
+
+
+def test_large_amounts_count_and_far_minutes_are_exact(spark):
+    from pyspark.sql import functions as F
+
+    from orderlens.functions.money import money_sum
+    from orderlens.functions.timebuckets import floor_to_seconds
+
+    rows = [("a", 1e19), ("a", float("nan")), ("b", 0.1), ("b", 0.2), ("c", float("inf"))]
+    got = {r.k: r.s for r in spark.createDataFrame(rows, "k string, v double").groupBy("k").agg(money_sum("v").alias("s")).collect()}
+    assert got == {"a": 1e19, "b": 0.3, "c": None}
+    last = spark.sql("SELECT timestamp'9999-12-31 23:59:59.999999' AS t")
+    assert last.select(F.date_format(floor_to_seconds("t", 60), "yyyy-MM-dd HH:mm:ss")).first()[0] == "9999-12-31 23:59:00"
+
+
+def test_row_filters_do_not_parse_again(spark, sf_small):
+    from orderlens.plans import orders
+
+    plan = orders.valid_orders(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

@@ -6,13 +6,14 @@ import json
 import os
 
 import pandas as pd
+import pytest
 from conftest import envelope_df, order_json
 from pyspark.sql import functions as F
 
 from orderlens.plans import orders, streams
-from orderlens.schema import CLEAN_SCHEMA
+from orderlens.schema import CLEAN_SCHEMA, ENVELOPE_SCHEMA
 from orderlens.sources import tables, topic
-from orderlens.streaming import jobs
+from orderlens.streaming import jobs, replay
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -208,7 +209,7 @@ def test_quality_monitor_job_keeps_one_record_per_batch(spark, scratch):
 
 def test_raw_minute_totals_stream_equals_static(spark, sf_small, scratch):
     landing = streams._landed(spark, sf_small, scratch)
-    envelope = topic.read_archive_stream(spark, landing, max_files_per_trigger=1)
+    envelope = topic.read_archive_stream(spark, landing, max_files_per_trigger=streams._parallelism(spark))
     q = jobs.start_raw_minute_totals(envelope, f"{scratch}/out", f"{scratch}/ck")
     q.awaitTermination()
     streamed = spark.read.parquet(f"{scratch}/out")
@@ -274,3 +275,32 @@ def test_quarantine_store_json_with_reasons(spark, sf_small, scratch):
     assert got.count() == want.count()
     assert got.where("size(failed_rules) = 0 OR NOT is_bad_record").count() == 0
     assert got.select("payload", "failed_rules").exceptAll(want.select("payload", "failed_rules")).count() == 0
+
+
+def test_slices_land_as_equally_many_files(spark, sf_small, scratch):
+    messages = spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{sf_small}/order_messages.parquet")
+    slices = replay.land_slices(messages, f"{scratch}/topic", 6 * 3600, files=4)
+    assert slices == 8
+    landed = spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{scratch}/topic")
+    assert len(landed.inputFiles()) == 4 * slices
+    assert landed.exceptAll(messages).count() == 0 and landed.count() == messages.count()
+    few = messages.orderBy("timestamp", "partition", "offset").limit(2)
+    assert replay.land_slices(few, f"{scratch}/few", 6 * 3600, files=4) == 1
+    assert len(spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{scratch}/few").inputFiles()) == 4
+
+
+def test_a_failing_output_stops_the_others(spark, scratch):
+    landing = f"{scratch}/topic"
+    envelope_df(spark, [order_json()]).coalesce(1).write.parquet(landing)
+
+    def fail(batch, batch_id):
+        raise ValueError("made to fail")
+
+    envelope = topic.read_archive_stream(spark, landing)
+    endless = {"processingTime": "1 second"}
+    job = jobs.RunningJob()
+    job.queries["steady"] = envelope.writeStream.foreachBatch(lambda b, i: None).trigger(**endless).start()
+    job.queries["failing"] = envelope.writeStream.foreachBatch(fail).trigger(**endless).start()
+    with pytest.raises(Exception, match="made to fail"):
+        job.await_all()
+    assert not any(q.isActive for q in job.queries.values())
