@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import metrics
+from orderlens.operators import metrics, store
 from orderlens.plans.reporting import in_utc
+from orderlens.schema import METRIC_COLUMNS
 from orderlens.sources import tables
 from orderlens.workspace import new_work_dir
 
@@ -18,8 +21,11 @@ def metrics_retry_resolution(spark: SparkSession, directory: str) -> DataFrame:
 
 @in_utc
 def metrics_snapshot_latest(spark: SparkSession, directory: str) -> DataFrame:
-    """The single metrics record a snapshot reader sees: the last one written."""
-    return metrics.latest_snapshot(tables.monitor_metrics(spark, directory))
+    """Publish the last metrics record written as the snapshot, whole and at once, and read it as a reader does."""
+    root = new_work_dir(spark, "metrics_snapshot")
+    latest = metrics.latest_snapshot(tables.monitor_metrics(spark, directory))
+    store.rewrite_atomically(spark, latest, root)
+    return store.read_current(spark, root, latest.schema)
 
 
 @in_utc
@@ -29,11 +35,11 @@ def metrics_exporter_gauges(spark: SparkSession, directory: str) -> DataFrame:
 
 
 @in_utc
-def metrics_history_series(spark: SparkSession, directory: str) -> DataFrame:
-    """The long metric series, written per batch (a rewrite replaces a batch's rows)
+def metrics_history_series(spark: SparkSession, directory: str, names: Sequence[str] = METRIC_COLUMNS) -> DataFrame:
+    """The long series of the metrics ``names``, written per batch (a rewrite replaces a batch's rows)
     and read back."""
     path = new_work_dir(spark, "metrics_history")
-    metrics.write_history(metrics.history_series(tables.monitor_metrics(spark, directory)), path)
+    metrics.write_history(metrics.history_series(tables.monitor_metrics(spark, directory), names), path)
     schema = "written_at timestamp, metric string, value bigint, run_id string, batch_id bigint"
     return spark.read.schema(schema).parquet(path).select("run_id", "batch_id", "written_at", "metric", "value")
 

@@ -22,8 +22,10 @@ def stored_clean_repair(spark: SparkSession, directory: str) -> DataFrame:
 
 @in_utc
 def clean_store_append(spark: SparkSession, directory: str) -> DataFrame:
-    """The rows the next append would add to the stored clean table."""
-    return store.rows_to_append(clean_orders_of(spark, directory), tables.stored_clean_orders(spark, directory))
+    """Append the new clean orders to a working copy of the stored clean table; the rows appended."""
+    path = new_work_dir(spark, "clean_store")
+    tables.stored_clean_orders(spark, directory).write.parquet(path)
+    return store.append_to_store(spark, clean_orders_of(spark, directory), path)
 
 
 @in_utc

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions.timebuckets import utc_instant
+from orderlens.operators.store import current_version, read_current
 from orderlens.plans.reporting import in_utc
 from orderlens.schema import BATCH_OFFSETS_SCHEMA, CLEAN_SCHEMA, ENVELOPE_SCHEMA, METRIC_COLUMNS
 from orderlens.sources import tables, topic
@@ -112,6 +113,29 @@ def raw_payload_echo(spark: SparkSession, directory: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out").select("topic", "partition", "offset", "payload")
 
 
+@in_utc
+def running_category_sales(spark: SparkSession, directory: str) -> DataFrame:
+    """Raw revenue per category as a stream that publishes the whole table on every trigger; its last version."""
+    root = new_work_dir(spark, "raw_category_sales")
+    envelope = topic.read_archive_stream(spark, _landed(spark, directory, root), _parallelism(spark))
+    with _state(spark):
+        q = jobs.start_raw_category_totals(envelope, f"{root}/out", f"{root}/_checkpoint")
+    q.awaitTermination()
+    return read_current(spark, f"{root}/out", "product_category string, total_sales double")
+
+
+@in_utc
+def running_minute_category_sales(spark: SparkSession, directory: str) -> DataFrame:
+    """Raw revenue per minute and category as a stream that publishes every window on every trigger; its last version."""
+    root = new_work_dir(spark, "raw_minute_category_sales")
+    envelope = topic.read_archive_stream(spark, _landed(spark, directory, root), _parallelism(spark))
+    with _state(spark):
+        q = jobs.start_raw_minute_totals(envelope, f"{root}/out", f"{root}/_checkpoint")
+    q.awaitTermination()
+    schema = "window_start timestamp, window_end timestamp, product_category string, total_sales double"
+    return read_current(spark, f"{root}/out", schema)
+
+
 @in_utc
 def quarantine_store(spark: SparkSession, directory: str) -> DataFrame:
     """The quarantine table as the streaming job appends it."""
@@ -201,7 +225,9 @@ def stream_fan_out(spark: SparkSession, directory: str) -> DataFrame:
     with the rows it holds at the end."""
     out = _run_order_job(spark, directory, "stream_fan_out")
     names = ["clean", "quarantine", "category_sales", "failed_payments_by_method", "city_sales", "minute_windows"]
-    parts = [spark.read.parquet(f"{out}/{n}").select(F.lit(n).alias("output")) for n in names]
+    running = ("category_sales", "failed_payments_by_method", "city_sales")
+    folders = {n: current_version(spark, f"{out}/{n}") if n in running else f"{out}/{n}" for n in names}
+    parts = [spark.read.parquet(folder).select(F.lit(n).alias("output")) for n, folder in folders.items()]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.money import cents, money, money_sum, oversized
 from orderlens.operators import batches, codec, dedup, quality
+from orderlens.operators.store import rewrite_atomically
 from orderlens.schema import CLEAN_COLUMNS, FAILED_STATUS, WATERMARK_DELAY, WINDOW_WIDTH
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -164,8 +165,8 @@ def start_order_analytics(
     * ``clean``: valid rows, late rows behind a 2-minute event-time watermark
       dropped, deduplicated by event_id across all triggers, appended to Parquet;
     * ``quarantine``: every rejected row, every copy, appended to Parquet (or JSON);
-    * ``sales``: running category, failed-payment and city results, rewritten
-      whole after every trigger;
+    * ``sales``: running category, failed-payment and city results, each published
+      whole after every trigger (read them with ``operators.store.read_current``);
     * ``minute_windows``: orders per event-time minute of the clean stream,
       each window written once when the watermark closes it.
     """
@@ -194,7 +195,7 @@ def start_order_analytics(
     def write_sales(batch: DataFrame, batch_id: int) -> None:
         # The whole result table arrives each trigger; every output is replaced whole.
         for name, df in sales_results(batch).items():
-            df.write.mode("overwrite").parquet(paths.table(name))
+            rewrite_atomically(spark, df, paths.table(name))
 
     job.queries["sales"] = _trigger(
         sales_state(validated)
@@ -283,14 +284,14 @@ def start_raw_echo(
 def start_raw_category_totals(
     envelope: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Running raw revenue per category, the whole table rewritten every trigger."""
+    """Running raw revenue per category; every trigger publishes the whole table as a new version of ``path``."""
     parsed = codec.parse_orders(envelope, keep=())
     totals = parsed.groupBy("product_category").agg(
         money_sum("total_amount").alias("total_sales")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        rewrite_atomically(batch.sparkSession, batch, path)
 
     return _trigger(
         totals.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint),
@@ -326,8 +327,6 @@ def start_quality_monitor(
     replaced by the latest record, written to a new folder first and then
     published by a pointer, so a reader never sees half a snapshot.
     """
-    from orderlens.operators.store import rewrite_atomically
-
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return  # an empty batch writes nothing and leaves the snapshot as it was
@@ -392,7 +391,7 @@ def raw_minute_totals(envelope: DataFrame, watermark: str | None = None) -> Data
 def start_raw_minute_totals(
     envelope: DataFrame, path: str, checkpoint: str, watermark: str | None = None, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep :func:`raw_minute_totals` in ``path``: rewritten whole each trigger
+    """Keep :func:`raw_minute_totals` in ``path``: published whole each trigger
     without a watermark, appended window by window with one."""
     totals = raw_minute_totals(envelope, watermark)
     if watermark:
@@ -400,7 +399,7 @@ def start_raw_minute_totals(
     else:
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(path)
+            rewrite_atomically(batch.sparkSession, batch, path)
 
         writer = totals.writeStream.outputMode("complete").foreachBatch(write)
     return _trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
@@ -425,8 +424,6 @@ def start_monitor_replay(
     atomically. The input should hold each recorded batch within one
     micro-batch (see :func:`orderlens.streaming.replay.land_monitored`).
     """
-    from orderlens.operators.store import rewrite_atomically
-
     keys = ["run_id", "batch_id"]
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -187,3 +187,10 @@ def test_partitioned_write_spreads_a_dominant_day(spark, scratch):
     big_day_files = glob.glob(f"{path}/event_date=2026-11-02/*.parquet")
     assert len(big_day_files) >= 4
     assert store.read_partitioned(spark, path).count() == 4000
+
+
+def test_history_of_chosen_metrics(spark, sf_small):
+    from orderlens.plans import metrics as queries
+
+    names = ["raw_record_count", "bad_record_count"]
+    assert {r.metric for r in queries.metrics_history_series(spark, sf_small, names).select("metric").distinct().collect()} == set(names)

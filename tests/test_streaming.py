@@ -10,6 +10,7 @@ import pytest
 from conftest import envelope_df, order_json
 from pyspark.sql import functions as F
 
+from orderlens.operators.store import current_version
 from orderlens.plans import orders, streams
 from orderlens.schema import CLEAN_SCHEMA, ENVELOPE_SCHEMA
 from orderlens.sources import tables, topic
@@ -136,7 +137,7 @@ def test_order_job_outputs(spark, sf_small):
         ("failed_payments_by_method", orders.failed_payments_by_method(spark, sf_small)),
         ("city_sales", orders.city_sales(spark, sf_small)),
     ):
-        streamed = spark.read.parquet(f"{out}/{name}")
+        streamed = spark.read.parquet(current_version(spark, f"{out}/{name}"))
         assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, static.collect())), name
     # Finalized windows: closed by the final watermark, counts within bounds.
     windows = spark.read.parquet(f"{out}/minute_windows").toPandas()
@@ -201,8 +202,6 @@ def test_quality_monitor_job_keeps_one_record_per_batch(spark, scratch):
         (0, 3, 2, 1),
         (1, 1, 1, 1),
     ]
-    from orderlens.operators.store import current_version
-
     latest = spark.read.parquet(current_version(spark, f"{scratch}/snapshot")).collect()
     assert len(latest) == 1 and latest[0].batch_id == 1
 
@@ -212,7 +211,7 @@ def test_raw_minute_totals_stream_equals_static(spark, sf_small, scratch):
     envelope = topic.read_archive_stream(spark, landing, max_files_per_trigger=streams._parallelism(spark))
     q = jobs.start_raw_minute_totals(envelope, f"{scratch}/out", f"{scratch}/ck")
     q.awaitTermination()
-    streamed = spark.read.parquet(f"{scratch}/out")
+    streamed = spark.read.parquet(current_version(spark, f"{scratch}/out"))
     static = orders.raw_minute_category_sales(spark, sf_small)
     assert streamed.exceptAll(static).count() == 0 and static.exceptAll(streamed).count() == 0
 
@@ -220,7 +219,7 @@ def test_raw_minute_totals_stream_equals_static(spark, sf_small, scratch):
 def test_raw_category_totals_stream_equals_static(spark, sf_small, scratch):
     envelope = streams._archive_stream(spark, sf_small)
     jobs.start_raw_category_totals(envelope, f"{scratch}/out", f"{scratch}/ck").awaitTermination()
-    streamed = spark.read.parquet(f"{scratch}/out")
+    streamed = spark.read.parquet(current_version(spark, f"{scratch}/out"))
     static = orders.raw_category_sales(spark, sf_small)
     assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, static.collect()), key=repr)
 
@@ -234,8 +233,6 @@ def test_monitor_replay_records_and_snapshot(spark, sf_small):
     cols = static.columns
     assert records.select(*cols).exceptAll(static).count() == 0
     assert static.exceptAll(records.select(*cols)).count() == 0
-    from orderlens.operators.store import current_version
-
     snap = spark.read.parquet(current_version(spark, f"{root}/snapshot")).collect()
     latest = records.orderBy(F.col("trigger_time").desc()).first()
     assert len(snap) == 1 and (snap[0].run_id, snap[0].batch_id) == (latest.run_id, latest.batch_id)
@@ -304,3 +301,18 @@ def test_a_failing_output_stops_the_others(spark, scratch):
     with pytest.raises(Exception, match="made to fail"):
         job.await_all()
     assert not any(q.isActive for q in job.queries.values())
+
+
+def test_every_trigger_publishes_the_whole_running_table(spark, sf_small):
+    got = streams.running_category_sales(spark, sf_small)
+    want = orders.raw_category_sales(spark, sf_small)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    root = os.path.dirname(os.path.dirname(got.inputFiles()[0].removeprefix("file://")))
+    versions = [v for v in glob.glob(f"{root}/v-*") if os.path.isdir(v)]
+    assert len(versions) == 8  # one per slice
+    assert all(spark.read.parquet(v).count() > 0 for v in versions)
+
+
+def test_fan_out_counts_all_six_outputs(spark, sf_small):
+    rows = {r.output: r.rows for r in streams.stream_fan_out(spark, sf_small).collect()}
+    assert len(rows) == 6 and rows["category_sales"] == orders.clean_category_sales(spark, sf_small).count()
