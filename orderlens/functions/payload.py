@@ -61,10 +61,10 @@ def _amount(text: Column, item: Column, name: str) -> Column:
     return F.coalesce(item.getField(name), word.try_cast("double"))
 
 
-def _text_field(text: Column, item: Column, name: str, fraction: Column) -> Column:
-    """A text field; a number in it keeps its JSON text, which Spark would rewrite if it has a fraction."""
+def _text_field(text: Column, item: Column, name: str) -> Column:
+    """A text field that keeps the JSON text of a number with a fraction, which Spark would rewrite."""
     number = F.regexp_extract(text, rf'"{name}"\s*:\s*({FRACTION})', 1)
-    return F.when(fraction & (number != ""), number).otherwise(item.getField(name))
+    return F.when(number != "", number).otherwise(item.getField(name))
 
 
 def wrapped_orders(text: Column) -> Column:
@@ -82,17 +82,18 @@ def strict_order_struct(text: Column, parsed: Column | None = None) -> Column:
     if parsed is None:
         parsed = _wrapped(text, ORDER_SCHEMA)
     item = parsed.getItem(0)
-    ok = _is_one_object(text, parsed)
-    fraction = text.rlike(FRACTION_IN_TEXT_FIELD)
-    fields = []
-    for f in ORDER_SCHEMA.fields:
-        v = item.getField(f.name)
-        if f.name in AMOUNTS:
-            v = _amount(text, item, f.name)
-        elif f.name in TEXT_FIELDS:
-            v = _text_field(text, item, f.name, fraction)
-        fields.append(v.alias(f.name))
-    return F.when(ok, F.struct(*fields))
+
+    def order(text_field) -> Column:
+        return F.struct(
+            *[
+                (_amount(text, item, n) if n in AMOUNTS else text_field(n) if n in TEXT_FIELDS else item.getField(n)).alias(n)
+                for n in ORDER_SCHEMA.names
+            ]
+        )
+
+    # One pattern test per message decides if the text fields need a closer look.
+    kept = F.when(text.rlike(FRACTION_IN_TEXT_FIELD), order(lambda n: _text_field(text, item, n))).otherwise(order(item.getField))
+    return F.when(_is_one_object(text, parsed), kept)
 
 
 def wrapped_order_text(text: Column) -> Column:
