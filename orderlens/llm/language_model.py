@@ -1,30 +1,40 @@
 """Score documents by cross-entropy difference between two n-gram models.
 
-One model is estimated on target documents, one on all documents. Both use one
-vocabulary and the same word pairs, so per word their losses differ only by how
-common the word is in either corpus after the word before it. The lower a
+One model is estimated on target documents, one on all documents. Both count every
+word and every pair of neighbouring words, so per word their losses differ only by
+how common the word is in either corpus after the word before it. The lower a
 document's mean difference, the more it reads like the target.
 
-All words and pairs of the corpus are counted. The model then keeps those above a
-relative frequency; at most as many can exceed it as its inverse, so the model has
-a bounded size whatever the corpus.
+The counts grow with the corpus and are never gathered in one place. Only words and
+pairs above a relative frequency are sent to all tasks; at most as many can exceed it
+as its inverse. Every other occurrence goes to the part that holds all occurrences of
+its rare word or pair, is counted and scored there, and its loss goes back to its
+document. As frequent ones never travel, no part is larger for a common word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.text import utf8_blocks, word_hashes, words
+from orderlens.llm.text import mix, utf8_blocks, word_hashes, words
 
 MAX_WORDS = 1 << 16
 MAX_PAIRS = 1 << 19
 PAIR_SHARE = 0.7  # weight of the pair estimate against the single word's
+PART_BYTES = 32 << 20  # of text, whose rare words make up one part
+START = -1  # counts texts with words among the pairs
+
+COUNTED, TARGET, SCORED = 1, 2, 4  # the last bits of a row's mark
+UNIT = 2.0**-32  # losses are added up as whole multiples, so their order does not matter
+
+#: What is sent of an occurrence: its row's mark, the word, the word before, and counts (all, target) of the pair and of the word before.
+SENT = ("mark", "word", "before", "pair_n", "pair_target", "before_n", "before_target")
 
 
 def _counts(keys: list[np.ndarray], marks: list[np.ndarray]) -> pa.RecordBatch:
@@ -35,12 +45,12 @@ def _counts(keys: list[np.ndarray], marks: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(key), pa.array(n), pa.array(marked)], ["key", "n", "n_target"])
 
 
-def _frequent(rows: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int, int]:
-    """Keys (ascending) whose share of all counts is over 1 / ``most``, their counts, and both totals."""
+def _frequent(rows: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Keys (ascending) whose share of all counts is over 1 / ``most``, their counts, both totals and the number of all keys."""
     counts = rows.groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).checkpoint()
-    total, target = counts.agg(F.sum("n"), F.sum("n_target")).first()
-    kept = counts.where(F.col("n") > (total or 0) / most).toPandas().sort_values("key")
-    return kept["key"].to_numpy(np.int64), kept[["n", "n_target"]].to_numpy(float), total or 0, target or 0
+    total, target, distinct = counts.agg(F.sum("n"), F.sum("n_target"), F.count("*")).first()
+    kept = counts.where((F.col("n") > (total or 0) / most) | (F.col("key") == START)).toPandas().sort_values("key")
+    return kept["key"].to_numpy(np.int64), kept[["n", "n_target"]].to_numpy(float), np.array([total or 0, target or 0], float), distinct
 
 
 def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -51,87 +61,220 @@ def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(table[at] == values, at, len(table))
 
 
-@dataclass(frozen=True)
-class PairModels:
-    """Background and target estimates (columns 0 and 1) over one vocabulary."""
-
-    vocabulary: np.ndarray  # word hashes, ascending; words outside share one more entry
-    pairs: np.ndarray  # previous word * (words + 1) + word, ascending
-    word_share: np.ndarray
-    pair_share: np.ndarray  # of the previous word's occurrences; zero in the entry for other pairs
-
-    def losses(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(words, mean loss in nats per model) of each text; zero for a text without words."""
-        count, loss = np.zeros(len(column), np.int64), np.zeros((len(column), 2))
-        for row, ids, bounds in _word_ids(column, self.vocabulary):
-            n = len(bounds) - 1
-            pair = _find(self.pairs, pairs_of(ids, bounds, len(self.vocabulary)))
-            text, count[row : row + n] = np.repeat(np.arange(n), np.diff(bounds)), np.diff(bounds)
-            for m in (0, 1):
-                share = (1 - PAIR_SHARE) * self.word_share[ids, m] + PAIR_SHARE * self.pair_share[pair, m]
-                loss[row : row + n, m] = np.bincount(text, -np.log(share), n) / np.maximum(np.diff(bounds), 1)
-        return count, loss
-
-
-def _word_ids(column: pa.Array, vocabulary: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _coded(column: pa.Array, vocabulary: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first row, word before, word, first word of each text) per block.
+
+    A frequent word is its place in the vocabulary, a rare one its hash with the sign
+    set. The vocabulary's length stands for the edge of a text.
+    """
     for row, data, offsets in utf8_blocks(column):
         starts, ends, bounds = words(data, offsets)
-        yield row, _find(vocabulary, word_hashes(data, starts, ends).view(np.int64)), bounds
+        hashes = word_hashes(data, starts, ends).view(np.int64)
+        at = _find(vocabulary, hashes)
+        word = np.where(at < len(vocabulary), at, hashes | np.iinfo(np.int64).min)
+        before = np.empty_like(word)
+        before[1:] = word[:-1]
+        before[bounds[:-1][np.diff(bounds) > 0]] = len(vocabulary)
+        yield row, before, word, bounds
+
+
+@dataclass(frozen=True)
+class PairModels:
+    """Counts over all documents and over the target (columns 0 and 1): the frequent ones, and the documents that have the rest."""
+
+    docs: DataFrame | None
+    vocabulary: np.ndarray  # hashes of the frequent words, ascending
+    counts: np.ndarray  # of the frequent words, and last of the texts that have words
+    pairs: np.ndarray  # frequent pairs of frequent words: word before * (words + 1) + word, ascending
+    pair_counts: np.ndarray
+    totals: np.ndarray
+    distinct: int  # words, frequent or not
+
+    def share(self, n: np.ndarray) -> np.ndarray:
+        """Probability of a word that occurs ``n`` times."""
+        return (n + 0.5) / (self.totals + 0.5 * (self.distinct + 1))
 
+    @property
+    def word_share(self) -> np.ndarray:
+        """Probabilities of the frequent words, and last of all others together."""
+        frequent = self.share(self.counts[:-1])
+        rest = self.totals - self.counts[:-1].sum(0) + 0.5 * (self.distinct - len(frequent) + 1)
+        return np.vstack([frequent, rest / (self.totals + 0.5 * (self.distinct + 1))])
 
-def pairs_of(ids: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
-    """One number per word for it and the word before; a text starts after the entry for other words."""
-    before = np.empty_like(ids)
-    before[1:] = ids[:-1]
-    before[bounds[:-1][np.diff(bounds) > 0]] = size
-    return before * (size + 1) + ids
+    def losses(self, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        """Loss per occurrence and model in units, from the counts of the word, the word before and the pair."""
+        share = self.share(word)
+        return np.rint(-np.log((1 - PAIR_SHARE) * share + PAIR_SHARE * (pair + share) / (before + 1)) / UNIT).astype(np.int64)
 
 
 def train(docs: DataFrame, max_words: int = MAX_WORDS, max_pairs: int = MAX_PAIRS) -> PairModels:
-    """Estimate both models from (text, is_target); a null mark means no target. Counts cover every document."""
+    """Estimate both models from (text, is_target); a null mark means no target. Counts cover every document.
+
+    ``max_words`` and ``max_pairs`` bound what is sent to all tasks; they do not change any estimate.
+    """
 
     def count(vocabulary: np.ndarray | None) -> DataFrame:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                marked = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
+                marked = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False).astype(float)
                 keys, marks = [], []
-                for row, ids, bounds in _word_ids(batch.column(0), vocabulary) if vocabulary is not None else _hashed(batch.column(0)):
-                    keys.append(ids if vocabulary is None else pairs_of(ids, bounds, len(vocabulary)))
-                    marks.append(np.repeat(marked[row : row + len(bounds) - 1], np.diff(bounds)).astype(float))
+                if vocabulary is None:
+                    for row, data, offsets in utf8_blocks(batch.column(0)):
+                        starts, ends, bounds = words(data, offsets)
+                        keys.append(word_hashes(data, starts, ends).view(np.int64))
+                        marks.append(np.repeat(marked[row : row + len(bounds) - 1], np.diff(bounds)))
+                else:
+                    for row, before, word, bounds in _coded(batch.column(0), vocabulary):
+                        mark, filled = marked[row : row + len(bounds) - 1], np.diff(bounds) > 0
+                        both = (before >= 0) & (word >= 0)
+                        keys += [before[both] * (len(vocabulary) + 1) + word[both], np.full(filled.sum(), START)]
+                        marks += [np.repeat(mark, np.diff(bounds))[both], mark[filled]]
                 yield _counts(keys, marks)
 
         return docs.select("text", "is_target").mapInArrow(scan, "key bigint, n bigint, n_target bigint")
 
-    vocabulary, n, *totals = _frequent(count(None), max_words)
-    size = len(vocabulary)
-    rest = np.maximum(np.array(totals, float) - n.sum(0), 0)
-    n = np.vstack([n, rest])  # all other words together
-    word_share = (n + 0.5) / (n.sum(0) + 0.5 * (size + 1))
+    vocabulary, n, totals, distinct = _frequent(count(None), max_words)
     pairs, together, *_ = _frequent(count(vocabulary), max_pairs)
-    before = n[pairs // (size + 1)]
-    pair_share = np.vstack([(together + word_share[pairs % (size + 1)]) / (np.maximum(before, together) + 1), np.zeros((1, 2))])
-    return PairModels(vocabulary, pairs, word_share, pair_share)
+    texts = together[pairs == START].sum(0)
+    return PairModels(docs, vocabulary, np.vstack([n, texts]), pairs[pairs != START], together[pairs != START], totals, distinct)
 
 
-def _hashed(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    for row, data, offsets in utf8_blocks(column):
-        starts, ends, bounds = words(data, offsets)
-        yield row, word_hashes(data, starts, ends).view(np.int64), bounds
+def _packed(parts: int, key: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """One row per part with its occurrences; bytes of equal weight lie together, as most are alike and compress."""
+    part = (mix(key.astype(np.uint64)) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    present, first = np.unique(part[order], return_index=True)
+    cuts = [*first, len(part)]
+    packed = [[c[s:e].view(np.uint8).reshape(-1, 8).T.tobytes() for s, e in zip(cuts, cuts[1:], strict=False)] for c in (np.ascontiguousarray(c[order], np.int64) for c in columns)]
+    return pa.RecordBatch.from_arrays([pa.array(present, pa.int32()), *(pa.array(p, pa.binary()) for p in packed)], ["part", *SENT[: len(columns)]])
 
 
-def cross_entropy_difference(docs: DataFrame, models: PairModels, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _unpacked(table: pa.Table, name: str) -> np.ndarray:
+    return np.concatenate([np.frombuffer(b.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for b in table[name]])
+
+
+def _totals(keys: np.ndarray, mark: np.ndarray) -> np.ndarray:
+    """For each occurrence, how often its key occurs in all documents and in the target."""
+    _, at = np.unique(keys, return_inverse=True)
+    return np.stack([np.bincount(at, (mark & bit) > 0)[at] for bit in (COUNTED, TARGET)], axis=1)
+
+
+def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(mix(before.astype(np.uint64)) + word.astype(np.uint64))
+
+
+def _summed(mark: np.ndarray, n: np.ndarray, loss: np.ndarray) -> list[np.ndarray]:
+    """Marks, occurrences and both losses, added up by mark."""
+    key, at = np.unique(mark, return_inverse=True)
+    out = np.zeros((3, len(key)), np.int64)
+    for total, values in zip(out, (n, *loss.T), strict=True):
+        np.add.at(total, at, values)
+    return [key, *out]
+
+
+def _rare(models: PairModels, rows: DataFrame, parts: int) -> DataFrame:
+    """(mark, n, background, target): number and losses of the occurrences that need a rare count, by row."""
+    edge = len(models.vocabulary)
+    wide = "part int, " + ", ".join(f"{c} binary" for c in SENT)
+
+    def sender(rare_word: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                marks, found = batch.column(0).to_numpy(), []
+                for row, before, word, bounds in _coded(batch.column(1), models.vocabulary):
+                    size = np.diff(bounds)
+                    mark = np.repeat(marks[row : row + len(size)], size)
+                    if rare_word:
+                        send = (before >= 0) & (word < 0)
+                        found.append((mark[send], word[send], before[send]))
+                        continue
+                    send = (before < 0) | (word >= 0) & (_find(models.pairs, before * (edge + 1) + word) == len(models.pairs))
+                    last = bounds[1:][size > 0] - 1  # a text's last word counts too, though none follows
+                    last = last[word[last] < 0]
+                    found.append((np.append(mark[send], mark[last]), np.append(word[send], np.full(len(last), edge)), np.append(before[send], word[last])))
+                if found:
+                    mark, word, before = map(np.concatenate, zip(*found, strict=True))
+                    key = word if rare_word else np.where(before < 0, before, before * (edge + 1) + word)
+                    yield _packed(parts, key, [mark, word, before, *[np.zeros_like(mark)] * 4] if rare_word else [mark, word, before])
+
+        return scan
+
+    def by_word_before(table: pa.Table) -> pa.Table:
+        mark, word, before = (_unpacked(table, c) for c in SENT[:3])
+        pair = _totals(_pair_keys(before, word), mark)
+        context = np.where((before < 0)[:, None], _totals(before, mark), models.counts[np.maximum(before, 0)]).astype(np.int64)
+        done, on = (word >= 0) & (word < edge) & (mark & SCORED > 0), word < 0
+        loss = models.losses(models.counts[word[done]], context[done], pair[done])
+        mark_done, n, *sums = _summed(mark[done], np.ones(done.sum(), np.int64), loss)
+        zero = np.zeros_like(n)
+        ready = [mark_done, np.full(len(n), edge), n, *sums, zero, zero]  # travels on as it is
+        rest = [mark[on], word[on], np.full(on.sum(), START), *pair[on].T, *context[on].T]
+        return pa.Table.from_batches([_packed(parts, np.append(mark_done, word[on]), [np.append(a, b).astype(np.int64) for a, b in zip(ready, rest, strict=True)])])
+
+    def by_word(table: pa.Table) -> pa.Table:
+        mark, word, before, *more = (_unpacked(table, c) for c in SENT)
+        more = np.stack(more, axis=1)
+        ready, direct = word == edge, before >= 0
+        own = ~ready
+        count = _totals(word[own], mark[own])
+        pair = np.where(direct[own, None], _totals(_pair_keys(before[own], word[own]), mark[own]), more[own, :2])
+        context = np.where(direct[own, None], models.counts[np.maximum(before[own], 0) * direct[own]], more[own, 2:])
+        scored = mark[own] & SCORED > 0
+        loss = models.losses(count[scored], context[scored], pair[scored])
+        n = np.append(before[ready], np.ones(scored.sum(), np.int64))
+        sums = _summed(np.append(mark[ready], mark[own][scored]), n, np.vstack([more[ready, :2], loss]))
+        return pa.table(dict(zip(("mark", "n", "background", "target"), sums, strict=True)))
+
+    texts = rows.select("mark", "text")
+    narrow = "part int, mark binary, word binary, before binary"
+    passed_on = texts.mapInArrow(sender(False), narrow).groupBy("part").applyInArrow(by_word_before, wide)
+    found = passed_on.union(texts.mapInArrow(sender(True), wide)).groupBy("part").applyInArrow(by_word, "mark bigint, n bigint, background bigint, target bigint")
+    return found.groupBy("mark").agg(*[F.sum(c).alias(c) for c in ("n", "background", "target")])
+
+
+def cross_entropy_difference(docs: DataFrame, models: PairModels, id_col: str = "doc_id", text_col: str = "text", part_bytes: int = PART_BYTES) -> DataFrame:
     """(doc_id, n_words, target_loss, background_loss, difference) for every row, in nats per word.
 
-    Null texts and texts without words score zero throughout.
+    Null texts and texts without words score zero throughout. The documents that the
+    models were trained on are read together with ``docs``, or only once if they are
+    the same DataFrame.
     """
-    names = ["doc_id", "n_words", "target_loss", "background_loss", "difference"]
+
+    def marked(key: F.Column, role: F.Column) -> F.Column:
+        return key.bitwiseAND(F.lit(-8)).bitwiseOR(role.cast("bigint")).alias("mark")
+
+    counted = F.when(F.col("is_target"), COUNTED | TARGET).otherwise(COUNTED)
+    source, models = models.docs, replace(models, docs=None)  # tasks get the arrays only
+    own = docs is source
+    key = F.xxhash64(F.col(id_col), F.col(text_col))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), marked(key, counted + SCORED if own else F.lit(SCORED)))
+    every = rows.select("mark", "text") if own else rows.select("mark", "text").union(source.select(marked(F.lit(0).cast("bigint"), counted), "text"))
+    parts = 1 + (every.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes
+    names = ["doc_id", "mark", "n_words", "n_rare", "background", "target"]
+    size = len(models.vocabulary) + 1
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            count, loss = models.losses(batch.column(1))
-            columns = [count, loss[:, 1], loss[:, 0], loss[:, 1] - loss[:, 0]]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], names)
+            out = np.zeros((4, batch.num_rows), np.int64)
+            for row, before, word, bounds in _coded(batch.column(1), models.vocabulary):
+                at = np.where((before >= 0) & (word >= 0), _find(models.pairs, before * size + word), len(models.pairs))
+                known = np.flatnonzero(at < len(models.pairs))
+                loss = models.losses(models.counts[word[known]], models.counts[before[known]], models.pair_counts[at[known]])
+                here, text = out[:, row : row + len(bounds) - 1], np.searchsorted(bounds, known, "right") - 1
+                here[0] = np.diff(bounds)
+                here[1] = here[0] - np.bincount(text, minlength=len(bounds) - 1)
+                for m in (0, 1):
+                    np.add.at(here[2 + m], text, loss[:, m])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *map(pa.array, out)], names)
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(scan, f"doc_id {kind}, n_words bigint, target_loss double, background_loss double, difference double")
+    heads = rows.mapInArrow(scan, f"doc_id {kind}, " + ", ".join(f"{c} bigint" for c in names[1:]))
+    rare = _rare(models, every, parts).select("mark", *[F.col(c).alias(f"rare_{c}") for c in ("n", "background", "target")])
+
+    def loss(model: str) -> F.Column:
+        """Rows that are alike share a mark, so each takes its part of their sum."""
+        rest = F.coalesce(F.col(f"rare_{model}") * (F.col("n_rare") / F.col("rare_n")), F.lit(0.0))
+        return F.when(F.col("n_words") > 0, (F.col(model) + rest) * UNIT / F.col("n_words")).otherwise(0.0).alias(f"{model}_loss")
+
+    scored = heads.join(rare, "mark", "left").select("doc_id", "n_words", loss("target"), loss("background"))
+    return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))

@@ -1,8 +1,10 @@
 """Trained scorers, decontamination, mixing and the whole pipeline."""
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import corpus
 import numpy as np
@@ -74,6 +76,33 @@ def test_language_model_probabilities_add_up(spark):
     assert np.allclose(models.word_share.sum(0), 1)
 
 
+def plain_losses(text: str, texts: list[str]) -> float:
+    """Mean loss of ``text`` by the counts of ``texts``; the vocabulary is that of all documents."""
+    word, pair = Counter(w for t in texts for w in t.split()), Counter(p for t in texts for p in zip([None, *t.split()], t.split(), strict=False))
+    word[None] = sum(1 for t in texts if t.split())
+    total, loss = sum(n for w, n in word.items() if w is not None), 0.0
+    for before, w in zip([None, *text.split()], text.split(), strict=False):
+        share = (word[w] + 0.5) / (total + 0.5 * (plain_losses.vocabulary + 1))
+        loss -= math.log(0.3 * share + 0.7 * (pair[before, w] + share) / (word[before] + 1))
+    return loss / len(text.split())
+
+
+def test_rare_words_and_pairs_keep_their_own_counts(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.6))}" for _ in range(rng.randrange(1, 40))) for _ in range(60)]
+    rows = [(i, t, i % 3 == 0) for i, t in enumerate([*texts, texts[0]])] + [(0, texts[0], True)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, is_target boolean").repartition(3)
+    plain_losses.vocabulary = len({w for t in texts for w in t.split()})
+    corpora = [t for _, t, target in rows if target], [t for _, t, _ in rows]
+    want = {i: [plain_losses(t, c) for c in corpora] for i, t, _ in rows}
+    for most in (12, 1 << 16):
+        models = language_model.train(docs, max_words=most, max_pairs=2 * most)
+        for scored in (docs, docs.select("doc_id", "text")):
+            found = language_model.cross_entropy_difference(scored, models, part_bytes=2000).collect()
+            assert len(found) == len(rows)
+            assert all(np.allclose([r.target_loss, r.background_loss], want[r.doc_id], atol=1e-6) for r in found)
+
+
 def test_benchmark_passages_are_found_in_any_place(spark):
     rng = random.Random(4)
     items = [(i, corpus.sentence(rng, n)) for i, n in enumerate((8, 25, 60, 3))] + [(9, None)]
