@@ -23,13 +23,20 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")  # a run is matched from its start, so shorter runs need no match of their own
 
-#: A value behind a credential word, up to the next white space or quote.
-CONTEXT = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|api[ _-]?key|(?:private|access|auth)[ _-]key)\b"""
-    r"""["']?(?:\x20*(?:=>|:=|[:=])\x20*|\x20+(?:is|was)\x20+)["']?([^\s"']{6,})""",
+#: A credential word, alone or as a part of an underscore or camel-case name.
+CREDENTIAL = re.compile(
+    r"""(?-i:(?<![A-Za-z0-9])|(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z]))"""
+    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|private|access|auth)[ _-]?key)"""
+    r"""(?-i:(?![A-Za-z])|(?<=[a-z])(?=[A-Z]))""",
     re.I | re.A,
 )
 
+#: A name and what links it to a value.
+NAMED = re.compile(r"""\b((?:(?:api|private|access|auth)[ -])?\w+)["']?(?:\x20*(?:=>|:=|[:=])\x20*|\x20+(?:is|was)\x20+)["']?""", re.I | re.A)
+
+#: A value goes up to the next white space or quote.
+VALUE = re.compile(r"""[^\s"']{6,}""")
+
 #: Words and fragments that people build passwords from, most common first.
 COMMON = (
     "password pass admin root user login test guest welcome master secret letmein monkey dragon shadow sunshine princess "
@@ -86,7 +93,7 @@ def find_secrets(text: str | None, min_cost: float = MIN_COST) -> list[tuple[str
     """(kind, start, end) in code points, by start and then by kind; null reads as empty.
 
     Matches of a known form are all kept, also where forms overlap. A guess-cost span
-    is added only where it touches none of them.
+    is added unless one of them holds all of it.
     """
     text = text or ""
     found = [("hex", *m.span()) for m in HEX.finditer(text)]
@@ -94,10 +101,13 @@ def find_secrets(text: str | None, min_cost: float = MIN_COST) -> list[tuple[str
         found += [("access", *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     if "=" in text or ":" in text:
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
-    known = list(found)
-    for m in CONTEXT.finditer(text):
-        start, end = m.start(1), m.start(1) + len(m[1].rstrip(".,;:!?)]}"))
-        if all(end <= s or e <= start for _, s, e in known) and guess_cost(text[start:end]) >= min_cost:
+    known, at = list(found), 0
+    for m in NAMED.finditer(text):
+        if m.end() < at or not CREDENTIAL.search(m[1]) or not (value := VALUE.match(text, m.end())):
+            continue
+        at = value.end()
+        start, end = value.start(), value.start() + len(value[0].rstrip(".,;:!?)]}"))
+        if not any(s <= start and end <= e for _, s, e in known) and guess_cost(text[start:end]) >= min_cost:
             found.append(("guess", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
