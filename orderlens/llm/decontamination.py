@@ -137,7 +137,7 @@ MATCHES = "doc_id bigint, item_id bigint, first_word bigint, n_words bigint, sim
 
 
 def benchmark_matches(
-    docs: DataFrame, items: DataFrame, similarity: float = 0.8, radius: int = 15, items_per_pass: int = 20_000,
+    docs: DataFrame, items: DataFrame, similarity: float = 0.8, radius: int = 23, items_per_pass: int = 20_000,
     id_col: str = "doc_id", text_col: str = "text", item_id: str = "item_id", item_text: str = "text",
 ) -> DataFrame:
     """Each document and benchmark item that has a similar passage in it, with the best such passage.
@@ -167,7 +167,7 @@ def benchmark_matches(
     return reduce(DataFrame.union, passes) if passes else docs.sparkSession.createDataFrame([], MATCHES)
 
 
-def without_benchmark(docs: DataFrame, items: DataFrame, similarity: float = 0.8, radius: int = 15, items_per_pass: int = 20_000, text_col: str = "text") -> DataFrame:
+def without_benchmark(docs: DataFrame, items: DataFrame, similarity: float = 0.8, radius: int = 23, items_per_pass: int = 20_000, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no passage similar to a benchmark item, with their columns unchanged."""
     position, schema = docs.columns.index(text_col), docs.schema
     for index in _indexes(items, "item_id", "text", items_per_pass, radius):

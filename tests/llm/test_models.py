@@ -119,6 +119,18 @@ def test_benchmark_passages_are_found_in_any_place(spark):
     assert {r.doc_id for r in decontamination.without_benchmark(docs, items).collect()} == {201, 202, 203, 204}
 
 
+def test_every_item_with_one_changed_word_is_found(spark):
+    rng = random.Random(6)
+    items = [(i, corpus.sentence(rng, 50)) for i in range(600)]
+    docs = []
+    for i, text in items:
+        changed = text.split()
+        changed[rng.randrange(5, 45)] = "other"
+        docs.append((i, " ".join(changed)))
+    found = decontamination.benchmark_matches(spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {r.doc_id for r in found.collect() if r.doc_id == r.item_id} == set(range(600))
+
+
 def test_raking_meets_every_margin():
     tokens = np.array([100.0, 10, 50, 5, 20, 40, 8, 3])
     codes = [np.array([0, 0, 0, 0, 1, 1, 1, 1]), np.array([0, 0, 1, 1, 0, 0, 1, 1]), np.array([0, 1, 0, 1, 0, 1, 0, 1])]
