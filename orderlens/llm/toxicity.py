@@ -53,33 +53,98 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
 
 
-def fit(present: np.ndarray, labels: np.ndarray, terms: np.ndarray, rank: int = 4, rounds: int = 300, decay: float = 1e-4) -> FactorizationMachine:
-    """Fit by full-batch Adam on logistic loss. ``present`` is 1 where a text holds a term."""
-    n, d = present.shape
-    rng = np.random.default_rng(0)
+class Presence:
+    """Which text holds which term, as a sparse matrix of ones; entries are ordered by text."""
+
+    def __init__(self, text: np.ndarray, term: np.ndarray, texts: int, terms: int):
+        self.term, self.texts = term, texts
+        self.filled, self.text_starts = np.unique(text, return_index=True)
+        self.by_term = text[np.argsort(term, kind="stable")]
+        self.count = np.bincount(term, minlength=terms)
+        self.term_starts = np.cumsum(self.count) - self.count
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        out = np.zeros((self.texts, values.shape[1]), values.dtype)
+        out[self.filled] = np.add.reduceat(values[self.term], self.text_starts, axis=0)
+        return out
+
+    def per_term(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values[self.by_term], self.term_starts, axis=0)
+
+
+def meetings(held: Presence, labels: np.ndarray, rank: int, rounds: int = 30) -> np.ndarray:
+    """First factors: the directions in which terms meet more often in toxic texts than each term alone explains.
+
+    They are the leading eigenvectors of the terms' joint occurrence, weighted by
+    label and without its diagonal. From small random factors, terms that tell
+    nothing on their own would hardly be learnt.
+    """
+    rng, error = np.random.default_rng(0), labels - labels.mean()
+    share = held.count / held.texts
+    spread = np.sqrt(share * (1 - share) + 1e-9)
+    alone = (held.per_term(error[:, None])[:, 0] * (1 - 2 * share)) / spread**2
+
+    def apply(q: np.ndarray) -> np.ndarray:
+        scaled = q / spread[:, None]
+        by_text = (held.per_text(scaled) - share @ scaled) * error[:, None]
+        return (held.per_term(by_text) - share[:, None] * by_text.sum(0)) / spread[:, None] - alone[:, None] * q
+
+    q = np.linalg.qr(rng.normal(size=(len(share), min(2 * rank, len(share)))))[0]
+    for _ in range(rounds):
+        q = np.linalg.qr(apply(q))[0]
+    values, vectors = np.linalg.eigh(q.T @ apply(q))
+    found = q @ vectors[:, np.argsort(-values)[:rank]]
+    out = np.zeros((len(share), rank))
+    out[:, : found.shape[1]] = 0.5 * found / np.maximum(np.abs(found).max(0), 1e-12)
+    return out
+
+
+def fit(text: np.ndarray, term: np.ndarray, labels: np.ndarray, terms: np.ndarray, rank: int = 4, rounds: int = 150, penalty: float = 0.17) -> FactorizationMachine:
+    """Fit by full-batch Adam on logistic loss; ``text`` and ``term`` say which text holds which term.
+
+    First a penalty on weights and on whole vectors brings those of terms that tell
+    nothing, alone or with others, to zero. The rest are then fitted longer with a tenth of it.
+    """
+    n, d = len(labels), len(terms)
     share = np.clip(labels.mean() if n else 0.5, 1 / (n + 2), 1 - 1 / (n + 2))
-    theta = np.zeros(1 + d * (1 + rank), np.float32)
-    theta[0] = np.log(share / (1 - share))
-    theta[1 + d :] = rng.normal(0, 0.05, d * rank)
-    mean, var = np.zeros_like(theta), np.zeros_like(theta)
-    for step in range(1, rounds + 1 if n and d else 1):
-        w, v = theta[1 : 1 + d], theta[1 + d :].reshape(d, rank)
-        sums = present @ v
-        logit = theta[0] + present @ (w - 0.5 * (v**2).sum(1)) + 0.5 * (sums**2).sum(1)
-        error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels) / n
-        by_term = error @ present
-        gradient = np.concatenate([[error.sum()], by_term + decay * w, (present.T @ (error[:, None] * sums) - by_term[:, None] * v + decay * v).ravel()])
-        mean = 0.9 * mean + 0.1 * gradient
-        var = 0.99 * var + 0.01 * gradient**2
-        theta = theta - 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(var / (1 - 0.99**step)) + 1e-8)
-    return FactorizationMachine(terms, float(theta[0]), theta[1 : 1 + d].astype(float), theta[1 + d :].reshape(d, rank).astype(float))
-
-
-def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = MAX_TRAINING_ROWS, max_terms: int = 256) -> FactorizationMachine:
-    """Fit on at most ``max_rows`` labelled documents and the ``max_terms`` terms that tell the classes apart best.
-
-    A term qualifies if its share of texts differs between the classes by over three
-    standard errors. Without labelled documents every text scores one half.
+    bias, theta = float(np.log(share / (1 - share))), np.zeros((d, 1 + rank), np.float32)
+    if d:
+        theta[:, 1:] = meetings(Presence(text, term, n, d), labels, rank)
+    for first, shrink in ((True, penalty / np.sqrt(n + 1)), (False, 0.1 * penalty / np.sqrt(n + 1))):
+        used = np.flatnonzero(theta.any(axis=1) | first)
+        if not len(used):
+            break
+        place = np.full(len(theta), -1)
+        place[used] = np.arange(len(used))
+        here = place[term] >= 0
+        text, term, terms, theta = text[here], place[term[here]], terms[used], theta[used]
+        held, free = Presence(text, term, n, len(terms)), (theta != 0) | first
+        mean, var = np.zeros_like(theta), np.zeros_like(theta)
+        for step in range(1, (rounds if first else 3 * rounds) + 1):
+            linear = theta.copy()
+            linear[:, 0] -= 0.5 * (theta[:, 1:] ** 2).sum(1)
+            sums = held.per_text(linear)
+            logit = bias + sums[:, 0] + 0.5 * (sums[:, 1:] ** 2).sum(1)
+            error = ((1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels) / n).astype(np.float32)
+            sums[:, 0] = 1
+            gradient = held.per_term(sums * error[:, None])
+            gradient[:, 1:] += (1e-3 - gradient[:, :1]) * theta[:, 1:]
+            mean = 0.9 * mean + 0.1 * gradient
+            var = 0.99 * var + 0.01 * gradient**2
+            rate = 0.05 / (np.sqrt(var / (1 - 0.99**step)) + 1e-4)
+            theta -= free * rate * mean / (1 - 0.9**step)
+            theta[:, 0] = np.sign(theta[:, 0]) * np.maximum(np.abs(theta[:, 0]) - rate[:, 0] * shrink, 0)
+            length = np.sqrt((theta[:, 1:] ** 2).sum(1))
+            theta[:, 1:] *= np.maximum(1 - rate[:, 1:].mean(1) * 0.5 * shrink / np.maximum(length, 1e-9), 0)[:, None]
+            bias -= 0.2 * float(error.sum())
+    kept = theta.any(axis=1)
+    return FactorizationMachine(terms[kept], bias, theta[kept, 0].astype(float), theta[kept, 1:].astype(float))
+
+
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = MAX_TRAINING_ROWS) -> FactorizationMachine:
+    """Fit on at most ``max_rows`` labelled documents and all terms that at least three of them hold.
+
+    Without labelled documents every text scores one half.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,19 +160,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: in
     everything = np.concatenate([*sets, np.zeros(0, np.uint64)])
     terms, index, count = np.unique(everything, return_inverse=True, return_counts=True)
     texts = np.repeat(np.arange(len(rows)), [len(s) for s in sets])
-    hits = np.bincount(index, y[texts], len(terms)) if len(terms) else np.zeros(0)
-    ones, zeros = y.sum() + 1, len(y) - y.sum() + 1
-    share, rest = (hits + 0.5) / ones, (count - hits + 0.5) / zeros
-    both = (count + 1) / (len(y) + 2)
-    contrast = np.abs(share - rest) / np.sqrt(both * (1 - both) * (1 / ones + 1 / zeros) + 1e-12)
-    contrast[(count < 3) | (contrast < 3)] = 0
-    best = np.sort(np.argsort(-contrast, kind="stable")[: min(max_terms, np.count_nonzero(contrast))])
-    column = np.full(len(terms), -1)
-    column[best] = np.arange(len(best))
-    present = np.zeros((len(rows), len(best)), np.float32)
-    used = column[index] >= 0
-    present[texts[used], column[index[used]]] = 1
-    return fit(present, y, terms[best])
+    column = np.where(count >= 3, np.cumsum(count >= 3) - 1, -1)[index]
+    return fit(texts[column >= 0], column[column >= 0], y, terms[count >= 3])
 
 
 def toxicity_scores(docs: DataFrame, model: FactorizationMachine, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -49,6 +49,19 @@ def test_toxicity_learns_what_only_a_pair_of_words_tells(labelled_docs):
     assert area(*held_out_scores(found, labels, "toxic")) > 0.97
 
 
+def test_toxicity_learns_words_that_tell_nothing_alone(spark):
+    """Invented texts: toxic with both words or none of them, so each word is as common in either class."""
+    rng, rows, labels = random.Random(5), [], []
+    for i in range(1500):
+        uses = [rng.random() < 0.5 for _ in range(2)]
+        words = corpus.sentence(rng, 60).split() + [w for w, use in zip(("zork", "blimfolk"), uses, strict=True) if use]
+        rows.append((i, " ".join(words), "en", "s", 0))
+        labels.append((i, 0, int(uses[0] == uses[1])))
+    docs, labels = spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int")
+    found = toxicity.toxicity_scores(docs, toxicity.train(docs, labels))
+    assert area(*held_out_scores(found, labels, "toxic")) > 0.97
+
+
 def test_quality_on_held_out_documents(labelled_docs):
     docs, labels = labelled_docs
     found = quality.quality_scores(docs, quality.train(docs, labels))
