@@ -163,6 +163,21 @@ def test_mixture_draws_rare_sources_more_often(spark):
     assert abs(sum(counts.values()) - 2000) < 150
 
 
+def test_each_of_many_sources_meets_its_own_target(spark):
+    sizes = {f"s{i}": 1 + i % 3 for i in range(700)} | {None: 5, "hot": 4000}
+    rows = [(s, "en" if i % 2 else None, "general", 10) for s, n in sizes.items() for i in range(n)]
+    profiled = spark.createDataFrame(rows, "source string, lang string, topic string, tokens bigint")
+    rates = mixing.sampling_rates(profiled, share=0.1).collect()
+    has = Counter(r[:3] for r in rows)
+    drawn = Counter()
+    for r in rates:
+        drawn[r.source] += r.probability * has[r[:3]]
+    assert np.isclose(sum(drawn.values()), 0.1 * len(rows))
+    free = {r.source for r in rates} - {r.source for r in rates if r.probability == 1}
+    ratio = [drawn[s] / sizes[s] ** 0.5 for s in free]
+    assert len(free) > 500 and None in free and np.allclose(ratio, ratio[0], rtol=1e-3)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCUMENTS)
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
