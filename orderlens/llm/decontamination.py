@@ -139,7 +139,7 @@ MATCHES = "doc_id bigint, item_id bigint, first_word bigint, n_words bigint, sim
 def benchmark_matches(
     docs: DataFrame, items: DataFrame, similarity: float = 0.8, radius: int = 23, items_per_pass: int = 20_000,
     id_col: str = "doc_id", text_col: str = "text", item_id: str = "item_id", item_text: str = "text",
-) -> DataFrame:
+) -> DataFrame:
     """Each document and benchmark item that has a similar passage in it, with the best such passage.
 
     ``first_word`` and ``n_words`` count runs of letters and digits. Items of fewer

@@ -20,7 +20,7 @@ from orderlens.llm.text import utf8_blocks, word_hashes, words
 #: Kinds of bytes that are counted: other control, white space, lower, upper, digit, sentence marks, other ASCII, beyond ASCII.
 KINDS = np.array(
     [1 if i in (9, 10, 11, 12, 13, 32) else 0 if i < 32 else 7 if i > 127 else 2 if chr(i).islower() else 3 if chr(i).isupper()
-     else 4 if chr(i).isdigit() else 5 if chr(i) in ".,;:?'\"-" else 6 for i in range(256)], np.uint8)
+     else 4 if chr(i).isdigit() else 5 if chr(i) in ".,;:?'\"-" else 6 for i in range(256)], np.uint8)
 NOT_NEWLINE = np.arange(256) == 10
 STATISTICS = 18
 
@@ -53,7 +53,7 @@ def statistics(column: pa.Array) -> np.ndarray:
             np.bincount(owner, tail == 5, n) / per_word, np.bincount(owner, tail == 6, n) / per_word,
             np.bincount(owner, length == 1, n) / per_word, distinct(hashes, owner) / per_word,
             np.log1p(n_lines), distinct(word_hashes(data, lines, line_ends), line_owner) / n_lines,
-        ])
+        ])
     return out
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import decontamination, language_model, minhash, mixing, quality, repeated_bytes, repeated_words, secret_scan, simhash, toxicity
+from orderlens.llm import collocations, decontamination, language_model, minhash, mixing, quality, repeated_bytes
+from orderlens.llm import repeated_words, resampling, secret_scan, simhash, token_counts, toxicity
 from orderlens.workspace import work_root
 
 
@@ -72,3 +75,23 @@ def repeated_word_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without runs of words that occurred before."""
     cut = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed")
     return repeated_words.without_repeats(_table(spark, tables_dir, "documents")).select("doc_id", "n_words", cut, "kept_sha256")
+
+
+def target_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its weight towards the benchmark texts, and the rank of those drawn: a quarter of the longer ones."""
+    docs, target = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    return resampling.resample_scores(docs, target, percent=25, seed=7).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, model_path: str | None = None, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of every document, and if it is longer than ``limit`` tokens.
+
+    The model is by default ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.token_counts(_table(spark, tables_dir, "documents"), path).withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words per language."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))

@@ -67,7 +67,7 @@ def anchors(values: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> t
 def repeat_spans(
     docs: DataFrame, units: Units, window: int, gram: int, within: bool,
     resolve: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], id_col: str, text_col: str,
-) -> DataFrame:
+) -> DataFrame:
     """(doc_id, text, copied, spans) for every row of ``docs``.
 
     ``within`` says if repeats inside one document count. ``resolve`` gets rows (gram,
@@ -119,7 +119,7 @@ def repeat_spans(
                         pa.array([cut(s, e + window) for s, e in zip(first[k].tolist(), last[k].tolist(), strict=True)], pa.binary()),
                     ],
                     ["gram", "doc", "part", "at", "passage"],
-                )
+                )
 
     grams = own.select("doc", "part", "text").mapInArrow(list_grams, "gram bigint, doc bigint, part int, again boolean")
     same = Window.partitionBy("gram")

@@ -188,7 +188,7 @@ def test_empty_tables(spark):
         minhash.edited_fingerprints(docs), minhash.near_duplicates(docs), simhash.near_duplicates(docs), simhash.without_near_duplicates(docs),
         decontamination.benchmark_matches(docs, labels.selectExpr("doc_id item_id", "'' text")), mixing.mixed(mixing.profile(docs)),
         secret_scan.secret_spans(docs), repeated_bytes.without_repeats(docs), repeated_words.without_repeats(docs),
-    ):
+    ):
         assert found.collect() == []
 
 
@@ -201,7 +201,7 @@ def test_null_ids_and_repeated_rows_are_kept(spark):
         toxicity.toxicity_scores(docs, toxicity.train(docs, labels)), quality.quality_scores(docs, quality.train(docs, labels)),
         minhash.edited_fingerprints(docs), minhash.near_duplicates(docs), simhash.near_duplicates(docs), secret_scan.secret_spans(docs),
         repeated_bytes.without_repeats(docs), repeated_words.without_repeats(docs),
-    ):
+    ):
         assert sorted(str(r.doc_id or r[0]) for r in found.select("doc_id").collect()) == ["4", "4", "4", "None", "None"]
 
 
