@@ -38,8 +38,8 @@ CONTAINED_PERCENT = 50  # a phrase goes if a longer one accounts for this share
 NO_LANGUAGE = "und"
 
 FILTER_BITS = 1 << 27  # 16 MB
-WORD_BLOCK_BYTES = 1 << 22
-ROWS_PER_BATCH = 1 << 17
+BLOCK_BYTES = 1 << 20  # texts are read in blocks of about this size
+BLOCK_WORDS = 1 << 18  # and the relation in blocks of so many occurrences
 
 PIECE_ENDS = np.zeros(256, bool)
 PIECE_ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -47,7 +47,7 @@ WORD_ENDS = PIECE_ENDS.copy()
 WORD_ENDS[[0x20, 0x09]] = True
 
 
-def _word_ids(column: pa.Array, languages: np.ndarray, seed: int, block_bytes: int = WORD_BLOCK_BYTES):
+def _word_ids(column: pa.Array, languages: np.ndarray, seed: int, block_bytes: int = BLOCK_BYTES):
     """(first row, bytes, word starts, word ends, first word per text, ids, true where a piece begins) per block of texts."""
     byte_values = mix(np.arange(1, 257, dtype=np.uint64) + np.uint64(seed << 8))
     for row, data, offsets in utf8_blocks(column, block_bytes):
@@ -79,7 +79,7 @@ def _languages(batch: pa.RecordBatch) -> np.ndarray:
 
 
 def count_words(texts: DataFrame, seed: int) -> DataFrame:
-    """(w0, lang, word, n, shared): occurrences of every word id; ``shared`` if two words have the id."""
+    """(w0, lang, word, n): occurrences of every word of every language, with the word's id."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,11 +92,8 @@ def count_words(texts: DataFrame, seed: int) -> DataFrame:
                     ["w0", "lang", "word", "n"],
                 )
 
-    name = F.struct("lang", "word")
-    counted = texts.mapInArrow(scan, "w0 bigint, lang string, word string, n bigint").groupBy("w0")
-    return counted.agg(F.min(name).alias("name"), F.max(name).alias("other"), F.sum("n").alias("n")).select(
-        "w0", "name.lang", "name.word", "n", (F.col("name") != F.col("other")).alias("shared")
-    )
+    counted = texts.mapInArrow(scan, "w0 bigint, lang string, word string, n bigint")
+    return counted.groupBy("w0", "lang", "word").agg(F.sum("n").alias("n"))
 
 
 def frequent_filter(groups: DataFrame, size: int) -> np.ndarray:
@@ -151,18 +148,16 @@ def count_phrases(relation: DataFrame, size: int, frequent: np.ndarray, min_coun
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).flatten().to_numpy().view(np.uint64)
-            if len(ids) < size:
-                continue
-            # Texts begin with a zero, so neighbours across two texts are never joined.
-            shorter = [ids[i : len(ids) - size + 2 + i] for i in range(size - 1)]
-            kept = np.logical_and.reduce([s != 0 for s in shorter])
-            if size > 2:
-                kept[kept] = _passes(frequent, [s[kept] for s in shorter])
-            at = np.flatnonzero(kept[:-1] & kept[1:])
-            phrases = pa.RecordBatch.from_arrays([pa.array(ids[at + i].view(np.int64)) for i in range(size)], names)
-            for first in range(0, len(at), ROWS_PER_BATCH):
-                yield phrases.slice(first, ROWS_PER_BATCH)
+            words = batch.column(0).flatten().to_numpy().view(np.uint64)
+            for start in range(0, len(words) - size + 1, BLOCK_WORDS):
+                ids = words[start : start + BLOCK_WORDS + size - 1]
+                # Texts begin with a zero, so neighbours across two texts are never joined.
+                shorter = [ids[i : len(ids) - size + 2 + i] for i in range(size - 1)]
+                kept = np.logical_and.reduce([s != 0 for s in shorter])
+                if size > 2:
+                    kept[kept] = _passes(frequent, [s[kept] for s in shorter])
+                at = np.flatnonzero(kept[:-1] & kept[1:])
+                yield pa.RecordBatch.from_arrays([pa.array(ids[at + i].view(np.int64)) for i in range(size)], names)
 
     grown = relation.mapInArrow(extend, ", ".join(f"{n} bigint" for n in names))
     return grown.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
@@ -221,9 +216,10 @@ def collocations(
 
     for seed in count():
         all_words = kept(count_words(texts, seed), f"words-{seed}")
-        frequent = all_words.where(F.col("n") >= min_count)
-        if frequent.where("shared").isEmpty():
+        ids = all_words.groupBy("w0").agg(F.count("*").alias("words"), F.sum("n").alias("n"))
+        if ids.where((F.col("words") > 1) & (F.col("n") >= min_count)).isEmpty():
             break
+    frequent = all_words.where(F.col("n") >= min_count)
     groups = {1: frequent.select("w0", "n")}
     passing = frequent_filter(groups[1], 1)
     relation = kept(occurrences(texts, passing, seed), "occurrences")
