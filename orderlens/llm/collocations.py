@@ -118,7 +118,7 @@ def _passes(frequent: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
 
 
 def occurrences(texts: DataFrame, frequent: np.ndarray, seed: int) -> DataFrame:
-    """The occurrences of frequent words, one row per text: word ids by piece and position.
+    """The occurrences of frequent words, one row per text: 8-byte word ids by piece and position.
 
     A zero stands before each piece and in place of each other word, as no frequent
     phrase reaches over either.
@@ -131,30 +131,34 @@ def occurrences(texts: DataFrame, frequent: np.ndarray, seed: int) -> DataFrame:
                 shift = np.append(0, np.cumsum(begins))
                 laid = np.zeros(len(ids) + shift[-1], np.uint64)
                 laid[np.arange(len(ids)) + shift[1:]] = ids
-                offsets = pa.array((bounds + shift[bounds]).astype(np.int32))
-                rows = pa.ListArray.from_arrays(offsets, pa.array(laid.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([rows], ["words"])
+                offsets = 8 * (bounds + shift[bounds])
+                rows = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(laid)])
+                yield pa.RecordBatch.from_arrays([rows.cast(pa.binary())], ["words"])
 
-    return texts.mapInArrow(scan, "words array<bigint>")
+    return texts.mapInArrow(scan, "words binary")
 
 
-def count_phrases(relation: DataFrame, size: int, frequent: np.ndarray, min_count: int) -> DataFrame:
+def count_phrases(relation: DataFrame, size: int, frequent: np.ndarray | None, min_count: int) -> DataFrame:
     """(w0, w1..., n) for phrases of ``size`` words that occur ``min_count`` times or more.
 
     ``frequent`` is the filter of phrases that are one word shorter; both a phrase's
-    beginning and its end must pass it.
+    beginning and its end must pass it. Single words have passed theirs already.
     """
     names = [f"w{i}" for i in range(size)]
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch.column(0).flatten().to_numpy().view(np.uint64)
+            if not batch.num_rows:
+                continue
+            ends, data = batch.column(0).cast(pa.large_binary()).buffers()[1:]
+            used = np.frombuffer(ends, np.int64)[[0, batch.num_rows]] // 8
+            words = np.frombuffer(data, np.uint64)[used[0] : used[1]]
             for start in range(0, len(words) - size + 1, BLOCK_WORDS):
                 ids = words[start : start + BLOCK_WORDS + size - 1]
                 # Texts begin with a zero, so neighbours across two texts are never joined.
                 shorter = [ids[i : len(ids) - size + 2 + i] for i in range(size - 1)]
                 kept = np.logical_and.reduce([s != 0 for s in shorter])
-                if size > 2:
+                if frequent is not None:
                     kept[kept] = _passes(frequent, [s[kept] for s in shorter])
                 at = np.flatnonzero(kept[:-1] & kept[1:])
                 yield pa.RecordBatch.from_arrays([pa.array(ids[at + i].view(np.int64)) for i in range(size)], names)
@@ -221,8 +225,8 @@ def collocations(
             break
     frequent = all_words.where(F.col("n") >= min_count)
     groups = {1: frequent.select("w0", "n")}
-    passing = frequent_filter(groups[1], 1)
-    relation = kept(occurrences(texts, passing, seed), "occurrences")
+    relation = kept(occurrences(texts, frequent_filter(groups[1], 1), seed), "occurrences")
+    passing = None
     for size in range(2, max_words + 1):
         groups[size] = kept(count_phrases(relation, size, passing, min_count), f"phrases-{size}")
         if size < max_words:
