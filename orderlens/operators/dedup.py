@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlens.schema import CLEAN_COLUMNS
 
-ARRIVAL_ORDER = ("timestamp", "topic", "partition", "offset")
+ARRIVAL_ORDER = ("timestamp", "partition", "offset", "topic")
 
 
 def first_arrival(

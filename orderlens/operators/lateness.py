@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.functions.money import cents, money, oversized
 from orderlens.functions.timebuckets import bucket_number, floor_to_seconds
-from orderlens.workspace import work_root
-
-ARRIVAL = ["timestamp", "topic", "partition", "offset"]
+from orderlens.operators.dedup import ARRIVAL_ORDER
+from orderlens.workspace import new_work_dir
 
 
 def late_arrival_profile(parsed: DataFrame) -> DataFrame:
@@ -29,76 +29,69 @@ def late_arrival_profile(parsed: DataFrame) -> DataFrame:
     )
 
 
-def watermark_audit(valid: DataFrame, delay_seconds: int = 120, ranges: int | None = None) -> DataFrame:
-    """Per broker-time minute holding a valid message: how many valid messages,
-    how many are late against the watermark of the messages before them, and
-    the watermark at the end of the minute.
+def late_verdicts(valid: DataFrame, delay_seconds: int = 120, ranges: int | None = None) -> DataFrame:
+    """``valid`` plus ``is_late``: true if the event time is at or behind the watermark of the messages before it.
+
+    ``valid`` holds valid messages with their arrival columns. The first message is never late.
 
     The running maximum over arrival order is a parallel prefix scan. The rows
-    are range-partitioned on arrival order (broker time, topic, partition,
-    offset); the partitioner samples the data, so ranges stay balanced even
-    when one second or one partition holds a large share of the topic. Each
-    range is sorted and scanned in its own task, the per-range maxima (one row
-    per range) are carried across ranges by a small window and broadcast back.
-    The scan's output is checkpointed (an eager write to the shared checkpoint
-    folder) so that both uses see the same sampled ranges.
+    are range-partitioned on arrival order; the partitioner samples the data, so
+    ranges stay balanced even when one second or one partition holds a large
+    share of the topic. Each range is scanned in its own task, and the per-range
+    maxima (one row per range) are carried across ranges by a small window and
+    broadcast back. The rows are written before the partitioner samples them, so
+    they are parsed once, and again after the scan, so that all uses of the
+    result see the same sampled ranges.
     """
-    def prior_max_in_range(batches):
-        # The scan step: per row, the greatest event time before it in its range.
-        # Defined here so it is shipped to the workers with the plan.
+
+    def scan(batches):
+        # Per row, the greatest event time before it in its range; defined here so
+        # that it is shipped to the workers with the plan.
         import numpy as np
+        import pyarrow as pa
 
         lowest = np.iinfo(np.int64).min
         running = lowest
-        for pdf in batches:
-            et = pdf["et"].to_numpy(dtype=np.int64)
-            upto = np.maximum.accumulate(np.maximum(et, running)) if len(et) else et
-            before = np.concatenate(([running], upto[:-1])) if len(et) else et
-            inside = before.astype("float64")
-            inside[before == lowest] = np.nan
-            if len(et):
-                running = int(upto[-1])
-            yield pdf.assign(inside_max=inside)
-
-    delay = F.lit(delay_seconds * 1_000_000)
-    n = ranges or int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = valid.select(
-        *ARRIVAL,
-        F.unix_micros("event_time").alias("et"),
-        floor_to_seconds("timestamp", 60).alias("minute_start"),
-    )
-    ranged = (
-        rows.repartitionByRange(n, *ARRIVAL)
-        .sortWithinPartitions(*ARRIVAL)
-        .withColumn("range_id", F.spark_partition_id())
-    )
-    # Range boundaries come from sampling, so every use of the ranges must see
-    # the same run: the scanned rows are checkpointed to the shared checkpoint
-    # folder once, and both the per-range maxima and the flags read them.
-    work_root(valid.sparkSession)
-    scanned = (
-        ranged.select("range_id", "minute_start", "et")
-        .mapInPandas(prior_max_in_range, "range_id int, minute_start timestamp, et long, inside_max double")
-        .checkpoint()
-    )
-    per_range = scanned.groupBy("range_id").agg(F.max("et").alias("range_max"))
-    before = Window.orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_range.select("range_id", F.max("range_max").over(before).alias("prior_max"))
-    mark = F.greatest(F.col("prior_max"), F.col("inside_max").cast("long"))
-    flagged = scanned.join(F.broadcast(carried), "range_id").withColumn(
-        "is_late", F.coalesce(F.col("et") <= mark - delay, F.lit(False))
-    )
-    counts = flagged.groupBy("minute_start").agg(
+        for batch in batches:
+            upto = np.maximum.accumulate(np.append(running, batch.column("_et").to_numpy()))
+            running = upto[-1]
+            before = pa.array(upto[:-1], mask=upto[:-1] == lowest)
+            yield pa.RecordBatch.from_arrays([*batch.columns, before], [*batch.schema.names, "_before"])
+
+    spark = valid.sparkSession
+    folder = new_work_dir(spark, "late_verdicts")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = written(valid.withColumn("_et", F.unix_micros("event_time")), "valid")
+    ranged = rows.repartitionByRange(n, *ARRIVAL_ORDER).sortWithinPartitions(*ARRIVAL_ORDER).withColumn("_range", F.spark_partition_id())
+    scanned = written(ranged.mapInArrow(scan, T.StructType([*ranged.schema.fields, T.StructField("_before", T.LongType())])), "scanned")
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = scanned.groupBy("_range").agg(F.max("_et").alias("_max")).select("_range", F.max("_max").over(earlier).alias("_carried"))
+    mark = F.greatest("_carried", "_before") - F.lit(delay_seconds * 1_000_000)
+    flagged = scanned.join(F.broadcast(carried), "_range").withColumn("is_late", F.coalesce(F.col("_et") <= mark, F.lit(False)))
+    return flagged.select(*valid.columns, "is_late")
+
+
+def watermark_audit(valid: DataFrame, delay_seconds: int = 120, ranges: int | None = None) -> DataFrame:
+    """Per broker-time minute holding a valid message: how many valid messages,
+    how many are late against the watermark of the messages before them, and
+    the watermark at the end of the minute."""
+    flagged = late_verdicts(valid.select(*ARRIVAL_ORDER, "event_time"), delay_seconds, ranges)
+    counts = flagged.groupBy(floor_to_seconds("timestamp", 60).alias("minute_start")).agg(
         F.count(F.lit(1)).alias("valid_messages"),
         F.count_if("is_late").alias("late_messages"),
-        F.max("et").alias("minute_max"),
+        F.max(F.unix_micros("event_time")).alias("minute_max"),
     )
     upto = Window.orderBy("minute_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return counts.select(
         "minute_start",
         "valid_messages",
         "late_messages",
-        F.timestamp_micros(F.max("minute_max").over(upto) - delay).alias("watermark"),
+        F.timestamp_micros(F.max("minute_max").over(upto) - F.lit(delay_seconds * 1_000_000)).alias("watermark"),
     )
 
 

@@ -97,7 +97,7 @@ _PARSED_CTE = (
     f"validated AS (SELECT *, COALESCE({_BAD}, FALSE) AS is_bad_record FROM parsed), "
     "valid AS (SELECT * FROM validated WHERE NOT is_bad_record), "
     "clean AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id "
-    "ORDER BY \"timestamp\", topic, \"partition\", \"offset\") AS rn FROM valid) WHERE rn = 1) "
+    "ORDER BY \"timestamp\", \"partition\", \"offset\", topic) AS rn FROM valid) WHERE rn = 1) "
 )
 
 _BATCHED_CTE = (
@@ -359,6 +359,47 @@ CLEAN_STORE_PARTITIONED_SQL = (
     _PARSED_CTE
     + f"SELECT {_CLEAN}, DATE '1970-01-01' + CAST(floor(epoch(event_time) / 86400) AS INTEGER) AS event_date FROM clean"
 )
+DAILY_SALES_MART_SQL = (
+    _PARSED_CTE
+    + f", repaired AS ({STORED_CLEAN_REPAIR_SQL}), appended AS ("
+    f"SELECT {_CLEAN} FROM clean WHERE event_id NOT IN (SELECT event_id FROM stored_clean_orders WHERE event_id IS NOT NULL)), "
+    "one AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id "
+    "ORDER BY payment_status <> 'SUCCESS', event_time, event_id) AS place "
+    f"FROM (SELECT {_CLEAN} FROM repaired UNION ALL SELECT {_CLEAN} FROM appended)) WHERE place = 1), "
+    "named AS (SELECT DATE '1970-01-01' + CAST(floor(epoch(event_time) / 86400) AS INTEGER) AS day, "
+    + ", ".join(rf"lower(nfc_normalize(regexp_replace({c}, '^[\s\x{{A0}}]+|[\s\x{{A0}}]+$', '', 'g'))) AS {n}" for c, n in (("product_category", "category"), ("shipping_city", "city")))
+    + ", CASE WHEN payment_status = 'SUCCESS' THEN total_amount END AS paid, "
+    "CASE WHEN payment_status <> 'SUCCESS' THEN total_amount END AS unpaid, payment_status FROM one) "
+    "SELECT day, category, city, count(*) AS orders, count(*) FILTER (WHERE payment_status = 'SUCCESS') AS paid_orders, "
+    f"{_money('paid')} AS paid_sales, {_money('unpaid')} AS unpaid_sales FROM named GROUP BY ALL"
+)
+DROPPED_ORDER_RECOVERY_SQL = (
+    _PARSED_CTE
+    + ", judged AS (SELECT *, COALESCE(epoch_us(event_time) <= max(epoch_us(event_time)) OVER (ORDER BY \"timestamp\", \"partition\", \"offset\" "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 120000000, FALSE) AS late FROM valid), "
+    "kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY \"timestamp\", \"partition\", \"offset\") AS place "
+    "FROM judged WHERE NOT late AND event_id NOT IN (SELECT event_id FROM stored_clean_orders)) WHERE place = 1), "
+    f"missing AS (SELECT {_CLEAN} FROM judged EXCEPT (SELECT {_CLEAN} FROM kept UNION ALL SELECT {_CLEAN} FROM stored_clean_orders)), "
+    f"orders AS (SELECT {_CLEAN}, bool_and(late) AS late FROM judged GROUP BY {_CLEAN}) "
+    f"SELECT {', '.join('o.' + c.strip() for c in _CLEAN.split(','))}, CASE WHEN o.late THEN 'late' ELSE 'reused_id' END AS reason FROM orders o "
+    f"SEMI JOIN missing m ON {' AND '.join(f'o.{c.strip()} IS NOT DISTINCT FROM m.{c.strip()}' for c in _CLEAN.split(','))}"
+)
+_ALERT_METRICS = [m for m in _METRICS if m.endswith("_count") and not m.startswith(("raw", "unique"))]
+QUALITY_ALERTS_SQL = (
+    _RESOLVED_CTE
+    + ", long AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{m}' AS metric, run_id, batch_id, written_at, raw_record_count AS raw, {m} AS value FROM resolved WHERE raw_record_count > 0 AND {m} >= 0"
+        for m in _ALERT_METRICS
+    )
+    + "), expected AS (SELECT *, raw * sum(value) OVER past / sum(raw) OVER past AS e FROM long WINDOW past AS (PARTITION BY metric "
+    "ORDER BY epoch_us(written_at) RANGE BETWEEN 86400000000 PRECEDING AND 1 PRECEDING)), "
+    "judged AS (SELECT *, COALESCE(value > e + 3 * sqrt(e), FALSE) AS high FROM expected), "
+    "runs AS (SELECT *, count(*) FILTER (WHERE NOT high) OVER (PARTITION BY metric ORDER BY written_at, run_id, batch_id) AS run FROM judged) "
+    "SELECT metric, arg_min(run_id, (written_at, run_id, batch_id)) AS run_id, arg_min(batch_id, (written_at, run_id, batch_id)) AS batch_id, "
+    f"min(written_at) AS started_at, max(written_at) AS ended_at, count(*) AS batches, max({_pct('value', 'raw')}) AS peak_pct "
+    "FROM runs WHERE high GROUP BY metric, run"
+)
 DEDUP_STATE_GROWTH_SQL = (
     _PARSED_CTE
     + ", f AS (SELECT event_id, min(\"timestamp\") AS fs FROM valid GROUP BY 1), "
@@ -371,7 +412,7 @@ DEDUP_STATE_GROWTH_SQL = (
 LATE_EVENT_AUDIT_SQL = (
     _PARSED_CTE
     + ", o AS (SELECT *, " + _minute('"timestamp"') + " AS minute_start, "
-    "max(epoch_us(event_time)) OVER (ORDER BY \"timestamp\", topic, \"partition\", \"offset\" "
+    "max(epoch_us(event_time)) OVER (ORDER BY \"timestamp\", \"partition\", \"offset\", topic "
     "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior FROM valid), "
     "mm AS (SELECT minute_start, max(epoch_us(event_time)) AS mx FROM o GROUP BY 1) "
     "SELECT o.minute_start, count(*) AS valid_messages, "
@@ -465,3 +506,5 @@ LATE_EVENT_AUDIT_SQL = _utc(LATE_EVENT_AUDIT_SQL, ['minute_start', 'watermark'])
 CATEGORY_TOTALS_PER_MINUTE_TRIGGER_SQL = _utc(CATEGORY_TOTALS_PER_MINUTE_TRIGGER_SQL, ['trigger_end'])
 REPLAY_TOPIC_SQL = _utc(REPLAY_TOPIC_SQL, ['"timestamp"'])
 TAIL_TOPIC_SQL = _utc(TAIL_TOPIC_SQL, ['"timestamp"'])
+DROPPED_ORDER_RECOVERY_SQL = _utc(DROPPED_ORDER_RECOVERY_SQL, ['event_time'])
+QUALITY_ALERTS_SQL = _utc(QUALITY_ALERTS_SQL, ['started_at', 'ended_at'])

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import metrics, store
+from orderlens.operators import alerts, metrics, store
 from orderlens.plans.reporting import in_utc
 from orderlens.schema import METRIC_COLUMNS
 from orderlens.sources import tables
@@ -60,3 +60,9 @@ def metrics_daily_totals(spark: SparkSession, directory: str) -> DataFrame:
 def metrics_scrape_series(spark: SparkSession, directory: str) -> DataFrame:
     """The gauge values a scraper sampling every 5 seconds would have stored."""
     return metrics.scrape_series(tables.monitor_metrics(spark, directory))
+
+
+@in_utc
+def quality_alerts(spark: SparkSession, directory: str, width: float = 3.0) -> DataFrame:
+    """Runs of batches in which a quality problem is clearly above its level of the past day."""
+    return alerts.quality_alerts(tables.monitor_metrics(spark, directory), width)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import money_sum
-from orderlens.operators import codec, dedup, lateness, quality, sales
+from orderlens.operators import codec, dedup, lateness, quality, sales, schema_drift
 from orderlens.operators.codec import MESSAGE_ID_COLUMNS
 from orderlens.plans.reporting import in_utc
 from orderlens.schema import CLEAN_COLUMNS
@@ -96,6 +96,12 @@ def field_type_mismatches(spark: SparkSession, directory: str) -> DataFrame:
     return codec.field_type_mismatches(tables.order_messages(spark, directory))
 
 
+@in_utc
+def payload_schema_drift(spark: SparkSession, directory: str) -> DataFrame:
+    """Every field that producers send, with its JSON types and when each was seen."""
+    return schema_drift.payload_schema_drift(tables.order_messages(spark, directory))
+
+
 @in_utc
 def encode_stored_orders(spark: SparkSession, directory: str) -> DataFrame:
     """The stored clean rows encoded back into topic payloads."""

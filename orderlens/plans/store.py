@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import store
-from orderlens.plans.orders import clean_orders_of
+from orderlens.operators import dated_store, recovery, sales_mart, store
+from orderlens.plans.orders import clean_orders_of, valid_with_arrival, validated_messages
 from orderlens.plans.reporting import in_utc
 from orderlens.sources import tables
 from orderlens.workspace import new_work_dir
@@ -46,3 +46,51 @@ def clean_store_partitioned(spark: SparkSession, directory: str) -> DataFrame:
     path = new_work_dir(spark, "clean_by_date")
     store.write_partitioned(clean_orders_of(spark, directory), path)
     return store.read_partitioned(spark, path)
+
+
+@in_utc
+def quarantine_repair_job(spark: SparkSession, directory: str) -> DataFrame:
+    """Mend the quarantined messages that are only wrongly written; the orders this adds to the clean store.
+
+    The store is a working copy of the stored clean table with the new clean orders appended.
+    """
+    root = new_work_dir(spark, "quarantine_repair")
+    tables.stored_clean_orders(spark, directory).write.parquet(f"{root}/clean")
+    store.append_to_store(spark, clean_orders_of(spark, directory), f"{root}/clean")
+    rejected = validated_messages(spark, directory, recovery.QUARANTINED).where("is_bad_record")
+    store.rewrite_atomically(spark, rejected.select(*recovery.QUARANTINED), f"{root}/quarantine")
+    return recovery.repair_quarantine(spark, f"{root}/clean", f"{root}/quarantine")
+
+
+@in_utc
+def dropped_order_recovery(spark: SparkSession, directory: str) -> DataFrame:
+    """Write the valid orders that the streaming job drops to a recovery table, with the reason, and read it."""
+    path = new_work_dir(spark, "dropped_orders")
+    dropped = recovery.dropped_orders(valid_with_arrival(spark, directory), tables.stored_clean_orders(spark, directory))
+    dropped.write.parquet(path)
+    return spark.read.schema(dropped.schema).parquet(path)
+
+
+@in_utc
+def clean_store_compaction(spark: SparkSession, directory: str, event_date: str | None = None) -> DataFrame:
+    """Merge the small files of one date, or of each date, of a clean store; the whole store read back.
+
+    The clean set is first stored by date in as many small files as the session has shuffle partitions.
+    """
+    root = new_work_dir(spark, "dated_store")
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dated_store.append_dated(clean_orders_of(spark, directory).repartition(files), root)
+    dated_store.compact(spark, root, event_date)
+    return dated_store.read_dated(spark, root)
+
+
+@in_utc
+def daily_sales_mart(spark: SparkSession, directory: str) -> DataFrame:
+    """Write the daily sales table over the repaired store and the new clean orders, and read it."""
+    path = new_work_dir(spark, "daily_sales")
+    needed = ["event_id", "order_id", "product_category", "total_amount", "payment_status", "shipping_city", "event_time"]
+    stored = tables.stored_clean_orders(spark, directory)
+    new = store.rows_to_append(clean_orders_of(spark, directory, needed), stored, columns=needed)
+    sales_mart.write_days(sales_mart.daily_sales(store.repair_store(stored).select(*needed).unionByName(new)), path)
+    columns = ["day", "category", "city", "orders", "paid_orders", "paid_sales", "unpaid_sales"]
+    return spark.read.schema(sales_mart.MART_SCHEMA).parquet(path).select(*columns)

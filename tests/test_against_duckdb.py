@@ -62,6 +62,10 @@ CASES = {
     "clean_store_append": (store.clean_store_append, duckdb_sql.CLEAN_STORE_APPEND_SQL),
     "lifetime_category_sales": (store.lifetime_category_sales, duckdb_sql.LIFETIME_CATEGORY_SALES_SQL),
     "clean_store_partitioned": (store.clean_store_partitioned, duckdb_sql.CLEAN_STORE_PARTITIONED_SQL),
+    "clean_store_compaction": (store.clean_store_compaction, duckdb_sql.CLEAN_STORE_PARTITIONED_SQL),
+    "dropped_order_recovery": (store.dropped_order_recovery, duckdb_sql.DROPPED_ORDER_RECOVERY_SQL),
+    "daily_sales_mart": (store.daily_sales_mart, duckdb_sql.DAILY_SALES_MART_SQL),
+    "quality_alerts": (metrics.quality_alerts, duckdb_sql.QUALITY_ALERTS_SQL),
     "replay_topic": (streams.replay_topic, duckdb_sql.REPLAY_TOPIC_SQL),
     "tail_topic": (streams.tail_topic, duckdb_sql.TAIL_TOPIC_SQL),
     "raw_payload_echo": (streams.raw_payload_echo, duckdb_sql.RAW_PAYLOAD_ECHO_SQL),
