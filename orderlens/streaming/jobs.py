@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.money import cents, money, money_sum, oversized
@@ -104,8 +105,8 @@ class RunningJob:
 
 
 def order_stream(envelope: DataFrame) -> DataFrame:
-    """Parsed and validated order rows of an envelope stream."""
-    return quality.validate_orders(codec.parse_orders(envelope, keep=()))
+    """Parsed and validated order rows of an envelope stream, with their arrival columns."""
+    return quality.validate_orders(codec.parse_orders(envelope, keep=dedup.ARRIVAL_ORDER))
 
 
 def clean_stream(validated: DataFrame, scope: str = "global", delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -114,6 +115,31 @@ def clean_stream(validated: DataFrame, scope: str = "global", delay: str = WATER
     return dedup.stream_dedup(valid, "event_id", delay=delay, scope=scope).select(*CLEAN_COLUMNS)
 
 
+def first_of_each_id(valid: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of the first row of each event_id, by trigger and within a trigger by arrival.
+
+    Spark's own dedup keeps any row of a trigger, so a reused id could count with
+    either order. Here the state holds the ids seen, and an id's rows of one trigger are
+    compared by their arrival columns.
+    """
+    order = list(dedup.ARRIVAL_ORDER)
+
+    def pick(key, frames, state):
+        if state.exists:
+            return
+        first = None
+        for frame in frames:
+            best = frame.sort_values(order).head(1)
+            if first is None or tuple(best[order].iloc[0]) < tuple(first[order].iloc[0]):
+                first = best
+        state.update((True,))
+        yield first[columns]
+
+    rows = valid.select("event_id", *order, *columns)
+    schema = T.StructType([valid.schema[c] for c in columns])
+    return rows.groupBy("event_id").applyInPandasWithState(pick, schema, "seen boolean", "append", "NoTimeout")
+
+
 def sales_state(validated: DataFrame) -> DataFrame:
     """Running totals keyed by (category, city, method, failed), over valid rows with
     each event_id counted once (its first arrival; late rows included).
@@ -121,7 +147,8 @@ def sales_state(validated: DataFrame) -> DataFrame:
     One dedup state and one small aggregate feed the three running results,
     instead of one dedup state per result.
     """
-    valid = quality.valid_rows(validated).dropDuplicates(["event_id"])
+    columns = ["product_category", "shipping_city", "payment_method", "payment_status", "total_amount"]
+    valid = first_of_each_id(quality.valid_rows(validated, keep=dedup.ARRIVAL_ORDER), columns)
     return valid.groupBy(
         "product_category",
         "shipping_city",

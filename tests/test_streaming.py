@@ -316,3 +316,24 @@ def test_every_trigger_publishes_the_whole_running_table(spark, sf_small):
 def test_fan_out_counts_all_six_outputs(spark, sf_small):
     rows = {r.output: r.rows for r in streams.stream_fan_out(spark, sf_small).collect()}
     assert len(rows) == 6 and rows["category_sales"] == orders.clean_category_sales(spark, sf_small).count()
+
+
+@pytest.mark.parametrize("turned", [False, True])
+def test_running_totals_count_the_first_arrival_of_a_reused_id(spark, scratch, turned):
+    """Made-up orders: an id is used twice within one trigger, and again in the next one."""
+    first = order_json(event_id="r", product_category="Books", total_amount=1.25)
+    second = order_json(event_id="r", product_category="Home", total_amount=9.5)
+    times = [T0, T0 + dt.timedelta(seconds=5)]
+    batch = envelope_df(spark, [second, first] if turned else [first, second], timestamps=times[::-1] if turned else times)
+    batch.coalesce(1).write.parquet(f"{scratch}/topic")
+    later = [order_json(event_id="r", product_category="Beauty"), order_json(event_id="s", product_category="Books", total_amount=2.0)]
+    envelope_df(spark, later, start_offset=2, timestamps=[T0 - dt.timedelta(seconds=9), T0]).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+    envelope = topic.read_archive_stream(spark, f"{scratch}/topic", max_files_per_trigger=1)
+    with jobs.state_partitions(spark, 2):
+        query = (
+            jobs.sales_state(jobs.order_stream(envelope)).writeStream.outputMode("complete").format("memory").queryName("totals")
+            .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+        )
+    query.awaitTermination()
+    rows = spark.table("totals").select("product_category", "cents", "events").collect()
+    assert [(r[0], float(r[1]), r[2]) for r in rows] == [("Books", 3.25, 2)]
