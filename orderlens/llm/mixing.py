@@ -25,6 +25,9 @@ TOPICS = {
     "contact": ("@", "phone", "http"),
 }
 
+#: Raking visits all sources many times, in one job each, so they lie in few parts; a part streams through its task.
+SOURCE_PARTS = 16
+
 #: Rates of up to so many cells are sent to all tasks instead of shuffling the documents.
 BROADCAST_CELLS = 1_000_000
 
@@ -100,7 +103,7 @@ def sampling_rates(profiled: DataFrame, share: float = 0.5, exponent: float = 0.
     places = spark.createDataFrame([(r.lang, r.topic, i) for i, r in enumerate(pairs)], "to_lang string, to_topic string, place int")
     same = F.col("lang").eqNullSafe(F.col("to_lang")) & F.col("topic").eqNullSafe(F.col("to_topic"))
     listed = cells.join(F.broadcast(places), same).groupBy("source").agg(F.collect_list(F.struct("place", "tokens")).alias("cells"), F.sum("tokens").alias("tokens"))
-    sources = listed.select("source", "cells.place", "cells.tokens", (F.col("tokens") / max(total, 1)).alias("have")).checkpoint()
+    sources = listed.select("source", "cells.place", "cells.tokens", (F.col("tokens") / max(total, 1)).alias("have")).coalesce(SOURCE_PARTS).checkpoint()
     own = targets.get(MARGINS[0])
 
     def goal_of(batch: pa.RecordBatch) -> np.ndarray:
@@ -115,7 +118,7 @@ def sampling_rates(profiled: DataFrame, share: float = 0.5, exponent: float = 0.
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array([sum(out).tolist()], pa.list_(pa.float64()))], ["sums"])
 
-        return sum((np.array(r.sums) for r in sources.mapInArrow(scan, "sums array<double>").toLocalIterator()), np.zeros(1))
+        return sum((np.array(r.sums) for r in sources.mapInArrow(scan, "sums array<double>").collect()), np.zeros(1))
 
     factors = weighted = np.ones(len(pairs))
     for _ in range(rounds if total else 0):
