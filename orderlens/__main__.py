@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -51,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
         job.add_argument("--trigger", type=int, default=30, help="seconds between triggers")
         job.add_argument("--max-offsets", type=int, default=None)
         if name == "monitor":
-            job.add_argument("--run-id", required=True)
+            job.add_argument("--run-id", default=uuid.uuid4().hex, help="name of this start; a new one by default")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"orderlens-{args.command}").getOrCreate()

@@ -14,12 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.functions.ratio import percent_half_up
 from orderlens.functions.timebuckets import day_of
-from orderlens.schema import METRIC_COLUMNS
+from orderlens.schema import METRIC_COLUMNS, METRICS_RECORD_SCHEMA
 
 RECORD_KEYS = ["run_id", "batch_id"]
 RECORD_COLUMNS = ["run_id", "batch_id", "written_at"] + METRIC_COLUMNS
@@ -75,6 +77,26 @@ def write_history(series: DataFrame, path: str) -> None:
     )
 
 
+def read_records(spark: SparkSession, path: str, schema: T.StructType = METRICS_RECORD_SCHEMA) -> DataFrame:
+    """The metric records kept at ``path``; none if nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def add_records(records: DataFrame, path: str) -> None:
+    """Add the records of batches that the history at ``path`` doesn't hold yet.
+
+    A record is known by its run and batch, so a batch that is counted again after a
+    crash adds and changes nothing. All records of one call share a file.
+    """
+    held = read_records(records.sparkSession, path).select(*RECORD_KEYS)
+    records.join(held, RECORD_KEYS, "left_anti").coalesce(1).write.mode("append").parquet(path)
+
+
 def bad_data_percent(metrics: DataFrame) -> DataFrame:
     """Per batch: 100 x bad_record_count / raw_record_count, half up to 2 places."""
     resolved = resolve_retries(metrics)

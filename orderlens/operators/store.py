@@ -86,19 +86,48 @@ def rewrite_atomically(spark: SparkSession, rows: DataFrame, store_root: str) ->
     sees either the old or the new version, never a missing or half-written
     one. Returns the version folder.
     """
-    version = f"{store_root}/v-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("errorifexists").parquet(version)
-    pointer = spark.createDataFrame([(version, time.time_ns())], POINTER_SCHEMA)
-    pointer.coalesce(1).write.mode("append").json(f"{store_root}/_current")
-    return version
+    return _publish(spark, rows, store_root)[0]
 
 
 POINTER_SCHEMA = "path string, published_ns long"
 
 
+def _publish(spark: SparkSession, rows: DataFrame, store_root: str) -> tuple[str, str]:
+    """Write and publish a version; its folder and the folder of its pointer."""
+    name = uuid.uuid4().hex[:12]
+    version, pointer = f"{store_root}/v-{name}", f"{store_root}/_current/p-{name}"
+    rows.write.mode("errorifexists").parquet(version)
+    spark.createDataFrame([(version, time.time_ns())], POINTER_SCHEMA).coalesce(1).write.json(pointer)
+    return version, pointer
+
+
+class Publisher:
+    """Publishes a table again and again, and clears away its own old versions.
+
+    A version goes once another has stood in its place for ``keep_seconds``, which must
+    be longer than any reader takes. Only folders that this object made are removed;
+    what earlier runs published stays.
+    """
+
+    def __init__(self, store_root: str, keep_seconds: float = 3600):
+        self.store_root, self.keep_seconds = store_root, keep_seconds
+        self._made: list[tuple[float, str, str]] = []
+
+    def publish(self, spark: SparkSession, rows: DataFrame) -> str:
+        """Publish ``rows`` as the table's new version; its folder."""
+        version, pointer = _publish(spark, rows, self.store_root)
+        self._made.append((time.monotonic(), version, pointer))
+        while len(self._made) > 1 and time.monotonic() - self._made[1][0] >= self.keep_seconds:
+            _, old_version, old_pointer = self._made.pop(0)
+            for folder in (old_pointer, old_version):  # nobody is sent to a version that is gone
+                path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        return version
+
+
 def current_version(spark: SparkSession, store_root: str) -> str:
     """The version folder the newest pointer names."""
-    pointers = spark.read.schema(POINTER_SCHEMA).json(f"{store_root}/_current")
+    pointers = spark.read.schema(POINTER_SCHEMA).option("recursiveFileLookup", "true").json(f"{store_root}/_current")
     row = pointers.orderBy(F.col("published_ns").desc()).first()
     if row is None:
         raise FileNotFoundError(f"no published version under {store_root}")

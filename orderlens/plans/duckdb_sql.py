@@ -508,3 +508,8 @@ REPLAY_TOPIC_SQL = _utc(REPLAY_TOPIC_SQL, ['"timestamp"'])
 TAIL_TOPIC_SQL = _utc(TAIL_TOPIC_SQL, ['"timestamp"'])
 DROPPED_ORDER_RECOVERY_SQL = _utc(DROPPED_ORDER_RECOVERY_SQL, ['event_time'])
 QUALITY_ALERTS_SQL = _utc(QUALITY_ALERTS_SQL, ['started_at', 'ended_at'])
+MONITOR_HISTORY_RESTART_SQL = (
+    f"WITH history AS ({METRICS_RETRY_RESOLUTION_SQL}), counted AS ({QUALITY_MONITOR_JOB_SQL}) "
+    f"SELECT run_id, batch_id, {', '.join(_METRICS)} FROM history UNION ALL "
+    f"SELECT run_id, batch_id, {', '.join(_METRICS)} FROM counted ANTI JOIN history USING (run_id, batch_id)"
+)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions.timebuckets import utc_instant
+from orderlens.operators.metrics import read_records, resolve_retries
 from orderlens.operators.store import current_version, read_current
 from orderlens.plans.reporting import in_utc
 from orderlens.schema import BATCH_OFFSETS_SCHEMA, CLEAN_SCHEMA, ENVELOPE_SCHEMA, METRIC_COLUMNS
@@ -108,7 +109,7 @@ def tail_topic(spark: SparkSession, directory: str, start: str = TAIL_START) ->
 def raw_payload_echo(spark: SparkSession, directory: str) -> DataFrame:
     """Every payload as text, streamed and shown per trigger, nothing dropped."""
     root = new_work_dir(spark, "raw_payload_echo")
-    q = jobs.start_raw_echo(_archive_stream(spark, directory), f"{root}/out", f"{root}/_checkpoint", show_rows=5)
+    q = jobs.start_raw_echo(_archive_stream(spark, directory), f"{root}/out", f"{root}/_checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{root}/out").select("topic", "partition", "offset", "payload")
 
@@ -234,15 +235,18 @@ def stream_fan_out(spark: SparkSession, directory: str) -> DataFrame:
     return union.groupBy("output").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def run_monitor_replay(spark: SparkSession, directory: str) -> str:
-    """Replay the monitor's recorded batches through the streaming monitor; returns
-    the output root (``metrics`` records and the published ``snapshot``)."""
-    root = new_work_dir(spark, "quality_monitor_job")
+def run_monitor_replay(spark: SparkSession, directory: str, root: str | None = None, run_id: str | None = None) -> str:
+    """Replay the monitor's recorded batches, of all runs or of one, through the streaming
+    monitor; returns the output root (``metrics`` records and the published ``snapshot``)."""
+    root = root or new_work_dir(spark, "quality_monitor_job")
     files = _parallelism(spark)
     messages, offsets = tables.order_messages(spark, directory), tables.batch_offsets(spark, directory)
-    replay.land_monitored(messages, offsets, f"{root}/topic", MONITOR_SLICE_SECONDS, files)
+    if run_id is not None:
+        offsets = offsets.where(F.col("run_id") == run_id)
+    landing = new_work_dir(spark, "monitored_topic")
+    replay.land_monitored(messages, offsets, landing, MONITOR_SLICE_SECONDS, files)
     schema = T.StructType([*ENVELOPE_SCHEMA.fields, *(BATCH_OFFSETS_SCHEMA[n] for n in ("run_id", "batch_id", "trigger_time"))])
-    envelope = topic.read_archive_stream(spark, f"{root}/topic", files, schema)
+    envelope = topic.read_archive_stream(spark, landing, files, schema)
     q = jobs.start_monitor_replay(envelope, f"{root}/metrics", f"{root}/snapshot")
     q.awaitTermination()
     return root
@@ -255,3 +259,14 @@ def quality_monitor_job(spark: SparkSession, directory: str) -> DataFrame:
     root = run_monitor_replay(spark, directory)
     keep = ["run_id", "batch_id", *METRIC_COLUMNS]
     return spark.read.parquet(f"{root}/metrics").select(*keep)
+
+
+@in_utc
+def monitor_history_restart(spark: SparkSession, directory: str) -> DataFrame:
+    """Start the monitor anew for each of its runs, on top of the records of earlier runs; the whole history."""
+    root = new_work_dir(spark, "monitor_history")
+    resolve_retries(tables.monitor_metrics(spark, directory)).write.parquet(f"{root}/metrics")
+    runs = tables.batch_offsets(spark, directory).groupBy("run_id").agg(F.min("trigger_time").alias("start")).orderBy("start")
+    for run in runs.collect():  # one row per start of the monitor
+        run_monitor_replay(spark, directory, root, run["run_id"])
+    return read_records(spark, f"{root}/metrics").select("run_id", "batch_id", *METRIC_COLUMNS)

@@ -24,7 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.money import cents, money, money_sum, oversized
 from orderlens.operators import batches, codec, dedup, quality
-from orderlens.operators.store import rewrite_atomically
+from orderlens.operators.metrics import add_records, read_records
+from orderlens.operators.store import Publisher
 from orderlens.schema import CLEAN_COLUMNS, FAILED_STATUS, WATERMARK_DELAY, WINDOW_WIDTH
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -219,10 +220,12 @@ def start_order_analytics(
         trigger,
     ).start()
 
+    publishers: dict[str, Publisher] = {}
+
     def write_sales(batch: DataFrame, batch_id: int) -> None:
         # The whole result table arrives each trigger; every output is replaced whole.
         for name, df in sales_results(batch).items():
-            rewrite_atomically(spark, df, paths.table(name))
+            publishers.setdefault(name, Publisher(paths.table(name))).publish(spark, df)
 
     job.queries["sales"] = _trigger(
         sales_state(validated)
@@ -290,20 +293,21 @@ def start_clean_store(
 
 
 def start_raw_echo(
-    envelope: DataFrame, path: str, checkpoint: str, show_rows: int = 20, trigger: dict | None = None
+    envelope: DataFrame, path: str, checkpoint: str, show: bool = True, trigger: dict | None = None
 ) -> StreamingQuery:
     """Echo each trigger's new payloads as text to the console and keep them in ``path``.
 
-    Nothing is parsed, validated or dropped. Each batch is written under its
-    batch id, so a retried batch replaces its own output.
+    Nothing is parsed, validated or dropped, and every payload is shown, one line each,
+    fetched from the tasks part by part. Each batch is written under its batch id, so a
+    retried batch replaces its own output.
     """
     rows = codec.decode_payload(envelope)
 
     def echo(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        if show_rows:
-            spark = batch.sparkSession
-            spark.read.parquet(f"{path}/batch_id={batch_id}").show(show_rows, truncate=False)
+        if show:
+            for row in batch.sparkSession.read.parquet(f"{path}/batch_id={batch_id}").select("payload").toLocalIterator():
+                print(row["payload"])
 
     return _trigger(rows.writeStream.foreachBatch(echo).option("checkpointLocation", checkpoint), trigger).start()
 
@@ -317,8 +321,10 @@ def start_raw_category_totals(
         money_sum("total_amount").alias("total_sales")
     )
 
+    publisher = Publisher(path)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        rewrite_atomically(batch.sparkSession, batch, path)
+        publisher.publish(batch.sparkSession, batch)
 
     return _trigger(
         totals.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint),
@@ -353,7 +359,15 @@ def start_quality_monitor(
     batch is retried; after each non-empty batch the snapshot folder is
     replaced by the latest record, written to a new folder first and then
     published by a pointer, so a reader never sees half a snapshot.
+
+    Without a checkpoint the batches of each start count from 0 again, so a start needs a
+    ``run_id`` of its own; one that has records already is refused. With a checkpoint the
+    run goes on where it stopped.
     """
+    if checkpoint is None and not read_records(envelope.sparkSession, metrics_path).where(F.col("run_id") == run_id).isEmpty():
+        raise ValueError(f"run {run_id!r} has records already; give this start another run_id")
+    snapshots = Publisher(snapshot_path)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return  # an empty batch writes nothing and leaves the snapshot as it was
@@ -368,10 +382,9 @@ def start_quality_monitor(
         target = f"{metrics_path}/run_id={run_id}/batch_id={batch_id}"
         record.drop("run_id", "batch_id").write.mode("overwrite").parquet(target)
         written = spark.read.parquet(target)
-        rewrite_atomically(
+        snapshots.publish(
             spark,
             written.select(F.lit(run_id).alias("run_id"), F.lit(batch_id).cast("long").alias("batch_id"), "*"),
-            snapshot_path,
         )
 
     writer = envelope.writeStream.foreachBatch(process)
@@ -424,9 +437,10 @@ def start_raw_minute_totals(
     if watermark:
         writer = totals.writeStream.format("parquet").option("path", path).outputMode("append")
     else:
+        publisher = Publisher(path)
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            rewrite_atomically(batch.sparkSession, batch, path)
+            publisher.publish(batch.sparkSession, batch)
 
         writer = totals.writeStream.outputMode("complete").foreachBatch(write)
     return _trigger(writer.option("checkpointLocation", checkpoint), trigger).start()
@@ -444,14 +458,15 @@ def start_monitor_replay(
     The envelope carries the recorded batch of each message (``run_id``,
     ``batch_id``, ``trigger_time``). Each micro-batch writes the nine counts of
     every recorded batch it holds, each message judged against its batch's
-    trigger time. A
-    micro-batch writes under its own id with overwrite, so a retried
-    micro-batch replaces its records instead of adding to them; after each
-    non-empty micro-batch the snapshot of the latest record is published
+    trigger time. Records
+    go into the history at ``metrics_path``, where a recorded batch that has one
+    already keeps it, so neither a retry nor a second replay adds rows; after each
+    non-empty micro-batch the snapshot of its latest record is published
     atomically. The input should hold each recorded batch within one
     micro-batch (see :func:`orderlens.streaming.replay.land_monitored`).
     """
     keys = ["run_id", "batch_id"]
+    snapshots = Publisher(snapshot_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -462,12 +477,10 @@ def start_monitor_replay(
         records = batches.quality_counts(
             flagged, keys, extra=(F.max("trigger_time").alias("trigger_time"),)
         ).withColumn("written_at", F.current_timestamp())
-        target = f"{metrics_path}/replay_batch={batch_id}"
-        records.write.mode("overwrite").parquet(target)
-        written = spark.read.parquet(target)
-        latest = written.agg(F.max_by(F.struct(*written.columns), "trigger_time").alias("r")).select("r.*")
-        if latest.where(F.col("run_id").isNotNull()).limit(1).count():
-            rewrite_atomically(spark, latest, snapshot_path)
+        records = records.persist()  # stored, and searched for the latest one
+        add_records(records, metrics_path)
+        snapshots.publish(spark, records.agg(F.max_by(F.struct(*records.columns), "trigger_time").alias("r")).select("r.*"))
+        records.unpersist()
 
     writer = envelope.writeStream.foreachBatch(process)
     if checkpoint:

@@ -70,6 +70,7 @@ CASES = {
     "tail_topic": (streams.tail_topic, duckdb_sql.TAIL_TOPIC_SQL),
     "raw_payload_echo": (streams.raw_payload_echo, duckdb_sql.RAW_PAYLOAD_ECHO_SQL),
     "quarantine_store": (streams.quarantine_store, duckdb_sql.QUARANTINE_STORE_SQL),
+    "monitor_history_restart": (streams.monitor_history_restart, duckdb_sql.MONITOR_HISTORY_RESTART_SQL),
     "quality_monitor_job": (streams.quality_monitor_job, duckdb_sql.QUALITY_MONITOR_JOB_SQL),
 }
 

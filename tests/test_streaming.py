@@ -4,13 +4,14 @@ import datetime as dt
 import glob
 import json
 import os
+import time
 
 import pandas as pd
 import pytest
 from conftest import envelope_df, order_json
 from pyspark.sql import functions as F
 
-from orderlens.operators.store import current_version
+from orderlens.operators.store import Publisher, current_version, read_current
 from orderlens.plans import orders, streams
 from orderlens.schema import CLEAN_SCHEMA, ENVELOPE_SCHEMA
 from orderlens.sources import tables, topic
@@ -337,3 +338,53 @@ def test_running_totals_count_the_first_arrival_of_a_reused_id(spark, scratch, t
     query.awaitTermination()
     rows = spark.table("totals").select("product_category", "cents", "events").collect()
     assert [(r[0], float(r[1]), r[2]) for r in rows] == [("Books", 3.25, 2)]
+
+
+def test_a_restarted_monitor_keeps_its_history(spark, scratch):
+    """Made-up topic read by two starts of the monitor; the second may not take the first one's name."""
+    envelope_df(spark, [order_json(), order_json()]).coalesce(1).write.parquet(f"{scratch}/topic")
+    for run in ("first", "second"):
+        jobs.start_quality_monitor(topic.read_archive_stream(spark, f"{scratch}/topic"), f"{scratch}/metrics", f"{scratch}/snapshot", run).awaitTermination()
+    records = spark.read.parquet(f"{scratch}/metrics").select("run_id", "batch_id", "raw_record_count").collect()
+    assert sorted(map(tuple, records)) == [("first", 0, 2), ("second", 0, 2)]
+    with pytest.raises(ValueError, match="another run_id"):
+        jobs.start_quality_monitor(topic.read_archive_stream(spark, f"{scratch}/topic"), f"{scratch}/metrics", f"{scratch}/snapshot", "first")
+
+
+def test_a_replay_in_other_slices_adds_no_records(spark, sf_small, monkeypatch):
+    root = streams.run_monitor_replay(spark, sf_small)
+    before = sorted(map(tuple, spark.read.parquet(f"{root}/metrics").collect()), key=repr)
+    monkeypatch.setattr(streams, "MONITOR_SLICE_SECONDS", 30 * 3600)
+    streams.run_monitor_replay(spark, sf_small, root)
+    assert sorted(map(tuple, spark.read.parquet(f"{root}/metrics").collect()), key=repr) == before
+
+
+def test_old_versions_go_once_no_reader_needs_them(spark, scratch):
+    keeping, clearing = Publisher(f"{scratch}/a"), Publisher(f"{scratch}/b", keep_seconds=0)
+    for i in range(12):
+        for publisher in (keeping, clearing):
+            publisher.publish(spark, spark.range(i, i + 1))
+            assert read_current(spark, publisher.store_root, "id bigint").first()[0] == i
+    assert len(glob.glob(f"{scratch}/a/v-*")) == 12
+    assert len(glob.glob(f"{scratch}/b/v-*")) == len(glob.glob(f"{scratch}/b/_current/*")) == 1
+
+
+def test_every_payload_is_echoed(spark, scratch, capsys):
+    payloads = [f"made-up payload {i}" for i in range(45)] + [None]
+    envelope_df(spark, payloads).write.parquet(f"{scratch}/topic")
+    jobs.start_raw_echo(topic.read_archive_stream(spark, f"{scratch}/topic"), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    shown = capsys.readouterr().out.splitlines()
+    assert sorted(shown) == sorted(map(str, payloads))
+
+
+def test_console_shows_each_trigger(spark, scratch, capfd):
+    envelope_df(spark, [order_json(event_id="shown-on-console")]).write.parquet(f"{scratch}/topic")
+    stream = topic.read_archive_stream(spark, f"{scratch}/topic").selectExpr("CAST(value AS string) AS payload")
+    jobs.start_console(stream, truncate=False).awaitTermination()
+    shown = ""
+    for _ in range(100):  # the JVM's output arrives a little later
+        shown += capfd.readouterr().out
+        if "shown-on-console" in shown:
+            break
+        time.sleep(0.1)
+    assert "shown-on-console" in shown
