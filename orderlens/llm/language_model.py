@@ -27,7 +27,7 @@ from orderlens.llm.text import mix, utf8_blocks, word_hashes, words
 MAX_WORDS = 1 << 16
 MAX_PAIRS = 1 << 19
 PAIR_SHARE = 0.7  # weight of the pair estimate against the single word's
-PART_BYTES = 32 << 20  # of text, whose rare words make up one part
+PART_BYTES = 12 << 20  # of text, whose rare words make up one part
 START = -1  # counts texts with words among the pairs
 
 COUNTED, TARGET, SCORED = 1, 2, 4  # the last bits of a row's mark
