@@ -130,7 +130,7 @@ def first_of_each_id(valid: DataFrame, columns: list[str]) -> DataFrame:
             return
         first = None
         for frame in frames:
-            best = frame.sort_values(order).head(1)
+            best = frame if len(frame) == 1 else frame.sort_values(order).head(1)
             if first is None or tuple(best[order].iloc[0]) < tuple(first[order].iloc[0]):
                 first = best
         state.update((True,))

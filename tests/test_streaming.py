@@ -4,7 +4,6 @@ import datetime as dt
 import glob
 import json
 import os
-import time
 
 import pandas as pd
 import pytest
@@ -377,14 +376,10 @@ def test_every_payload_is_echoed(spark, scratch, capsys):
     assert sorted(shown) == sorted(map(str, payloads))
 
 
-def test_console_shows_each_trigger(spark, scratch, capfd):
-    envelope_df(spark, [order_json(event_id="shown-on-console")]).write.parquet(f"{scratch}/topic")
-    stream = topic.read_archive_stream(spark, f"{scratch}/topic").selectExpr("CAST(value AS string) AS payload")
-    jobs.start_console(stream, truncate=False).awaitTermination()
-    shown = ""
-    for _ in range(100):  # the JVM's output arrives a little later
-        shown += capfd.readouterr().out
-        if "shown-on-console" in shown:
-            break
-        time.sleep(0.1)
-    assert "shown-on-console" in shown
+def test_console_shows_each_trigger(spark, scratch):
+    for i in range(2):
+        envelope_df(spark, [order_json()] * (i + 1)).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+    query = jobs.start_console(topic.read_archive_stream(spark, f"{scratch}/topic", max_files_per_trigger=1))
+    query.awaitTermination()
+    shown = [p["sink"] for p in query.recentProgress if p["numInputRows"]]
+    assert all("ConsoleTable" in s["description"] for s in shown) and sorted(s["numOutputRows"] for s in shown) == [1, 2]
