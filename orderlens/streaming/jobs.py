@@ -19,7 +19,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.money import cents, money, money_sum, oversized
@@ -116,29 +115,29 @@ def clean_stream(validated: DataFrame, scope: str = "global", delay: str = WATER
     return dedup.stream_dedup(valid, "event_id", delay=delay, scope=scope).select(*CLEAN_COLUMNS)
 
 
-def first_of_each_id(valid: DataFrame, columns: list[str]) -> DataFrame:
-    """``columns`` of the first row of each event_id, by trigger and within a trigger by arrival.
+def first_of_each_id(valid: DataFrame) -> DataFrame:
+    """The first row of each event_id, by trigger and within a trigger by arrival.
 
-    Spark's own dedup keeps any row of a trigger, so a reused id could count with
-    either order. Here the state holds the ids seen, and an id's rows of one trigger are
-    compared by their arrival columns.
+    Spark's own dedup keeps any row of a trigger, so a reused id could count with either
+    order. Here the rows of an id meet in one task first, which passes on the earliest of
+    the trigger; it holds one row per distinct id. The dedup then drops ids of earlier triggers.
     """
-    order = list(dedup.ARRIVAL_ORDER)
+    order = [(c, "ascending") for c in ("event_id", *dedup.ARRIVAL_ORDER)]
 
-    def pick(key, frames, state):
-        if state.exists:
-            return
-        first = None
-        for frame in frames:
-            best = frame if len(frame) == 1 else frame.sort_values(order).head(1)
-            if first is None or tuple(best[order].iloc[0]) < tuple(first[order].iloc[0]):
-                first = best
-        state.update((True,))
-        yield first[columns]
+    def earliest(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        kept = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*kept, batch]).sort_by(order)
+            ids = rows.column("event_id").combine_chunks()
+            if len(ids):
+                new = pc.not_equal(ids[1:], ids[:-1]).to_pylist()
+                kept = rows.filter(pa.array([True, *new])).to_batches()
+        yield from kept
 
-    rows = valid.select("event_id", *order, *columns)
-    schema = T.StructType([valid.schema[c] for c in columns])
-    return rows.groupBy("event_id").applyInPandasWithState(pick, schema, "seen boolean", "append", "NoTimeout")
+    return valid.repartition("event_id").mapInArrow(earliest, valid.schema).dropDuplicates(["event_id"])
 
 
 def sales_state(validated: DataFrame) -> DataFrame:
@@ -148,8 +147,8 @@ def sales_state(validated: DataFrame) -> DataFrame:
     One dedup state and one small aggregate feed the three running results,
     instead of one dedup state per result.
     """
-    columns = ["product_category", "shipping_city", "payment_method", "payment_status", "total_amount"]
-    valid = first_of_each_id(quality.valid_rows(validated, keep=dedup.ARRIVAL_ORDER), columns)
+    columns = ["event_id", "product_category", "shipping_city", "payment_method", "payment_status", "total_amount"]
+    valid = first_of_each_id(quality.valid_rows(validated, keep=dedup.ARRIVAL_ORDER).select(*dedup.ARRIVAL_ORDER, *columns))
     return valid.groupBy(
         "product_category",
         "shipping_city",
