@@ -1,280 +1,201 @@
 """Score documents by cross-entropy difference between two n-gram models.
 
-One model is estimated on target documents, one on all documents. Both count every
-word and every pair of neighbouring words, so per word their losses differ only by
-how common the word is in either corpus after the word before it. The lower a
-document's mean difference, the more it reads like the target.
-
-The counts grow with the corpus and are never gathered in one place. Only words and
-pairs above a relative frequency are sent to all tasks; at most as many can exceed it
-as its inverse. Every other occurrence goes to the part that holds all occurrences of
-its rare word or pair, is counted and scored there, and its loss goes back to its
-document. As frequent ones never travel, no part is larger for a common word.
+One model is estimated on target documents, one on all documents. Both predict every
+word on its own and after the word before it, over one vocabulary of all words. The
+lower a document's mean difference in loss, the more it reads like the target.
+
+* A document's own counts are left out of both models while it is scored. Otherwise
+  a target document would look likely only because the target model has seen it.
+* Background counts are scaled to the target's size, so that both models are equally
+  sure of what they have seen and smoothing favours neither.
+
+The loss of a word is a sum of terms that each need one count. So every word and pair
+can be looked up on its own: the counts of the most frequent ones, a bounded number,
+are sent to all tasks, and the rest are added up in one shuffle, whose groups are small
+because frequent ones never travel. Every count is exact, whichever way it is found.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.text import mix, utf8_blocks, word_hashes, words
 
-MAX_WORDS = 1 << 16
-MAX_PAIRS = 1 << 19
-PAIR_SHARE = 0.7  # weight of the pair estimate against the single word's
-PART_BYTES = 12 << 20  # of text, whose rare words make up one part
-START = -1  # counts texts with words among the pairs
-
-COUNTED, TARGET, SCORED = 1, 2, 4  # the last bits of a row's mark
+MOST = 1 << 18  # words and pairs whose counts are sent to all tasks; changes the work, not the result
+PRIOR = 0.5  # added to every count
+CHUNK = 1 << 22  # words and pairs among which a task looks for frequent ones at a time
+EDGE = np.uint64(0)  # stands before the first and after the last word
 UNIT = 2.0**-32  # losses are added up as whole multiples, so their order does not matter
 
-#: What is sent of an occurrence: its row's mark, the word, the word before, and counts (all, target) of the pair and of the word before.
-SENT = ("mark", "word", "before", "pair_n", "pair_target", "before_n", "before_target")
-
-
-def _counts(keys: list[np.ndarray], marks: list[np.ndarray]) -> pa.RecordBatch:
-    """Distinct keys of a batch with their count overall and where marked."""
-    key, index = np.unique(np.concatenate([*keys, np.zeros(0, np.int64)]), return_inverse=True)
-    n = np.bincount(index, minlength=len(key))
-    marked = np.bincount(index, np.concatenate([*marks, np.zeros(0)]), len(key)).astype(np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(key), pa.array(n), pa.array(marked)], ["key", "n", "n_target"])
-
-
-def _frequent(rows: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """Keys (ascending) whose share of all counts is over 1 / ``most``, their counts, both totals and the number of all keys."""
-    counts = rows.groupBy("key").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).checkpoint()
-    total, target, distinct = counts.agg(F.sum("n"), F.sum("n_target"), F.count("*")).first()
-    kept = counts.where((F.col("n") > (total or 0) / most) | (F.col("key") == START)).toPandas().sort_values("key")
-    return kept["key"].to_numpy(np.int64), kept[["n", "n_target"]].to_numpy(float), np.array([total or 0, target or 0], float), distinct
-
-
-def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Place of each value in a sorted table; the table's length where it is missing."""
-    if not len(table):
-        return np.zeros(len(values), np.int64)
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return np.where(table[at] == values, at, len(table))
-
-
-def _coded(column: pa.Array, vocabulary: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(first row, word before, word, first word of each text) per block.
 
-    A frequent word is its place in the vocabulary, a rare one its hash with the sign
-    set. The vocabulary's length stands for the edge of a text.
-    """
+def _events(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(first row, keys, text of each key, words per text) per block; keys of words are odd, those of pairs even."""
     for row, data, offsets in utf8_blocks(column):
         starts, ends, bounds = words(data, offsets)
-        hashes = word_hashes(data, starts, ends).view(np.int64)
-        at = _find(vocabulary, hashes)
-        word = np.where(at < len(vocabulary), at, hashes | np.iinfo(np.int64).min)
-        before = np.empty_like(word)
-        before[1:] = word[:-1]
-        before[bounds[:-1][np.diff(bounds) > 0]] = len(vocabulary)
-        yield row, before, word, bounds
+        word, size = word_hashes(data, starts, ends), np.diff(bounds)
+        text = np.repeat(np.arange(len(size)), size)
+        filled = np.flatnonzero(size)
+        # the edge and then the words of each text, so that neighbours are pairs; the next text's edge ends a text
+        line = np.insert(word, bounds[filled], EDGE)
+        pair = mix(mix(line.copy()) + np.append(line[1:], EDGE))
+        keys = np.concatenate([word | np.uint64(1), pair & ~np.uint64(1)]).view(np.int64)
+        yield row, keys, np.concatenate([text, np.insert(text, bounds[filled], filled)]), size
+
+
+def _place(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Place of each key in a sorted table; the table's length where it is missing."""
+    if not len(table):
+        return np.zeros(len(keys), np.int64)
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return np.where(table[at] == keys, at, len(table))
 
 
 @dataclass(frozen=True)
-class PairModels:
-    """Counts over all documents and over the target (columns 0 and 1): the frequent ones, and the documents that have the rest."""
+class Counts:
+    """What all tasks know of the corpus; columns 0 and 1 are the target and all documents."""
 
-    docs: DataFrame | None
-    vocabulary: np.ndarray  # hashes of the frequent words, ascending
-    counts: np.ndarray  # of the frequent words, and last of the texts that have words
-    pairs: np.ndarray  # frequent pairs of frequent words: word before * (words + 1) + word, ascending
-    pair_counts: np.ndarray
-    totals: np.ndarray
-    distinct: int  # words, frequent or not
+    keys: np.ndarray  # the most frequent words and pairs, ascending
+    counts: np.ndarray
+    words: np.ndarray  # number of words
+    texts: np.ndarray  # number of texts that have words
+    vocabulary: int  # distinct words, estimated to about one percent
 
-    def share(self, n: np.ndarray) -> np.ndarray:
-        """Probability of a word that occurs ``n`` times."""
-        return (n + 0.5) / (self.totals + 0.5 * (self.distinct + 1))
+    @property
+    def scale(self) -> np.ndarray:
+        """What a count of either model is multiplied with."""
+        return np.array([1.0, self.words[0] / max(self.words[1], 1)])
 
     @property
-    def word_share(self) -> np.ndarray:
-        """Probabilities of the frequent words, and last of all others together."""
-        frequent = self.share(self.counts[:-1])
-        rest = self.totals - self.counts[:-1].sum(0) + 0.5 * (self.distinct - len(frequent) + 1)
-        return np.vstack([frequent, rest / (self.totals + 0.5 * (self.distinct + 1))])
+    def spread(self) -> float:
+        """The prior of all words together, one unseen or the edge included."""
+        return PRIOR * (self.vocabulary + 1)
 
-    def losses(self, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        """Loss per occurrence and model in units, from the counts of the word, the word before and the pair."""
-        share = self.share(word)
-        return np.rint(-np.log((1 - PAIR_SHARE) * share + PAIR_SHARE * (pair + share) / (before + 1)) / UNIT).astype(np.int64)
+    def losses(self, n: np.ndarray, is_word: np.ndarray) -> np.ndarray:
+        """What a word or pair that occurs ``n`` times adds to both losses.
 
+        A word is predicted once by itself, and its count divides that of the pair it begins.
+        """
+        n = n * self.scale
+        return -np.log(n + PRIOR) + is_word[:, None] * np.log(n + self.spread)
 
-def train(docs: DataFrame, max_words: int = MAX_WORDS, max_pairs: int = MAX_PAIRS) -> PairModels:
-    """Estimate both models from (text, is_target); a null mark means no target. Counts cover every document.
 
-    ``max_words`` and ``max_pairs`` bound what is sent to all tasks; they do not change any estimate.
-    """
+def corpus_counts(docs: DataFrame, most: int = MOST) -> Counts:
+    """Find the most frequent words and pairs of (text, is_target) and count them; a null mark means no target."""
 
-    def count(vocabulary: np.ndarray | None) -> DataFrame:
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                marked = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False).astype(float)
-                keys, marks = [], []
-                if vocabulary is None:
-                    for row, data, offsets in utf8_blocks(batch.column(0)):
-                        starts, ends, bounds = words(data, offsets)
-                        keys.append(word_hashes(data, starts, ends).view(np.int64))
-                        marks.append(np.repeat(marked[row : row + len(bounds) - 1], np.diff(bounds)))
-                else:
-                    for row, before, word, bounds in _coded(batch.column(0), vocabulary):
-                        mark, filled = marked[row : row + len(bounds) - 1], np.diff(bounds) > 0
-                        both = (before >= 0) & (word >= 0)
-                        keys += [before[both] * (len(vocabulary) + 1) + word[both], np.full(filled.sum(), START)]
-                        marks += [np.repeat(mark, np.diff(bounds))[both], mark[filled]]
-                yield _counts(keys, marks)
-
-        return docs.select("text", "is_target").mapInArrow(scan, "key bigint, n bigint, n_target bigint")
-
-    vocabulary, n, totals, distinct = _frequent(count(None), max_words)
-    pairs, together, *_ = _frequent(count(vocabulary), max_pairs)
-    texts = together[pairs == START].sum(0)
-    return PairModels(docs, vocabulary, np.vstack([n, texts]), pairs[pairs != START], together[pairs != START], totals, distinct)
-
-
-def _packed(parts: int, key: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
-    """One row per part with its occurrences; bytes of equal weight lie together, as most are alike and compress."""
-    part = (mix(key.astype(np.uint64)) % np.uint64(parts)).astype(np.int32)
-    order = np.argsort(part, kind="stable")
-    present, first = np.unique(part[order], return_index=True)
-    cuts = [*first, len(part)]
-    packed = [[c[s:e].view(np.uint8).reshape(-1, 8).T.tobytes() for s, e in zip(cuts, cuts[1:], strict=False)] for c in (np.ascontiguousarray(c[order], np.int64) for c in columns)]
-    return pa.RecordBatch.from_arrays([pa.array(present, pa.int32()), *(pa.array(p, pa.binary()) for p in packed)], ["part", *SENT[: len(columns)]])
-
-
-def _unpacked(table: pa.Table, name: str) -> np.ndarray:
-    return np.concatenate([np.frombuffer(b.as_buffer(), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for b in table[name]])
-
-
-def _totals(keys: np.ndarray, mark: np.ndarray) -> np.ndarray:
-    """For each occurrence, how often its key occurs in all documents and in the target."""
-    _, at = np.unique(keys, return_inverse=True)
-    return np.stack([np.bincount(at, (mark & bit) > 0)[at] for bit in (COUNTED, TARGET)], axis=1)
-
-
-def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(mix(before.astype(np.uint64)) + word.astype(np.uint64))
-
-
-def _summed(mark: np.ndarray, n: np.ndarray, loss: np.ndarray) -> list[np.ndarray]:
-    """Marks, occurrences and both losses, added up by mark."""
-    key, at = np.unique(mark, return_inverse=True)
-    out = np.zeros((3, len(key)), np.int64)
-    for total, values in zip(out, (n, *loss.T), strict=True):
-        np.add.at(total, at, values)
-    return [key, *out]
-
-
-def _rare(models: PairModels, rows: DataFrame, parts: int) -> DataFrame:
-    """(mark, n, background, target): number and losses of the occurrences that need a rare count, by row."""
-    edge = len(models.vocabulary)
-    wide = "part int, " + ", ".join(f"{c} binary" for c in SENT)
-
-    def sender(rare_word: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                marks, found = batch.column(0).to_numpy(), []
-                for row, before, word, bounds in _coded(batch.column(1), models.vocabulary):
-                    size = np.diff(bounds)
-                    mark = np.repeat(marks[row : row + len(size)], size)
-                    if rare_word:
-                        send = (before >= 0) & (word < 0)
-                        found.append((mark[send], word[send], before[send]))
-                        continue
-                    send = (before < 0) | (word >= 0) & (_find(models.pairs, before * (edge + 1) + word) == len(models.pairs))
-                    last = bounds[1:][size > 0] - 1  # a text's last word counts too, though none follows
-                    last = last[word[last] < 0]
-                    found.append((np.append(mark[send], mark[last]), np.append(word[send], np.full(len(last), edge)), np.append(before[send], word[last])))
-                if found:
-                    mark, word, before = map(np.concatenate, zip(*found, strict=True))
-                    key = word if rare_word else np.where(before < 0, before, before * (edge + 1) + word)
-                    yield _packed(parts, key, [mark, word, before, *[np.zeros_like(mark)] * 4] if rare_word else [mark, word, before])
-
-        return scan
-
-    def by_word_before(table: pa.Table) -> pa.Table:
-        mark, word, before = (_unpacked(table, c) for c in SENT[:3])
-        pair = _totals(_pair_keys(before, word), mark)
-        context = np.where((before < 0)[:, None], _totals(before, mark), models.counts[np.maximum(before, 0)]).astype(np.int64)
-        done, on = (word >= 0) & (word < edge) & (mark & SCORED > 0), word < 0
-        loss = models.losses(models.counts[word[done]], context[done], pair[done])
-        mark_done, n, *sums = _summed(mark[done], np.ones(done.sum(), np.int64), loss)
-        zero = np.zeros_like(n)
-        ready = [mark_done, np.full(len(n), edge), n, *sums, zero, zero]  # travels on as it is
-        rest = [mark[on], word[on], np.full(on.sum(), START), *pair[on].T, *context[on].T]
-        return pa.Table.from_batches([_packed(parts, np.append(mark_done, word[on]), [np.append(a, b).astype(np.int64) for a, b in zip(ready, rest, strict=True)])])
-
-    def by_word(table: pa.Table) -> pa.Table:
-        mark, word, before, *more = (_unpacked(table, c) for c in SENT)
-        more = np.stack(more, axis=1)
-        ready, direct = word == edge, before >= 0
-        own = ~ready
-        count = _totals(word[own], mark[own])
-        pair = np.where(direct[own, None], _totals(_pair_keys(before[own], word[own]), mark[own]), more[own, :2])
-        context = np.where(direct[own, None], models.counts[np.maximum(before[own], 0) * direct[own]], more[own, 2:])
-        scored = mark[own] & SCORED > 0
-        loss = models.losses(count[scored], context[scored], pair[scored])
-        n = np.append(before[ready], np.ones(scored.sum(), np.int64))
-        sums = _summed(np.append(mark[ready], mark[own][scored]), n, np.vstack([more[ready, :2], loss]))
-        return pa.table(dict(zip(("mark", "n", "background", "target"), sums, strict=True)))
-
-    texts = rows.select("mark", "text")
-    narrow = "part int, mark binary, word binary, before binary"
-    passed_on = texts.mapInArrow(sender(False), narrow).groupBy("part").applyInArrow(by_word_before, wide)
-    found = passed_on.union(texts.mapInArrow(sender(True), wide)).groupBy("part").applyInArrow(by_word, "mark bigint, n bigint, background bigint, target bigint")
-    return found.groupBy("mark").agg(*[F.sum(c).alias(c) for c in ("n", "background", "target")])
-
-
-def cross_entropy_difference(docs: DataFrame, models: PairModels, id_col: str = "doc_id", text_col: str = "text", part_bytes: int = PART_BYTES) -> DataFrame:
-    """(doc_id, n_words, target_loss, background_loss, difference) for every row, in nats per word.
-
-    Null texts and texts without words score zero throughout. The documents that the
-    models were trained on are read together with ``docs``, or only once if they are
-    the same DataFrame.
-    """
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def summed(parts: list[np.ndarray]) -> pa.RecordBatch:
+            key, n = np.unique(np.concatenate(parts), return_counts=True)
+            often = n > n.sum() / most  # true in some chunk for whatever is as frequent in the corpus
+            kept = often | (key & 1 == 1)
+            return pa.RecordBatch.from_arrays([pa.array(key[kept]), pa.array(np.where(often, n, 0)[kept])], ["key", "n"])
 
-    def marked(key: F.Column, role: F.Column) -> F.Column:
-        return key.bitwiseAND(F.lit(-8)).bitwiseOR(role.cast("bigint")).alias("mark")
-
-    counted = F.when(F.col("is_target"), COUNTED | TARGET).otherwise(COUNTED)
-    source, models = models.docs, replace(models, docs=None)  # tasks get the arrays only
-    own = docs is source
-    key = F.xxhash64(F.col(id_col), F.col(text_col))
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), marked(key, counted + SCORED if own else F.lit(SCORED)))
-    every = rows.select("mark", "text") if own else rows.select("mark", "text").union(source.select(marked(F.lit(0).cast("bigint"), counted), "text"))
-    parts = 1 + (every.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes
-    names = ["doc_id", "mark", "n_words", "n_rare", "background", "target"]
-    size = len(models.vocabulary) + 1
+        held, size = [], 0
+        for batch in batches:
+            for _, keys, *_ in _events(batch.column(0)):
+                held.append(keys)
+                size += len(keys)
+                if size >= CHUNK:
+                    yield summed(held)
+                    held, size = [], 0
+        if held:
+            yield summed(held)
+
+    seen = Observation()
+    word = F.when(F.col("key").bitwiseAND(F.lit(1)) == 1, F.col("key"))
+    found = docs.select("text").mapInArrow(candidates, "key bigint, n bigint").observe(seen, F.approx_count_distinct(word, 0.01).alias("words"))
+    top = found.where("n > 0").groupBy("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(most).toPandas()
+    table = np.sort(top["key"].to_numpy(np.int64))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros((2, len(table) + 2), np.int64)  # the last two places count words and texts
+        for batch in batches:
+            marked = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
+            for row, keys, text, size in _events(batch.column(0)):
+                at, target = _place(table, keys), marked[row : row + len(size)]
+                for total, chosen, sizes in ((n[0], at[target[text]], size[target]), (n[1], at, size)):
+                    total[:-2] += np.bincount(chosen, minlength=len(table) + 1)[: len(table)]
+                    total[-2:] += sizes.sum(), np.count_nonzero(sizes)
+        at = np.flatnonzero(n[1])
+        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), *map(pa.array, n[:, at])], ["at", "target", "every"])
+
+    counted = docs.select("text", "is_target").mapInArrow(count, "at int, target bigint, every bigint")
+    rows = counted.groupBy("at").agg(F.sum("target").alias("target"), F.sum("every").alias("every")).toPandas()
+    n = np.zeros((len(table) + 2, 2))
+    n[rows["at"].to_numpy(np.int64)] = rows[["target", "every"]].to_numpy(float)
+    return Counts(table, n[:-2], n[-2], n[-1], seen.get["words"] if n[-2, 1] else 0)  # nothing is observed in an empty table
+
+
+def cross_entropy_difference(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", target_col: str = "is_target", most: int = MOST) -> DataFrame:
+    """(doc_id, n_words, target_loss, background_loss, difference) for every row, in nats per prediction.
+
+    Each document is scored against all others of ``docs``; those with a true
+    ``target_col`` are the target. A text of n words has 2n + 1 predictions: each word
+    alone, each after the one before, and the end. Null texts and texts without words
+    score zero throughout. Repeated rows count as documents of their own.
+    """
+    target = F.coalesce(F.col(target_col), F.lit(False))
+    # rows that are alike share a mark and so a score; its last bit says if they are target documents
+    mark = F.xxhash64(F.col(id_col), F.col(text_col)).bitwiseAND(F.lit(-2)).bitwiseOR(target.cast("bigint"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), target.alias("is_target"), mark.alias("mark"))
+    known = corpus_counts(rows, most)
+    unseen = known.losses(np.zeros((2, 2)), np.array([False, True]))
+    names = ["key", "mark", "own", "n_words", "target", "background"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per text with what is known at once (own = 0), and one per rare word or pair of it."""
         for batch in batches:
-            out = np.zeros((4, batch.num_rows), np.int64)
-            for row, before, word, bounds in _coded(batch.column(1), models.vocabulary):
-                at = np.where((before >= 0) & (word >= 0), _find(models.pairs, before * size + word), len(models.pairs))
-                known = np.flatnonzero(at < len(models.pairs))
-                loss = models.losses(models.counts[word[known]], models.counts[before[known]], models.pair_counts[at[known]])
-                here, text = out[:, row : row + len(bounds) - 1], np.searchsorted(bounds, known, "right") - 1
-                here[0] = np.diff(bounds)
-                here[1] = here[0] - np.bincount(text, minlength=len(bounds) - 1)
-                for m in (0, 1):
-                    np.add.at(here[2 + m], text, loss[:, m])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *map(pa.array, out)], names)
-
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    heads = rows.mapInArrow(scan, f"doc_id {kind}, " + ", ".join(f"{c} bigint" for c in names[1:]))
-    rare = _rare(models, every, parts).select("mark", *[F.col(c).alias(f"rare_{c}") for c in ("n", "background", "target")])
-
-    def loss(model: str) -> F.Column:
-        """Rows that are alike share a mark, so each takes its part of their sum."""
-        rest = F.coalesce(F.col(f"rare_{model}") * (F.col("n_rare") / F.col("rare_n")), F.lit(0.0))
-        return F.when(F.col("n_words") > 0, (F.col(model) + rest) * UNIT / F.col("n_words")).otherwise(0.0).alias(f"{model}_loss")
-
-    scored = heads.join(rare, "mark", "left").select("doc_id", "n_words", loss("target"), loss("background"))
-    return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
+            marks = batch.column(1).to_numpy()
+            for row, keys, text, size in _events(batch.column(0)):
+                order = np.lexsort((keys, text))
+                keys, text = keys[order], text[order]
+                first = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1]))[: len(keys)])
+                own = np.diff(np.append(first, len(keys)))
+                keys, text, is_word = keys[first], text[first], (keys[first] & 1).astype(bool)
+                here = marks[row : row + len(size)]
+                itself = np.stack([here & 1, np.ones_like(here)], axis=1)  # which models hold the document
+                at = _place(known.keys, keys)
+                often = at < len(known.keys)
+                loss = unseen[is_word.astype(int)]
+                loss[often] = known.losses(known.counts[at[often]] - own[often, None] * itself[text[often]], is_word[often])
+                total = np.stack([np.bincount(text, own * part, len(size)) for part in loss.T], axis=1)
+                total += size[:, None] * np.log((known.words - size[:, None] * itself) * known.scale + known.spread)
+                total += np.log((known.texts - itself) * known.scale + known.spread)
+                total = np.rint(np.where(size[:, None] > 0, total, 0) / UNIT).astype(np.int64)
+                rare, none = np.flatnonzero(~often), np.zeros((~often).sum(), np.int64)
+                columns = [(here, keys[rare]), (here, here[text[rare]]), (np.zeros_like(here), own[rare]), (size, none), (total[:, 0], none), (total[:, 1], none)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], names)
+
+    found = rows.select("text", "mark").mapInArrow(scan, ", ".join(f"{c} bigint" for c in names))
+    same, in_target = Window.partitionBy("key"), F.col("mark").bitwiseAND(F.lit(1))
+    others = found.withColumn("n", F.sum("own").over(same) - F.col("own")).withColumn("n_target", F.sum(F.col("own") * in_target).over(same) - F.col("own") * in_target)
+    is_word = F.col("key").bitwiseAND(F.lit(1)) == 1
+
+    def seen_elsewhere(n: F.Column) -> F.Column:
+        """By how much the loss differs from that of an unseen word or pair."""
+        more = F.when(is_word, F.log1p(n / known.spread)).otherwise(0.0) - F.log1p(n / PRIOR)
+        return F.when(F.col("own") > 0, F.rint(F.col("own") * more / UNIT).cast("bigint")).otherwise(0)
+
+    sums = (
+        others.where("own = 0 or n > 0")
+        .select(
+            "mark", "n_words", (F.col("own") == 0).cast("bigint").alias("copies"),
+            (F.col("target") + seen_elsewhere(F.col("n_target"))).alias("target"),
+            (F.col("background") + seen_elsewhere(F.col("n") * float(known.scale[1]))).alias("background"),
+        )
+        .groupBy("mark")
+        .agg(*[F.sum(c).alias(c) for c in ("n_words", "copies", "target", "background")])
+    )
+
+    def mean(total: str) -> F.Column:
+        return F.when(F.col("n_words") > 0, F.col(total) * UNIT / (2 * F.col("n_words") + F.col("copies"))).otherwise(0.0).alias(f"{total}_loss")
+
+    scored = rows.select("doc_id", "mark").join(sums, "mark")
+    return scored.select("doc_id", (F.col("n_words") / F.col("copies")).cast("bigint").alias("n_words"), mean("target"), mean("background")).withColumn(
+        "difference", F.col("target_loss") - F.col("background_loss")
+    )

@@ -21,8 +21,7 @@ def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each document reads like those labelled as good, by cross-entropy difference."""
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
     good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("is_target")).distinct()
-    marked = docs.select("doc_id", "text").join(good, "doc_id", "left")
-    return language_model.cross_entropy_difference(marked, language_model.train(marked))
+    return language_model.cross_entropy_difference(docs.select("doc_id", "text").join(good, "doc_id", "left"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,45 +75,59 @@ def test_real_tables_score_well_on_held_out_documents(spark, sf_mid):
 
 
 def test_target_documents_get_the_lower_difference(spark):
-    rng = random.Random(2)
+    rng = random.Random(3)
     rows = [(i, corpus.sentence(rng, 50) if i % 2 else " ".join(rng.choices("stock bond yield rate fund".split(), k=50)), bool(i % 2)) for i in range(200)]
     docs = spark.createDataFrame([*rows, (500, None, None), (501, "", True)], "doc_id bigint, text string, is_target boolean")
-    found = {r.doc_id: r for r in language_model.cross_entropy_difference(docs, language_model.train(docs)).collect()}
+    found = {r.doc_id: r for r in language_model.cross_entropy_difference(docs).collect()}
     assert max(found[i].difference for i in range(1, 200, 2)) < min(found[i].difference for i in range(0, 200, 2))
     assert found[500].difference == found[501].difference == found[500].n_words == 0
 
 
-def test_language_model_probabilities_add_up(spark):
-    docs = spark.createDataFrame([("a b a c b b a", True), ("c c a b d", False)], "text string, is_target boolean")
-    models = language_model.train(docs)
-    assert np.allclose(models.word_share.sum(0), 1)
-
-
-def plain_losses(text: str, texts: list[str]) -> float:
-    """Mean loss of ``text`` by the counts of ``texts``; the vocabulary is that of all documents."""
-    word, pair = Counter(w for t in texts for w in t.split()), Counter(p for t in texts for p in zip([None, *t.split()], t.split(), strict=False))
-    word[None] = sum(1 for t in texts if t.split())
-    total, loss = sum(n for w, n in word.items() if w is not None), 0.0
-    for before, w in zip([None, *text.split()], text.split(), strict=False):
-        share = (word[w] + 0.5) / (total + 0.5 * (plain_losses.vocabulary + 1))
-        loss -= math.log(0.3 * share + 0.7 * (pair[before, w] + share) / (word[before] + 1))
-    return loss / len(text.split())
-
-
-def test_rare_words_and_pairs_keep_their_own_counts(spark):
+def test_good_documents_score_alike_with_and_without_a_label(spark):
+    """Words are drawn with a long tail, so many occur in one document only."""
+    rng, rows = random.Random(4), []
+    for i in range(900):
+        good = i % 3 > 0
+        text = " ".join(f"{'g' if good and rng.random() < 0.3 else 'w'}{int(rng.paretovariate(0.5))}" for _ in range(60))
+        rows.append((i, text, i % 3 == 1))
+    found = language_model.cross_entropy_difference(spark.createDataFrame(rows, "doc_id bigint, text string, is_target boolean")).toPandas()
+    bad, labelled_good, other_good = (found[found.doc_id % 3 == k].difference for k in range(3))
+    assert abs(labelled_good.mean() - other_good.mean()) < 0.1 * (bad.mean() - other_good.mean())
+
+
+def plain_loss(texts: list[str], me: int, held: bool, scale: float, spread: float) -> float:
+    """Mean loss of a text by the counts of all others; ``held`` says if it is one of ``texts`` itself."""
+    others = [t.split() for i, t in enumerate(texts) if not (held and i == me)]
+    word, pair = Counter(w for t in others for w in t), Counter(p for t in others if t for p in zip([None, *t], [*t, None], strict=True))
+    total, word[None] = sum(word.values()), sum(1 for t in others if t)
+    own, loss = plain_loss.text.split(), 0.0
+    for w in own:
+        loss -= math.log((scale * word[w] + 0.5) / (scale * total + spread))
+    for a, b in zip([None, *own], [*own, None], strict=True):
+        loss -= math.log((scale * pair[a, b] + 0.5) / (scale * word[a] + spread))
+    return loss / (2 * len(own) + 1)
+
+
+def test_losses_equal_a_plain_count_of_all_other_documents(spark):
     rng = random.Random(8)
     texts = [" ".join(f"w{int(rng.paretovariate(0.6))}" for _ in range(rng.randrange(1, 40))) for _ in range(60)]
     rows = [(i, t, i % 3 == 0) for i, t in enumerate([*texts, texts[0]])] + [(0, texts[0], True)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, is_target boolean").repartition(3)
-    plain_losses.vocabulary = len({w for t in texts for w in t.split()})
-    corpora = [t for _, t, target in rows if target], [t for _, t, _ in rows]
-    want = {i: [plain_losses(t, c) for c in corpora] for i, t, _ in rows}
-    for most in (12, 1 << 16):
-        models = language_model.train(docs, max_words=most, max_pairs=2 * most)
-        for scored in (docs, docs.select("doc_id", "text")):
-            found = language_model.cross_entropy_difference(scored, models, part_bytes=2000).collect()
-            assert len(found) == len(rows)
-            assert all(np.allclose([r.target_loss, r.background_loss], want[r.doc_id], atol=1e-6) for r in found)
+    target = [i for i, r in enumerate(rows) if r[2]]
+    for most in (12, 300, 1 << 18):
+        known = language_model.corpus_counts(docs, most)
+        assert len(known.keys) <= most and abs(known.vocabulary / len({w for t in texts for w in t.split()}) - 1) < 0.05
+        want = {}
+        for i, (doc, text, is_target) in enumerate(rows):
+            plain_loss.text = text
+            want[doc] = (
+                plain_loss([rows[j][1] for j in target], target.index(i) if is_target else 0, is_target, 1.0, known.spread),
+                plain_loss([r[1] for r in rows], i, True, float(known.scale[1]), known.spread),
+            )
+        found = language_model.cross_entropy_difference(docs, most=most).collect()
+        assert len(found) == len(rows)
+        assert all(np.allclose([r.target_loss, r.background_loss], want[r.doc_id], atol=1e-6) for r in found)
+        assert all(r.n_words == len(rows[r.doc_id][1].split()) for r in found)
 
 
 def test_benchmark_passages_are_found_in_any_place(spark):
@@ -182,9 +196,8 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCUMENTS)
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     tox, good = toxicity.train(docs, labels), quality.train(docs, labels)
-    models = language_model.train(docs.withColumn("is_target", F.lit(True)))
     for found in (
-        toxicity.toxicity_scores(docs, tox), quality.quality_scores(docs, good), language_model.cross_entropy_difference(docs, models),
+        toxicity.toxicity_scores(docs, tox), quality.quality_scores(docs, good), language_model.cross_entropy_difference(docs.withColumn("is_target", F.lit(True))),
         minhash.edited_fingerprints(docs), minhash.near_duplicates(docs), simhash.near_duplicates(docs), simhash.without_near_duplicates(docs),
         decontamination.benchmark_matches(docs, labels.selectExpr("doc_id item_id", "'' text")), mixing.mixed(mixing.profile(docs)),
         secret_scan.secret_spans(docs), repeated_bytes.without_repeats(docs), repeated_words.without_repeats(docs),
@@ -201,6 +214,7 @@ def test_null_ids_and_repeated_rows_are_kept(spark):
         toxicity.toxicity_scores(docs, toxicity.train(docs, labels)), quality.quality_scores(docs, quality.train(docs, labels)),
         minhash.edited_fingerprints(docs), minhash.near_duplicates(docs), simhash.near_duplicates(docs), secret_scan.secret_spans(docs),
         repeated_bytes.without_repeats(docs), repeated_words.without_repeats(docs),
+        language_model.cross_entropy_difference(docs.withColumn("is_target", F.col("lang").isNotNull())),
     ):
         assert sorted(str(r.doc_id or r[0]) for r in found.select("doc_id").collect()) == ["4", "4", "4", "None", "None"]
 
