@@ -8,6 +8,21 @@ from pyspark.sql import functions as F
 #: At most so many labelled documents are used to fit a classifier.
 MAX_TRAINING_ROWS = 10_000
 
+#: Up to so many ids are sent to all tasks; more are joined in a shuffle.
+MAX_SENT_IDS = 4_000_000
+
+
+def marked(docs: DataFrame, ids: DataFrame, flag: str) -> DataFrame:
+    """``docs`` with a column ``flag`` that is true where ``ids`` has the document's ``doc_id``.
+
+    The texts stay where they are unless there are very many ids. Then they travel
+    once and are kept, since whoever reads them several times would shuffle them anew.
+    """
+    ids = ids.select("doc_id", F.lit(True).alias(flag)).distinct().checkpoint()
+    few = ids.count() <= MAX_SENT_IDS
+    found = docs.join(F.broadcast(ids) if few else ids, "doc_id", "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
+    return found if few else found.checkpoint()
+
 
 def held_out(id_column: str | F.Column) -> F.Column:
     """True for the fifth of all ids whose labels are never learnt from."""

@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.text import mix, utf8_blocks, word_hashes, words
 
-MOST = 1 << 18  # words and pairs whose counts are sent to all tasks; changes the work, not the result
+MOST = 1 << 19  # words and pairs whose counts are sent to all tasks; changes the work, not the result
 PRIOR = 0.5  # added to every count
 CHUNK = 1 << 22  # words and pairs among which a task looks for frequent ones at a time
+SPARE_BITS = np.uint64(8)  # keys are cut to 56 bits to shuffle less; even among a trillion pairs hardly any two share one
 EDGE = np.uint64(0)  # stands before the first and after the last word
 UNIT = 2.0**-32  # losses are added up as whole multiples, so their order does not matter
 
@@ -44,7 +45,7 @@ def _events(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.
         # the edge and then the words of each text, so that neighbours are pairs; the next text's edge ends a text
         line = np.insert(word, bounds[filled], EDGE)
         pair = mix(mix(line.copy()) + np.append(line[1:], EDGE))
-        keys = np.concatenate([word | np.uint64(1), pair & ~np.uint64(1)]).view(np.int64)
+        keys = (np.concatenate([word | np.uint64(1 << 8), pair & ~np.uint64(1 << 8)]) >> SPARE_BITS).view(np.int64)
         yield row, keys, np.concatenate([text, np.insert(text, bounds[filled], filled)]), size
 
 
@@ -173,7 +174,7 @@ def cross_entropy_difference(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     found = rows.select("text", "mark").mapInArrow(scan, ", ".join(f"{c} bigint" for c in names))
     same, in_target = Window.partitionBy("key"), F.col("mark").bitwiseAND(F.lit(1))
-    others = found.withColumn("n", F.sum("own").over(same) - F.col("own")).withColumn("n_target", F.sum(F.col("own") * in_target).over(same) - F.col("own") * in_target)
+    others = found.select("*", (F.sum("own").over(same) - F.col("own")).alias("n"), (F.sum(F.col("own") * in_target).over(same) - F.col("own") * in_target).alias("n_target"))
     is_word = F.col("key").bitwiseAND(F.lit(1)) == 1
 
     def seen_elsewhere(n: F.Column) -> F.Column:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import collocations, decontamination, language_model, minhash, mixing, quality, repeated_bytes
+from orderlens.llm import collocations, decontamination, labelled, language_model, minhash, mixing, quality, repeated_bytes
 from orderlens.llm import repeated_words, resampling, secret_scan, simhash, token_counts, toxicity
 from orderlens.workspace import work_root
 
@@ -20,8 +20,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def target_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each document reads like those labelled as good, by cross-entropy difference."""
     docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
-    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("is_target")).distinct()
-    return language_model.cross_entropy_difference(docs.select("doc_id", "text").join(good, "doc_id", "left"))
+    return language_model.cross_entropy_difference(labelled.marked(docs.select("doc_id", "text"), labels.where("quality = 1"), "is_target"))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
