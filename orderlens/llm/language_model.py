@@ -110,8 +110,8 @@ def corpus_counts(docs: DataFrame, most: int = MOST) -> Counts:
     seen = Observation()
     word = F.when(F.col("key").bitwiseAND(F.lit(1)) == 1, F.col("key"))
     found = docs.select("text").mapInArrow(candidates, "key bigint, n bigint").observe(seen, F.approx_count_distinct(word, 0.01).alias("words"))
-    top = found.where("n > 0").groupBy("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(most).toPandas()
-    table = np.sort(top["key"].to_numpy(np.int64))
+    top = found.where("n > 0").groupBy("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(most)
+    table = np.sort(top.select("key").checkpoint().toArrow()["key"].to_numpy())  # as a table, the best are found in a task and not in the driver
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros((2, len(table) + 2), np.int64)  # the last two places count words and texts
@@ -126,9 +126,9 @@ def corpus_counts(docs: DataFrame, most: int = MOST) -> Counts:
         yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), *map(pa.array, n[:, at])], ["at", "target", "every"])
 
     counted = docs.select("text", "is_target").mapInArrow(count, "at int, target bigint, every bigint")
-    rows = counted.groupBy("at").agg(F.sum("target").alias("target"), F.sum("every").alias("every")).toPandas()
+    rows = counted.groupBy("at").agg(F.sum("target").alias("target"), F.sum("every").alias("every")).toArrow()
     n = np.zeros((len(table) + 2, 2))
-    n[rows["at"].to_numpy(np.int64)] = rows[["target", "every"]].to_numpy(float)
+    n[rows["at"].to_numpy()] = np.stack([rows["target"].to_numpy(), rows["every"].to_numpy()], axis=1)
     return Counts(table, n[:-2], n[-2], n[-1], seen.get["words"] if n[-2, 1] else 0)  # nothing is observed in an empty table
 
 
