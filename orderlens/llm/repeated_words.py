@@ -60,11 +60,16 @@ class ReferenceBlock:
 
 def _resolver(window: int):
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram, block = None, ReferenceBlock(window)
+        gram, block, before = None, ReferenceBlock(window), None
         for batch in batches:
             rows, firsts, lasts = [], [], []
             at = batch.column("at").to_pylist()
-            for i, (key, passage) in enumerate(zip(batch.column("gram").to_pylist(), batch.column("passage").to_pylist(), strict=True)):
+            columns = [batch.column(c).to_pylist() for c in ("gram", "doc", "part", "passage")]
+            for i, (key, doc, part, passage) in enumerate(zip(*columns, strict=True)):
+                place = (key, doc, part, at[i])
+                if place == before:  # the same place of a repeated row is no repeat
+                    continue
+                before = place
                 if key != gram:
                     gram, block = key, ReferenceBlock(window)
                 for first, last in block.factors(passage):
@@ -97,6 +102,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
     Returns (doc_id, n_words, spans, kept, kept_sha256): ``spans`` are the maximal runs
     of words cut, ``kept`` is the remaining words joined by single spaces. Words are
     separated by ASCII white space and compared unchanged. Null texts have no words.
+    Rows with the same id and text are one document: all keep the same words.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -71,7 +71,7 @@ def repeat_spans(
     """(doc_id, text, copied, spans) for every row of ``docs``.
 
     ``within`` says if repeats inside one document count. ``resolve`` gets rows (gram,
-    doc, part, at, passage) sorted by gram, doc and at, and returns (doc, part, first,
+    doc, part, at, passage) sorted by gram, doc, at and part, and returns (doc, part, first,
     last) for runs of repeated windows. ``copied`` marks a document whose whole text
     has a smaller id elsewhere; it has no spans. Rows that share an id but not their
     text are documents of their own that count as equally early.
@@ -132,7 +132,7 @@ def repeat_spans(
         .select("doc", "part", "text", "grams")
         .mapInArrow(cut_passages, "gram bigint, doc bigint, part int, at bigint, passage binary")
         .repartition("gram")
-        .sortWithinPartitions("gram", "doc", "at")
+        .sortWithinPartitions("gram", "doc", "at", "part")
         .mapInArrow(resolve, "doc bigint, part int, first bigint, last bigint")
         .groupBy("doc", "part")
         .agg(F.collect_list(F.struct("first", "last")).alias("spans"))
