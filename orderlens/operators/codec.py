@@ -86,19 +86,17 @@ def payload_problem(value: Column, order: Column) -> Column:
     )
 
 
+def read_orders(messages: DataFrame, keep: Sequence[str] = MESSAGE_ID_COLUMNS) -> DataFrame:
+    """The envelope columns in ``keep``, the payload's text and the struct ``order``, null unless it is one JSON object."""
+    read = messages.select(*keep, payload_text("value").alias("payload")).withColumn("_parsed", wrapped_orders(F.col("payload")))
+    return read.select(*keep, "payload", strict_order_struct(F.col("payload"), F.col("_parsed")).alias("order"))
+
+
 def malformed_payloads(messages: DataFrame) -> DataFrame:
     """Messages whose value cannot be read as one JSON object, with the kind of problem."""
-    staged = (
-        messages.select(*MESSAGE_ID_COLUMNS, "value", payload_text("value").alias("payload"))
-        .select(*MESSAGE_ID_COLUMNS, "value", "payload", wrapped_orders(F.col("payload")).alias("_parsed"))
-        .select(
-            *MESSAGE_ID_COLUMNS, "value", "payload", strict_order_struct(F.col("payload"), F.col("_parsed")).alias("_o")
-        )
-    )
-    return (
-        staged.select(*MESSAGE_ID_COLUMNS, "payload", payload_problem(F.col("value"), F.col("_o")).alias("problem"))
-        .where(F.col("problem").isNotNull())
-    )
+    problem = payload_problem(F.col("value"), F.col("order")).alias("problem")
+    read = read_orders(messages, keep=(*MESSAGE_ID_COLUMNS, "value"))
+    return read.select(*MESSAGE_ID_COLUMNS, "payload", problem).where(F.col("problem").isNotNull())
 
 
 def field_type_mismatches(messages: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ from orderlens.operators.dedup import ARRIVAL_ORDER, first_arrival
 from orderlens.operators.lateness import late_verdicts
 from orderlens.schema import CLEAN_COLUMNS, ENVELOPE_SCHEMA, ORDER_FIELDS
 
-#: What a quarantined message keeps, so that it can be read again: its place in the topic and its payload.
-QUARANTINED = ["value", *ARRIVAL_ORDER]
+#: What a quarantined message keeps, so that it can be read again: its place in the topic, its key and its payload.
+QUARANTINED = ["key", "value", *ARRIVAL_ORDER]
 QUARANTINE_SCHEMA = T.StructType([ENVELOPE_SCHEMA[c] for c in QUARANTINED])
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

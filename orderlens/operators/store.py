@@ -117,12 +117,22 @@ class Publisher:
         """Publish ``rows`` as the table's new version; its folder."""
         version, pointer = _publish(spark, rows, self.store_root)
         self._made.append((time.monotonic(), version, pointer))
-        while len(self._made) > 1 and time.monotonic() - self._made[1][0] >= self.keep_seconds:
+        self.expire(spark, self.keep_seconds)
+        return version
+
+    def expire(self, spark: SparkSession, keep_seconds: float = 0) -> None:
+        """Remove this object's versions that were replaced ``keep_seconds`` ago or earlier."""
+        while len(self._made) > 1 and time.monotonic() - self._made[1][0] >= keep_seconds:
             _, old_version, old_pointer = self._made.pop(0)
             for folder in (old_pointer, old_version):  # nobody is sent to a version that is gone
                 path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
                 path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-        return version
+
+
+def replaced_versions(spark: SparkSession, store_root: str) -> list[str]:
+    """Folders of published versions that a newer one has replaced and nobody has removed."""
+    pointers = spark.read.schema(POINTER_SCHEMA).option("recursiveFileLookup", "true").json(f"{store_root}/_current")
+    return [r["path"] for r in pointers.orderBy(F.col("published_ns").desc()).collect()[1:]]
 
 
 def current_version(spark: SparkSession, store_root: str) -> str:

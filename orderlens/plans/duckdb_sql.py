@@ -513,3 +513,29 @@ MONITOR_HISTORY_RESTART_SQL = (
     f"SELECT run_id, batch_id, {', '.join(_METRICS)} FROM history UNION ALL "
     f"SELECT run_id, batch_id, {', '.join(_METRICS)} FROM counted ANTI JOIN history USING (run_id, batch_id)"
 )
+SCHEDULED_ORDER_LOAD_SQL = (
+    _PARSED_CTE
+    + f"SELECT {_FIELDS}, timezone('UTC', event_time) AS event_time, "
+    "timezone('UTC', to_timestamp(floor(epoch(\"timestamp\") / 3600) * 3600)) AS hour_start FROM clean "
+    "WHERE event_id NOT IN (SELECT event_id FROM stored_clean_orders WHERE event_id IS NOT NULL)"
+)
+PRODUCTS_ORDERED_TOGETHER_SQL = (
+    f"WITH basket AS (SELECT customer_id, product_id FROM ({STORED_CLEAN_REPAIR_SQL}) UNION "
+    f"SELECT customer_id, product_id FROM ({CLEAN_STORE_APPEND_SQL})), "
+    "buyers AS (SELECT product_id, count(*) AS n FROM basket GROUP BY 1), "
+    "pairs AS (SELECT a.product_id, b.product_id AS other_product_id, count(*) AS customers "
+    "FROM basket a JOIN basket b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id GROUP BY 1, 2 HAVING count(*) >= 2), "
+    "alike AS (SELECT p.*, customers / (x.n + y.n - customers) AS similarity FROM pairs p "
+    "JOIN buyers x ON x.product_id = p.product_id JOIN buyers y ON y.product_id = p.other_product_id), "
+    "ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY product_id "
+    "ORDER BY similarity DESC, customers DESC, other_product_id) AS INTEGER) AS rank FROM alike) "
+    "SELECT product_id, rank, other_product_id, customers, similarity FROM ranked WHERE rank <= 5"
+)
+CUSTOMER_ERASURE_SQL = (
+    _PARSED_CTE
+    + "SELECT 'clean' AS store, 'CUST-1' AS customer_id, (SELECT count(*) FROM stored_clean_orders WHERE customer_id = 'CUST-1') + "
+    "(SELECT count(*) FROM clean WHERE customer_id = 'CUST-1' "
+    "AND event_id NOT IN (SELECT event_id FROM stored_clean_orders WHERE event_id IS NOT NULL)) AS erased "
+    "UNION ALL SELECT 'quarantine', 'CUST-1', count(*) FROM validated WHERE is_bad_record AND (customer_id = 'CUST-1' "
+    "OR decode(key) = 'CUST-1' OR (NOT ok AND regexp_matches(t, '(^|[^A-Za-z0-9])CUST-1([^A-Za-z0-9]|$)')))"
+)

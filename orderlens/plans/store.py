@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import dated_store, recovery, sales_mart, store
+from orderlens.operators import baskets, dated_store, erasure, recovery, sales_mart, scheduled_load, store
 from orderlens.plans.orders import clean_orders_of, valid_with_arrival, validated_messages
 from orderlens.plans.reporting import in_utc
 from orderlens.sources import tables
@@ -94,3 +96,49 @@ def daily_sales_mart(spark: SparkSession, directory: str) -> DataFrame:
     sales_mart.write_days(sales_mart.daily_sales(store.repair_store(stored).select(*needed).unionByName(new)), path)
     columns = ["day", "category", "city", "orders", "paid_orders", "paid_sales", "unpaid_sales"]
     return spark.read.schema(sales_mart.MART_SCHEMA).parquet(path).select(*columns)
+
+
+@in_utc
+def customer_erasure(spark: SparkSession, directory: str, customer_ids: Sequence[str] = ("CUST-1",)) -> DataFrame:
+    """Erase customers from a working copy of the clean store and the quarantine; rows erased per store and customer.
+
+    Afterwards the topic is appended to the store once more, which brings nothing of theirs back.
+    """
+    root = new_work_dir(spark, "customer_erasure")
+    clean, quarantine = store.Publisher(f"{root}/clean"), store.Publisher(f"{root}/quarantine")
+    orders = clean_orders_of(spark, directory)
+    store.append_to_store(spark, orders, clean.publish(spark, tables.stored_clean_orders(spark, directory)))
+    rejected = validated_messages(spark, directory, recovery.QUARANTINED).where("is_bad_record")
+    quarantine.publish(spark, rejected.select(*recovery.QUARANTINED))
+    counts, _ = erasure.erase_customers(spark, customer_ids, clean, quarantine, f"{root}/erased")
+    again = erasure.without_erased(orders, erasure.read_erased(spark, f"{root}/erased"))
+    store.append_to_store(spark, again, store.current_version(spark, clean.store_root))
+    return counts
+
+
+@in_utc
+def products_ordered_together(spark: SparkSession, directory: str, k: int = 5, min_customers: int = 2) -> DataFrame:
+    """For each product, the ``k`` products most often ordered by the same customers."""
+    new_work_dir(spark, "products")  # makes the session's checkpoint folder known
+    needed = ["event_id", "customer_id", "product_id"]
+    stored = tables.stored_clean_orders(spark, directory)
+    new = store.rows_to_append(clean_orders_of(spark, directory, needed), stored, columns=needed)
+    return baskets.ordered_together(store.repair_store(stored).select(*needed).unionByName(new), k, min_customers)
+
+
+@in_utc
+def scheduled_order_load(spark: SparkSession, directory: str, hours: Sequence[int] | None = None) -> DataFrame:
+    """Load the topic hour by hour next to the stored clean orders; the rows loaded, with their hour.
+
+    ``hours`` are the runs, as hours since the epoch. By default every hour with messages has
+    one, but the first comes last, as if caught up, and is then repeated.
+    """
+    root = new_work_dir(spark, "scheduled_load")
+    messages, stored = tables.order_messages(spark, directory), tables.stored_clean_orders(spark, directory)
+    if hours is None:
+        found = sorted(r[0] for r in messages.select(scheduled_load.hour_of("timestamp")).distinct().collect())
+        hours = [*found[1:], *found[:1], *found[:1]]
+    scheduled_load.new_load(spark, root)
+    for hour in hours:
+        scheduled_load.load_hour(spark, messages, stored, root, hour)
+    return scheduled_load.read_loaded(spark, root)

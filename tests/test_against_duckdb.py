@@ -65,6 +65,9 @@ CASES = {
     "clean_store_compaction": (store.clean_store_compaction, duckdb_sql.CLEAN_STORE_PARTITIONED_SQL),
     "dropped_order_recovery": (store.dropped_order_recovery, duckdb_sql.DROPPED_ORDER_RECOVERY_SQL),
     "daily_sales_mart": (store.daily_sales_mart, duckdb_sql.DAILY_SALES_MART_SQL),
+    "customer_erasure": (store.customer_erasure, duckdb_sql.CUSTOMER_ERASURE_SQL),
+    "products_ordered_together": (store.products_ordered_together, duckdb_sql.PRODUCTS_ORDERED_TOGETHER_SQL),
+    "scheduled_order_load": (store.scheduled_order_load, duckdb_sql.SCHEDULED_ORDER_LOAD_SQL),
     "quality_alerts": (metrics.quality_alerts, duckdb_sql.QUALITY_ALERTS_SQL),
     "replay_topic": (streams.replay_topic, duckdb_sql.REPLAY_TOPIC_SQL),
     "tail_topic": (streams.tail_topic, duckdb_sql.TAIL_TOPIC_SQL),
