@@ -99,7 +99,7 @@ def meetings(held: Presence, labels: np.ndarray, rank: int, rounds: int = 30) ->
     return out
 
 
-def fit(text: np.ndarray, term: np.ndarray, labels: np.ndarray, terms: np.ndarray, rank: int = 4, rounds: int = 150, penalty: float = 0.17) -> FactorizationMachine:
+def fit(text: np.ndarray, term: np.ndarray, labels: np.ndarray, terms: np.ndarray, rank: int = 4, rounds: int = 150, penalty: float = 0.04) -> FactorizationMachine:
     """Fit by full-batch Adam on logistic loss; ``text`` and ``term`` say which text holds which term.
 
     First a penalty on weights and on whole vectors brings those of terms that tell
