@@ -99,18 +99,20 @@ def meetings(held: Presence, labels: np.ndarray, rank: int, rounds: int = 30) ->
     return out
 
 
-def fit(text: np.ndarray, term: np.ndarray, labels: np.ndarray, terms: np.ndarray, rank: int = 4, rounds: int = 150, penalty: float = 0.04) -> FactorizationMachine:
+def fit(text: np.ndarray, term: np.ndarray, labels: np.ndarray, terms: np.ndarray, rank: int = 4, rounds: int = 150, penalty: float = 0.04, pair_penalty: float = 0.4) -> FactorizationMachine:
     """Fit by full-batch Adam on logistic loss; ``text`` and ``term`` say which text holds which term.
 
     First a penalty on weights and on whole vectors brings those of terms that tell
     nothing, alone or with others, to zero. The rest are then fitted longer with a tenth of it.
+    Vectors have a penalty of their own, ``pair_penalty``, as there are far more pairs than terms
+    and they fit chance more easily.
     """
     n, d = len(labels), len(terms)
     share = np.clip(labels.mean() if n else 0.5, 1 / (n + 2), 1 - 1 / (n + 2))
     bias, theta = float(np.log(share / (1 - share))), np.zeros((d, 1 + rank), np.float32)
     if d:
         theta[:, 1:] = meetings(Presence(text, term, n, d), labels, rank)
-    for first, shrink in ((True, penalty / np.sqrt(n + 1)), (False, 0.1 * penalty / np.sqrt(n + 1))):
+    for first, shrink in ((True, 1 / np.sqrt(n + 1)), (False, 0.1 / np.sqrt(n + 1))):
         used = np.flatnonzero(theta.any(axis=1) | first)
         if not len(used):
             break
@@ -133,9 +135,9 @@ def fit(text: np.ndarray, term: np.ndarray, labels: np.ndarray, terms: np.ndarra
             var = 0.99 * var + 0.01 * gradient**2
             rate = 0.05 / (np.sqrt(var / (1 - 0.99**step)) + 1e-4)
             theta -= free * rate * mean / (1 - 0.9**step)
-            theta[:, 0] = np.sign(theta[:, 0]) * np.maximum(np.abs(theta[:, 0]) - rate[:, 0] * shrink, 0)
+            theta[:, 0] = np.sign(theta[:, 0]) * np.maximum(np.abs(theta[:, 0]) - rate[:, 0] * penalty * shrink, 0)
             length = np.sqrt((theta[:, 1:] ** 2).sum(1))
-            theta[:, 1:] *= np.maximum(1 - rate[:, 1:].mean(1) * 0.5 * shrink / np.maximum(length, 1e-9), 0)[:, None]
+            theta[:, 1:] *= np.maximum(1 - rate[:, 1:].mean(1) * pair_penalty * shrink / np.maximum(length, 1e-9), 0)[:, None]
             bias -= 0.2 * float(error.sum())
     kept = theta.any(axis=1)
     return FactorizationMachine(terms[kept], bias, theta[kept, 0].astype(float), theta[kept, 1:].astype(float))
