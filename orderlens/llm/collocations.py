@@ -9,7 +9,7 @@ The search works on relations, one phrase length after the other:
 3. Before phrases grow by a word, a semi-join keeps the occurrences of frequent ones.
 
 Occurrences never leave the task that reads them. Only groups are shuffled, each counted
-within its task first, so a very common phrase costs one row per task. The semi-join is a
+within its block first, so a very common phrase costs one entry per block. The semi-join is a
 filter of fixed size: it keeps every frequent phrase, and the few others that it lets
 through fall to the next count.
 
@@ -20,7 +20,8 @@ a frequent one, all words get new ids.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,9 @@ NO_LANGUAGE = "und"
 FILTER_BITS = 1 << 27  # 16 MB
 BLOCK_BYTES = 1 << 20  # texts are read in blocks of about this size
 BLOCK_WORDS = 1 << 18  # and the relation in blocks of so many occurrences
+WORD_ROWS = 1 << 18  # a task adds up its words in a table of about this many rows
+BATCH_ROWS = 1 << 16
+PARTS_BITS = 12  # phrases are counted in 4,096 parts by their hash, each in memory by itself
 
 PIECE_ENDS = np.zeros(256, bool)
 PIECE_ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -78,20 +82,40 @@ def _languages(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column("lang_hash").to_numpy().view(np.uint64)
 
 
+def _added_up(blocks: list[pa.Table]) -> pa.Table:
+    """Word counts of several blocks, one row per word."""
+    counts = pa.concat_tables(blocks).group_by(["w0", "lang", "word"], use_threads=False).aggregate([("n", "sum")])
+    return counts.rename_columns([c.removesuffix("_sum") for c in counts.column_names]).select(["w0", "lang", "word", "n"]).combine_chunks()
+
+
 def count_words(texts: DataFrame, seed: int) -> DataFrame:
     """(w0, lang, word, n): occurrences of every word of every language, with the word's id."""
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
             for row, data, starts, ends, bounds, ids, _ in _word_ids(batch.column("text"), _languages(batch), seed):
                 distinct, first, n = np.unique(ids, return_index=True, return_counts=True)
                 found = [data[s:e].tobytes() for s, e in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
                 owner = row + np.searchsorted(bounds, first, "right") - 1
-                yield pa.RecordBatch.from_arrays(
+                yield pa.table(
                     [pa.array(distinct.view(np.int64)), batch.column("lang").take(pa.array(owner)), pa.array(found, pa.binary()).cast(pa.string()), pa.array(n)],
                     ["w0", "lang", "word", "n"],
                 )
 
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for block in blocks(batches):
+            held.append(block)
+            rows += len(block)
+            if rows >= 2 * WORD_ROWS:
+                held = [_added_up(held)]
+                rows = len(held[0])
+                if rows >= WORD_ROWS:
+                    yield from held[0].to_batches(BATCH_ROWS)
+                    held, rows = [], 0
+        if held:
+            yield from _added_up(held).to_batches(BATCH_ROWS)
+
     counted = texts.mapInArrow(scan, "w0 bigint, lang string, word string, n bigint")
     return counted.groupBy("w0", "lang", "word").agg(F.sum("n").alias("n"))
 
@@ -138,13 +162,30 @@ def occurrences(texts: DataFrame, frequent: np.ndarray, seed: int) -> DataFrame:
     return texts.mapInArrow(scan, "words binary")
 
 
-def count_phrases(relation: DataFrame, size: int, frequent: np.ndarray | None, min_count: int) -> DataFrame:
-    """(w0, w1..., n) for phrases of ``size`` words that occur ``min_count`` times or more.
+def _equal_phrases(columns: list[np.ndarray], n: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Distinct phrases in the order of their hashes, with the sums of ``n``: (hashes, columns, sums)."""
+    hashes = _phrase_hash(columns)
+    order = np.argsort(hashes)
+
+    def first_of_each() -> tuple[np.ndarray, np.ndarray]:
+        same_hash = hashes[order[1:]] == hashes[order[:-1]]
+        return same_hash, np.logical_and.reduce([same_hash, *[c[order[1:]] == c[order[:-1]] for c in columns]])
+
+    same_hash, same = first_of_each()
+    if (same_hash != same).any():  # different phrases share a hash
+        order = np.lexsort([*columns, hashes])
+        _, same = first_of_each()
+    starts = np.flatnonzero(np.append(True, ~same)[: len(order)])
+    first = order[starts]
+    return hashes[first], [c[first] for c in columns], np.add.reduceat(n[order], starts) if len(starts) else n[:0]
+
+
+def packed_phrases(relation: DataFrame, size: int, frequent: np.ndarray | None) -> DataFrame:
+    """(part, phrases): the phrases of ``size`` words with their counts, packed per block and part of the hashes.
 
     ``frequent`` is the filter of phrases that are one word shorter; both a phrase's
     beginning and its end must pass it. Single words have passed theirs already.
     """
-    names = [f"w{i}" for i in range(size)]
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,10 +202,41 @@ def count_phrases(relation: DataFrame, size: int, frequent: np.ndarray | None, m
                 if frequent is not None:
                     kept[kept] = _passes(frequent, [s[kept] for s in shorter])
                 at = np.flatnonzero(kept[:-1] & kept[1:])
-                yield pa.RecordBatch.from_arrays([pa.array(ids[at + i].view(np.int64)) for i in range(size)], names)
+                if len(at):
+                    yield packs([ids[at + i] for i in range(size)])
+
+    def packs(columns: list[np.ndarray]) -> pa.RecordBatch:
+        hashes, columns, n = _equal_phrases(columns, np.ones(len(columns[0]), np.int64))
+        part, first = np.unique(hashes >> np.uint64(64 - PARTS_BITS), return_index=True)
+        offsets = np.append(first, len(hashes)) * 8 * (size + 1)
+        data = np.column_stack([*columns, n.view(np.uint64)])
+        packed = pa.Array.from_buffers(pa.large_binary(), len(part), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
+        return pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), packed.cast(pa.binary())], ["part", "phrases"])
+
+    return relation.mapInArrow(extend, "part int, phrases binary")
+
+
+def count_phrases(relation: DataFrame, size: int, frequent: np.ndarray | None, min_count: int) -> DataFrame:
+    """(w0, w1..., n) for the :func:`packed_phrases` that occur ``min_count`` times or more.
+
+    Most phrases are rare, so there are nearly as many as occurrences. Shuffled in packs
+    and counted part by part, they never become rows.
+    """
+    names = [f"w{i}" for i in range(size)]
+
+    def counted(packed: list[bytes]) -> pa.RecordBatch:
+        rows = np.frombuffer(b"".join(packed), np.uint64).reshape(-1, size + 1)
+        _, columns, n = _equal_phrases([rows[:, i] for i in range(size)], rows[:, size].view(np.int64))
+        enough = n >= min_count
+        return pa.RecordBatch.from_arrays([*[pa.array(c[enough].view(np.int64)) for c in columns], pa.array(n[enough])], [*names, "n"])
+
+    def count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((p, b) for batch in batches for p, b in zip(batch.column("part").to_pylist(), batch.column("phrases").to_pylist(), strict=True))
+        for _, packed in groupby(rows, itemgetter(0)):
+            yield counted([b for _, b in packed])
 
-    grown = relation.mapInArrow(extend, ", ".join(f"{n} bigint" for n in names))
-    return grown.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
+    packed = packed_phrases(relation, size, frequent).repartition("part").sortWithinPartitions("part")
+    return packed.mapInArrow(count_parts, ", ".join(f"{n} bigint" for n in [*names, "n"]))
 
 
 def _scored(groups: dict[int, DataFrame], size: int) -> DataFrame:

@@ -167,3 +167,21 @@ def test_filter_keeps_every_frequent_phrase(spark):
     frequent = collocations.frequent_filter(groups, 2)
     assert collocations._passes(frequent, columns).all()
     assert collocations._passes(frequent, columns[::-1]).mean() < 0.01
+
+
+def test_phrases_are_shuffled_in_packs(spark):
+    rng = np.random.default_rng(3)
+    texts = [np.concatenate([[0], rng.integers(1, 400, 2000)]).astype(np.uint64) for _ in range(40)]
+    relation = spark.createDataFrame([(bytearray(t.tobytes()),) for t in texts], "words binary").repartition(3)
+    want = Counter(pair for t in texts for pair in zip(t[1:-1].tolist(), t[2:].tolist()))
+    found = collocations.count_phrases(relation, 2, None, 4)
+    assert {(r["w0"], r["w1"]): r["n"] for r in found.collect()} == {p: n for p, n in want.items() if n >= 4}
+    # A row per phrase would send nearly every occurrence by itself.
+    assert collocations.packed_phrases(relation, 2, None).count() <= 3 * (1 << collocations.PARTS_BITS) < len(want)
+
+
+def test_phrases_that_share_a_hash_stay_apart(monkeypatch):
+    monkeypatch.setattr(collocations, "_phrase_hash", lambda columns: columns[0] % np.uint64(2))
+    columns = [np.array(c, np.uint64) for c in ([1, 3, 1, 2, 3, 1], [5, 5, 5, 5, 5, 6])]
+    _, (first, second), n = collocations._equal_phrases(columns, np.array([1, 1, 1, 1, 4, 1]))
+    assert sorted(zip(first.tolist(), second.tolist(), n.tolist())) == [(1, 5, 2), (1, 6, 1), (2, 5, 1), (3, 5, 5)]
