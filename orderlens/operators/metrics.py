@@ -91,10 +91,11 @@ def add_records(records: DataFrame, path: str) -> None:
     """Add the records of batches that the history at ``path`` doesn't hold yet.
 
     A record is known by its run and batch, so a batch that is counted again after a
-    crash adds and changes nothing. All records of one call share a file.
+    crash adds and changes nothing. All records of one call share a file. Its task is sent the
+    finished records; it doesn't count them, which would take the memory of all counting tasks.
     """
     held = read_records(records.sparkSession, path).select(*RECORD_KEYS)
-    records.join(held, RECORD_KEYS, "left_anti").coalesce(1).write.mode("append").parquet(path)
+    records.join(held, RECORD_KEYS, "left_anti").repartition(1).write.mode("append").parquet(path)
 
 
 def bad_data_percent(metrics: DataFrame) -> DataFrame:

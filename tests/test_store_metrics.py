@@ -194,3 +194,18 @@ def test_history_of_chosen_metrics(spark, sf_small):
 
     names = ["raw_record_count", "bad_record_count"]
     assert {r.metric for r in queries.metrics_history_series(spark, sf_small, names).select("metric").distinct().collect()} == set(names)
+
+
+def test_records_are_counted_in_their_own_tasks(spark, scratch):
+    def count(batches):
+        import pyarrow as pa
+        from pyspark import TaskContext
+
+        for batch in batches:
+            task = pa.array([TaskContext.get().taskAttemptId()] * batch.num_rows, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), task], ["batch_id", "raw_record_count"])
+
+    counted = spark.range(0, 6, 1, 6).mapInArrow(count, "batch_id bigint, raw_record_count bigint")
+    metrics.add_records(counted.withColumn("run_id", F.lit("run")), f"{scratch}/metrics")
+    written = spark.read.parquet(f"{scratch}/metrics")
+    assert written.select("raw_record_count").distinct().count() == 6 and len(written.inputFiles()) == 1
