@@ -88,9 +88,12 @@ def prepare_compaction(spark: SparkSession, root: str, day, folders: list[str],
     wanted = max(1, -(-(files[1] or 0) // file_bytes))
     if files[0] <= wanted:
         return None
-    # Ranges of ids spread a large day over tasks; each writes one file.
-    packed = rows.select(*DATED_SCHEMA.names).repartitionByRange(wanted, "event_id")
-    return day, [_write(packed, root)[day]], sorted(folders)
+    # Ranges of ids spread a large day over tasks; each writes one file. The rows go straight into
+    # the date's folder, as a write by date would first sort a whole file's rows in memory.
+    folder = f"write={uuid.uuid4().hex}/event_date={day}"
+    packed = rows.select(*CLEAN_SCHEMA.names).repartitionByRange(wanted, "event_id")
+    packed.write.mode("errorifexists").parquet(f"{root}/data/{folder}")
+    return day, [folder], sorted(folders)
 
 
 def compact(spark: SparkSession, root: str, event_date: str | None = None, file_bytes: int = FILE_BYTES) -> int:

@@ -8,6 +8,7 @@ import os
 import random
 
 from conftest import envelope_df
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from test_recovery import Number, read_json
 
@@ -48,6 +49,15 @@ def test_compaction_of_one_date_leaves_the_others(spark, scratch):
     assert len(ids(dated_store.read_dated(spark, scratch))) == 185
 
 
+def test_compaction_does_not_sort_the_rows_of_a_date(spark, scratch, monkeypatch):
+    dated_store.append_dated(clean_rows(spark, 40).repartition(4), scratch)
+    rows = ids(dated_store.read_dated(spark, scratch))
+    # A write by date sorts all rows of a task by it.
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: 1 / 0)
+    assert dated_store.compact(spark, scratch) == 3
+    assert ids(dated_store.read_dated(spark, scratch)) == rows
+
+
 def test_a_stop_before_publishing_and_two_compactions_at_once(spark, scratch):
     dated_store.append_dated(clean_rows(spark, 40, days=1).repartition(4), scratch)
     rows = ids(dated_store.read_dated(spark, scratch))
