@@ -73,6 +73,14 @@ def read_rejected(spark: SparkSession, root: str) -> DataFrame:
     return quality.quarantine_rows(_read(spark, root, "messages", list(last.values()), CHECKED_SCHEMA))
 
 
+def _with_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """``rows`` whose event id is in ``ids`` ("left_semi") or isn't ("left_anti").
+
+    Merged, as ids grow with the load: each broadcast of them would pass through the driver in every run.
+    """
+    return rows.join(ids.select("event_id").hint("merge"), "event_id", how)
+
+
 def load_hour(spark: SparkSession, messages: DataFrame, stored: DataFrame, root: str, hour: int) -> None:
     """Load one hour of ``messages``: orders whose event id ``stored`` lacks, and rejected messages.
 
@@ -85,15 +93,15 @@ def load_hour(spark: SparkSession, messages: DataFrame, stored: DataFrame, root:
     checked.write.mode("errorifexists").partitionBy("is_bad_record").parquet(f"{root}/messages/run={run}")
 
     parsed = spark.read.schema(checked.schema).parquet(f"{root}/messages/run={run}")
-    first = first_arrival(quality.valid_rows(parsed, keep=ARRIVAL_ORDER)).join(stored.select("event_id"), "event_id", "left_anti")
+    first = _with_ids(first_arrival(quality.valid_rows(parsed, keep=ARRIVAL_ORDER)), stored, "left_anti")
     loaded = _loaded(spark, root, log, but=hour)
-    own = first.join(loaded.where(F.col("hour") < hour).select("event_id"), "event_id", "left_anti")
+    own = _with_ids(first, loaded.where(F.col("hour") < hour), "left_anti")
     later, changed = loaded.where(F.col("hour") > hour), []
     if any(w.hour > hour for r in log for w in r.written):  # else it is the newest hour, as usual
-        changed = [r.hour for r in later.join(first.select("event_id"), "event_id", "left_semi").select("hour").distinct().collect()]
+        changed = [r.hour for r in _with_ids(later, first, "left_semi").select("hour").distinct().collect()]
     rows = own.select(*CLEAN_COLUMNS, F.lit(hour).alias("hour"))
     if changed:
-        rows = rows.unionByName(later.where(F.col("hour").isin(changed)).join(first.select("event_id"), "event_id", "left_anti"))
+        rows = rows.unionByName(_with_ids(later.where(F.col("hour").isin(changed)), first, "left_anti"))
     rows.write.mode("errorifexists").partitionBy("hour").parquet(f"{root}/orders/run={run}")
 
     filled = {r.hour for r in spark.read.schema(LOADED_SCHEMA).parquet(f"{root}/orders/run={run}").select("hour").distinct().collect()}

@@ -128,3 +128,11 @@ def test_products_ordered_together_against_a_plain_count(spark):
         found = baskets.ordered_together(rows, k=4, min_customers=least)
         assert normalize([tuple(r) for r in found.collect()]) == normalize(want)
     assert baskets.ordered_together(rows.where(F.lit(False))).count() == 0
+
+
+def test_ids_of_a_load_are_not_broadcast(spark):
+    rows, ids = clean_rows(spark, [("a", "C-1"), ("b", "C-2")]), clean_rows(spark, [("a", "C-1")])
+    for how, left in (("left_anti", ["b"]), ("left_semi", ["a"])):
+        found = scheduled_load._with_ids(rows, ids, how)
+        assert [r["event_id"] for r in found.collect()] == left
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
