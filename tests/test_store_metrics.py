@@ -206,6 +206,8 @@ def test_records_are_counted_in_their_own_tasks(spark, scratch):
             yield pa.RecordBatch.from_arrays([batch.column("id"), task], ["batch_id", "raw_record_count"])
 
     counted = spark.range(0, 6, 1, 6).mapInArrow(count, "batch_id bigint, raw_record_count bigint")
-    metrics.add_records(counted.withColumn("run_id", F.lit("run")), f"{scratch}/metrics")
+    for run in ("first", "second"):
+        metrics.add_records(counted.withColumn("run_id", F.lit(run)), f"{scratch}/metrics")
     written = spark.read.parquet(f"{scratch}/metrics")
-    assert written.select("raw_record_count").distinct().count() == 6 and len(written.inputFiles()) == 1
+    assert written.where("run_id = 'second'").select("raw_record_count").distinct().count() == 6
+    assert written.count() == 12 and len(written.inputFiles()) == 2
