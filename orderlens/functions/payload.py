@@ -32,6 +32,8 @@ TEXT_FIELDS = tuple(f.name for f in ORDER_SCHEMA.fields if isinstance(f.dataType
 # A number with a fraction or an exponent in a field that is read as text.
 FRACTION = r"-?[0-9]+(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?|[eE][+-]?[0-9]+)"
 FRACTION_IN_TEXT_FIELD = rf'"(?:{"|".join(TEXT_FIELDS)})"\s*:\s*{FRACTION}'
+# Such a number after any name but an amount's. It is far quicker to look for, and few payloads have one.
+FRACTION_ELSEWHERE = rf':(?=\s*-?[0-9]+[.eE])(?<!"(?:{"|".join(AMOUNTS)})":)'
 
 
 def payload_text(value: Column | str = "value") -> Column:
@@ -47,12 +49,12 @@ def _wrapped(text: Column, schema: T.StructType) -> Column:
 def _is_one_object(text: Column, parsed: Column) -> Column:
     """True when the text held exactly one complete JSON object."""
     trimmed = F.btrim(text, F.lit(JSON_WHITESPACE))
-    return (
-        (F.size(parsed) == 1)
-        & parsed.getItem(0).isNotNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-    )
+
+    def in_braces(c: Column) -> Column:
+        return c.startswith("{") & c.endswith("}")
+
+    # Trimming reads the whole text, so it is left to payloads that need it.
+    return (F.size(parsed) == 1) & parsed.getItem(0).isNotNull() & (in_braces(text) | in_braces(trimmed))
 
 
 def _amount(text: Column, item: Column, name: str) -> Column:
@@ -61,10 +63,10 @@ def _amount(text: Column, item: Column, name: str) -> Column:
     return F.coalesce(item.getField(name), word.try_cast("double"))
 
 
-def _text_field(text: Column, item: Column, name: str) -> Column:
-    """A text field that keeps the JSON text of a number with a fraction, which Spark would rewrite."""
-    number = F.regexp_extract(text, rf'"{name}"\s*:\s*({FRACTION})', 1)
-    return F.when(number != "", number).otherwise(item.getField(name))
+def fractions_as_written(text: Column) -> Column:
+    """Per text field, the JSON text of a number with a fraction, which Spark would rewrite; null if no field has one."""
+    found = F.struct(*[F.nullif(F.regexp_extract(text, rf'"{n}"\s*:\s*({FRACTION})', 1), F.lit("")).alias(n) for n in TEXT_FIELDS])
+    return F.when(text.rlike(FRACTION_ELSEWHERE) & text.rlike(FRACTION_IN_TEXT_FIELD), found)
 
 
 def wrapped_orders(text: Column) -> Column:
@@ -72,28 +74,26 @@ def wrapped_orders(text: Column) -> Column:
     return _wrapped(text, ORDER_SCHEMA)
 
 
-def strict_order_struct(text: Column, parsed: Column | None = None) -> Column:
+def strict_order_struct(text: Column, parsed: Column | None = None, fractions: Column | None = None) -> Column:
     """The order struct parsed from ``text``, or null when the text is not one JSON object.
 
     Returns a struct with the fourteen order fields. Fields that are absent,
-    JSON null or of the wrong type are null. ``parsed`` may pass in
-    :func:`wrapped_orders` of the text, computed in an earlier projection.
+    JSON null or of the wrong type are null. ``parsed`` and ``fractions`` may pass in
+    :func:`wrapped_orders` and :func:`fractions_as_written` of the text, computed in an
+    earlier projection; the code for each row then stays small enough to be compiled.
     """
     if parsed is None:
         parsed = _wrapped(text, ORDER_SCHEMA)
+    if fractions is None:
+        fractions = fractions_as_written(text)
     item = parsed.getItem(0)
 
-    def order(text_field) -> Column:
-        return F.struct(
-            *[
-                (_amount(text, item, n) if n in AMOUNTS else text_field(n) if n in TEXT_FIELDS else item.getField(n)).alias(n)
-                for n in ORDER_SCHEMA.names
-            ]
-        )
-
-    # One pattern test per message decides if the text fields need a closer look.
-    kept = F.when(text.rlike(FRACTION_IN_TEXT_FIELD), order(lambda n: _text_field(text, item, n))).otherwise(order(item.getField))
-    return F.when(_is_one_object(text, parsed), kept)
+    def value(name: str) -> Column:
+        if name in AMOUNTS:
+            return _amount(text, item, name)
+        return F.coalesce(fractions.getField(name), item.getField(name)) if name in TEXT_FIELDS else item.getField(name)
+
+    return F.when(_is_one_object(text, parsed), F.struct(*[value(n).alias(n) for n in ORDER_SCHEMA.names]))
 
 
 def wrapped_order_text(text: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.payload import (
+    fractions_as_written,
     payload_text,
     strict_order_struct,
     strict_text_struct,
@@ -40,8 +41,8 @@ def parse_orders(messages: DataFrame, keep: Sequence[str] = MESSAGE_ID_COLUMNS)
     # The fields come out of a generator, which the optimizer neither merges with
     # later projections nor lets row filters pass, so the payload is parsed once
     # per message whatever is selected or filtered afterwards.
-    read = staged.select(*keep, text, wrapped_orders(F.col(text)).alias("_parsed"))
-    order = strict_order_struct(F.col(text), F.col("_parsed"))
+    read = staged.select(*keep, text, wrapped_orders(F.col(text)).alias("_parsed"), fractions_as_written(F.col(text)).alias("_fractions"))
+    order = strict_order_struct(F.col(text), F.col("_parsed"), F.col("_fractions"))
     return read.select(*keep, F.inline_outer(F.array(order))).withColumn("event_time", parse_event_time("event_timestamp"))
 
 
@@ -57,12 +58,13 @@ def parse_order_text(messages: DataFrame, keep: Sequence[str] = MESSAGE_ID_COLUM
         *keep,
         "payload",
         wrapped_orders(text).alias("_parsed"),
+        fractions_as_written(text).alias("_fractions"),
         wrapped_order_text(text).alias("_parsed_text"),
     )
     return read.select(
         *keep,
         "payload",
-        strict_order_struct(text, F.col("_parsed")).alias("order"),
+        strict_order_struct(text, F.col("_parsed"), F.col("_fractions")).alias("order"),
         strict_text_struct(text, F.col("_parsed_text")).alias("order_text"),
     )
 
@@ -88,8 +90,10 @@ def payload_problem(value: Column, order: Column) -> Column:
 
 def read_orders(messages: DataFrame, keep: Sequence[str] = MESSAGE_ID_COLUMNS) -> DataFrame:
     """The envelope columns in ``keep``, the payload's text and the struct ``order``, null unless it is one JSON object."""
-    read = messages.select(*keep, payload_text("value").alias("payload")).withColumn("_parsed", wrapped_orders(F.col("payload")))
-    return read.select(*keep, "payload", strict_order_struct(F.col("payload"), F.col("_parsed")).alias("order"))
+    text = F.col("payload")
+    staged = messages.select(*keep, payload_text("value").alias("payload"))
+    read = staged.select(*keep, text, wrapped_orders(text).alias("_parsed"), fractions_as_written(text).alias("_fractions"))
+    return read.select(*keep, text, strict_order_struct(text, F.col("_parsed"), F.col("_fractions")).alias("order"))
 
 
 def malformed_payloads(messages: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import math
 
+import pytest
 from conftest import envelope_df, order_json
 
 from orderlens.operators import codec
@@ -186,3 +187,18 @@ def test_row_filters_do_not_parse_again(spark, sf_small):
 
     plan = orders.valid_orders(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+@pytest.mark.parametrize(
+    ("payload", "order_id", "total"),
+    [
+        ('{"order_id": 1.50, "total_amount": 2.5}', "1.50", 2.5),
+        ('{"order_id" : -2E3, "total_amount" : 2.5}', "-2E3", 2.5),
+        ('{"total_amount": 2.50, "order_id": 7}', "7", 2.5),
+        (' \n{"total_amount": 2.5, "order_id": "A"}\t', "A", 2.5),
+        ('{"total_amount": 2.5, "order_id": "A"}]', None, None),
+    ],
+)
+def test_numbers_in_text_fields_keep_their_writing(spark, payload, order_id, total):
+    row = codec.parse_orders(envelope_df(spark, [payload])).first()
+    assert (row["order_id"], row["total_amount"]) == (order_id, total)
