@@ -19,6 +19,9 @@ EVENT_TIME_PATTERN = (
     r"^\s*(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?))?(Z|[+-]\d{2}:\d{2})?\s*$"
 )
 
+# The usual form, which needs no rewriting but a zone.
+PLAIN_EVENT_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+
 
 def parse_event_time(text: Column | str) -> Column:
     """Timestamp of an event-time text, or null when the text is not in an accepted form."""
@@ -32,4 +35,5 @@ def parse_event_time(text: Column | str) -> Column:
         F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
         F.when(zone == "", F.lit("Z")).otherwise(zone),
     )
-    return F.when(c.rlike(EVENT_TIME_PATTERN), iso.try_cast("timestamp"))
+    plain = F.concat(c, F.lit("Z")).try_cast("timestamp")
+    return F.when(c.rlike(PLAIN_EVENT_TIME), plain).when(c.rlike(EVENT_TIME_PATTERN), iso.try_cast("timestamp"))

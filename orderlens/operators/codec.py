@@ -38,12 +38,13 @@ def parse_orders(messages: DataFrame, keep: Sequence[str] = MESSAGE_ID_COLUMNS)
     """
     text = "_payload_text"
     staged = messages.select(*keep, payload_text("value").alias(text))
-    # The fields come out of a generator, which the optimizer neither merges with
-    # later projections nor lets row filters pass, so the payload is parsed once
-    # per message whatever is selected or filtered afterwards.
+    # The fields and the event time come out of generators, which the optimizer neither
+    # merges with later projections nor lets row filters pass, so the payload and its time
+    # are parsed once per message whatever is selected or filtered afterwards.
     read = staged.select(*keep, text, wrapped_orders(F.col(text)).alias("_parsed"), fractions_as_written(F.col(text)).alias("_fractions"))
     order = strict_order_struct(F.col(text), F.col("_parsed"), F.col("_fractions"))
-    return read.select(*keep, F.inline_outer(F.array(order))).withColumn("event_time", parse_event_time("event_timestamp"))
+    orders = read.select(*keep, F.inline_outer(F.array(order)))
+    return orders.select("*", F.explode(F.array(parse_event_time("event_timestamp"))).alias("event_time"))
 
 
 def parse_order_text(messages: DataFrame, keep: Sequence[str] = MESSAGE_ID_COLUMNS) -> DataFrame:

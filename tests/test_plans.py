@@ -36,3 +36,10 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
 def test_batch_join_is_an_equi_join_on_buckets(spark, sf_small):
     plan = plan_of(monitor.quality_report(spark, sf_small))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_payload_and_event_time_are_read_once(spark, sf_small):
+    plan = plan_of(orders.valid_orders(spark, sf_small))
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("RLIKE" in line for line in filters)
+    assert plan.count("from_json") == 1
