@@ -1,5 +1,7 @@
 """Physical plans: no Python in the hot path, pruned scans, bounded driver work."""
 
+import re
+
 import pytest
 
 from orderlens.plans import metrics, monitor, orders
@@ -43,3 +45,10 @@ def test_payload_and_event_time_are_read_once(spark, sf_small):
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert filters and not any("RLIKE" in line for line in filters)
     assert plan.count("from_json") == 1
+
+
+def test_code_for_each_message_is_small_enough_to_be_compiled(spark, sf_small):
+    plan = orders.valid_orders(spark, sf_small)._jdf.queryExecution()
+    code = spark._jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(plan, "codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000  # Java runs longer methods uncompiled
