@@ -6,12 +6,14 @@ over. Instead every window names an anchor, the short gram with the smallest has
 in it. Equal windows name equal anchors, so a window can only repeat if its
 anchor's gram does, and neighbouring windows mostly share one anchor. The steps:
 
-1. Collect the distinct anchor grams of each document and find those that occur again.
+1. Collect the distinct anchor grams of each document, each with its surroundings, and
+   find those that occur again. Half of a window's rest lies on one side of its anchor, so
+   a gram that has other surroundings on both sides elsewhere repeats no window.
 2. Around each such anchor, cut out the passage of all windows that name it.
 3. Passages meet by gram, where an operator of its own decides which windows repeat.
 4. The spans found go back to their documents.
 
-A gram brings at most one row per document to step 1, and copies of whole
+A gram brings one row per document and surroundings to step 1, and copies of whole
 documents are set aside before, so no key dominates. The text itself is shuffled
 once; all steps that need it read the same exchange.
 """
@@ -22,15 +24,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.text import prefix_sums, span_hashes
 
 NO_ID = -(1 << 63)  # stands for a null id, which sorts first
 
-#: Gram hashes are cut to 48 bits to shuffle less; grams that meet by chance cost a comparison and change no result.
-SPARE_BITS = np.uint64(16)
+#: An anchor's code has 32 bits for its gram and 16 for what stands on each side of it. Short hashes shuffle
+#: less; those that agree by chance cost a comparison and change no result.
+GRAM_SHIFT, SIDE_BITS = 32, 0xFFFF
 
 #: (first row, values to hash, text bounds, function that cuts out the bytes of [start, end)) per block of texts.
 Units = Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray, Callable[[int, int], bytes]]]]
@@ -46,7 +49,7 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchors(values: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, gram hash, first window, last window) for each anchor, over all windows that lie within one text."""
+    """(text, code, first window, last window) for each anchor, over all windows that lie within one text."""
     none = np.zeros(0, np.int64)
     if len(values) < window:
         return none, none, none, none
@@ -61,7 +64,11 @@ def anchors(values: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> t
     anchor = (chosen[start] & low).astype(np.int64)
     new = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
     first = start[new]
-    return text[first], (grams[anchor[new]] >> SPARE_BITS).view(np.int64), first, start[np.append(new[1:], len(start)) - 1]
+    owner, place, reach = text[first], anchor[new], (window - gram + 1) // 2
+    left = span_hashes(sums, np.maximum(place - reach, bounds[owner]), place + gram) & np.uint64(SIDE_BITS)
+    right = span_hashes(sums, place, np.minimum(place + gram + reach, bounds[owner + 1])) & np.uint64(SIDE_BITS)
+    codes = (grams[place] & ~low) | (left << np.uint64(16)) | right
+    return owner, codes.view(np.int64), first, start[np.append(new[1:], len(start)) - 1]
 
 
 def repeat_spans(
@@ -86,15 +93,15 @@ def repeat_spans(
     def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, values, bounds, _ in units(batch.column(2)):
-                text, grams, *_ = anchors(values, bounds, window, gram)
-                order = np.lexsort((grams, text))
-                text, grams = text[order], grams[order]
-                new = np.append(True, (text[1:] != text[:-1]) | (grams[1:] != grams[:-1]))[: len(text)]
-                at = np.flatnonzero(new)
-                again = np.diff(np.append(at, len(text))) > 1
+                text, codes, *_ = anchors(values, bounds, window, gram)
+                order = np.lexsort((codes, text))
+                text, codes = text[order], codes[order]
+                same_text = text[1:] == text[:-1]
+                at = np.flatnonzero(np.append(True, ~same_text | (codes[1:] != codes[:-1]))[: len(text)])
+                again = np.append(same_text & (codes[1:] >> GRAM_SHIFT == codes[:-1] >> GRAM_SHIFT), False)[at]
                 owner = pa.array(row + text[at])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(grams[at]), batch.column(0).take(owner), batch.column(1).take(owner), pa.array(again)], ["gram", "doc", "part", "again"]
+                    [pa.array(codes[at]), batch.column(0).take(owner), batch.column(1).take(owner), pa.array(again)], ["code", "doc", "part", "again"]
                 )
 
     def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,7 +110,8 @@ def repeat_spans(
             offsets = batch.column(3).offsets.to_numpy()
             wanted = batch.column(3).values.to_numpy()
             for row, values, bounds, cut in units(batch.column(2)):
-                text, grams, first, last = anchors(values, bounds, window, gram)
+                text, codes, first, last = anchors(values, bounds, window, gram)
+                grams = codes >> GRAM_SHIFT
                 chosen = []
                 for t, s, e in zip(np.arange(len(bounds) - 1), *(np.searchsorted(text, np.arange(len(bounds) - 1), side) for side in ("left", "right")), strict=True):
                     some = wanted[offsets[row + t] : offsets[row + t + 1]]
@@ -121,12 +129,20 @@ def repeat_spans(
                     ["gram", "doc", "part", "at", "passage"],
                 )
 
-    grams = own.select("doc", "part", "text").mapInArrow(list_grams, "gram bigint, doc bigint, part int, again boolean")
-    same = Window.partitionBy("gram")
-    shared = F.min("doc").over(same) != F.max("doc").over(same)
+    found = own.select("doc", "part", "text").mapInArrow(list_grams, "code bigint, doc bigint, part int, again boolean")
+    gram_of = F.shiftright("code", GRAM_SHIFT)
+    left, right = F.shiftright("code", 16).bitwiseAND(F.lit(SIDE_BITS)), F.col("code").bitwiseAND(F.lit(SIDE_BITS))
+    grams = found.repartition(gram_of).select("doc", "part", "again", gram_of.alias("gram"), left.alias("left"), right.alias("right"))
+
+    def elsewhere(side: str) -> Column:
+        alike = Window.partitionBy("gram", side)
+        return F.min("doc").over(alike) != F.max("doc").over(alike)
+
+    shared = elsewhere("left") | elsewhere("right")
     if within:
-        shared = shared | F.max("again").over(same)
-    wanted = grams.withColumn("shared", shared).where("shared").groupBy("doc", "part").agg(F.collect_list("gram").alias("grams"))
+        shared = shared | F.max("again").over(Window.partitionBy("gram"))
+    repeated = grams.withColumn("shared", shared).where("shared")
+    wanted = repeated.groupBy("doc", "part").agg(F.collect_list("gram").alias("grams"))
     spans = (
         own.join(wanted, ["doc", "part"])
         .select("doc", "part", "text", "grams")
