@@ -36,7 +36,7 @@ def _entry(entries: Column, name: str) -> Column:
     Of a repeated key the last value counts, as in parsing.
     """
     exact = F.filter(entries, lambda e: e["key"] == name)
-    alike = F.filter(entries, lambda e: F.translate(e["key"], UPPER, LOWER) == name)
+    alike = F.filter(entries, lambda e: e["lower_key"] == name)
     one_key = F.size(F.array_distinct(F.transform(alike, lambda e: e["key"]))) == 1
     return F.try_element_at(F.when(F.size(exact) > 0, exact).when(one_key, alike), F.lit(-1))
 
@@ -61,11 +61,14 @@ def mend_orders(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     text = F.col("_text")
     entries = F.coalesce(json_entries(text), json_entries(text, in_array=True))
+    # Keys are turned into lower case here, once each, as every field searches all of them.
+    entries = F.transform(entries, lambda e: e.withField("lower_key", F.translate(e["key"], UPPER, LOWER)))
     read = messages.select(*keep, payload_text("value").alias("_text")).select(*keep, entries.alias("_entries"))
     # One entry per field first, so that the searches are not repeated for every later use of a value.
     found = read.select(*keep, F.inline_outer(F.array(F.struct(*[_entry(F.col("_entries"), n).alias(n) for n, _ in ORDER_FIELDS]))))
-    order = found.select(*keep, *[_value(F.col(n), n, t).alias(n) for n, t in ORDER_FIELDS])
-    return order.withColumn("event_time", parse_event_time("event_timestamp"))
+    # The values and the event time come out of generators too, so each is read once, whatever uses it later.
+    order = found.select(*keep, F.inline_outer(F.array(F.struct(*[_value(F.col(n), n, t).alias(n) for n, t in ORDER_FIELDS]))))
+    return order.select("*", F.explode(F.array(parse_event_time("event_timestamp"))).alias("event_time"))
 
 
 def repair_quarantine(spark: SparkSession, store_path: str, quarantine: str) -> DataFrame:
@@ -77,9 +80,10 @@ def repair_quarantine(spark: SparkSession, store_path: str, quarantine: str) ->
     Returns the appended rows.
     """
     held = store.read_current(spark, quarantine, QUARANTINE_SCHEMA)
-    checked = quality.validate_orders(mend_orders(held, keep=QUARANTINED))
+    checked = quality.validate_orders(mend_orders(held, keep=QUARANTINED)).persist()  # mended once for both tables
     appended = store.append_to_store(spark, first_arrival(quality.valid_rows(checked, keep=ARRIVAL_ORDER)), store_path)
     store.rewrite_atomically(spark, checked.where("is_bad_record").select(*QUARANTINED), quarantine)
+    checked.unpersist()
     return appended
 
 

@@ -147,6 +147,26 @@ def test_a_second_repair_appends_nothing(spark, scratch):
     assert spark.read.parquet(f"{scratch}/clean").count() == good
 
 
+def test_each_quarantined_message_is_mended_once(spark, scratch, monkeypatch):
+    mended_rows, mend = spark.sparkContext.accumulator(0), recovery.mend_orders
+
+    def counted(messages, keep):
+        def count(batches):
+            for batch in batches:
+                mended_rows.add(batch.num_rows)
+                yield batch
+
+        rows = mend(messages, keep)
+        return rows.mapInArrow(count, rows.schema)
+
+    monkeypatch.setattr(recovery, "mend_orders", counted)
+    messages = envelope_df(spark, [s[0] for s in SLIPS])
+    store.rewrite_atomically(spark, messages.select(*recovery.QUARANTINED), f"{scratch}/quarantine")
+    spark.createDataFrame([], CLEAN_SCHEMA).write.parquet(f"{scratch}/clean")
+    assert recovery.repair_quarantine(spark, f"{scratch}/clean", f"{scratch}/quarantine").count() > 0
+    assert mended_rows.value == len(SLIPS)
+
+
 def test_dropped_orders_against_a_plain_loop(spark):
     """Reused ids, late resends, nulls and NaN in made-up rows."""
     base = dt.datetime(2026, 11, 2)
