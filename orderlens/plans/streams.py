@@ -43,14 +43,14 @@ def _parallelism(spark: SparkSession) -> int:
 @contextmanager
 def _state(spark: SparkSession):
     """Start queries in this block with state in RocksDB and a state partition per core."""
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider)
+    before = {key: spark.conf.get(key, None) for key in jobs.ROCKSDB_STATE}
     jobs.use_rocksdb_state(spark)
     try:
         with jobs.state_partitions(spark, _parallelism(spark)):
             yield
     finally:
-        spark.conf.set(provider, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def _archive_stream(spark: SparkSession, directory: str) -> DataFrame:

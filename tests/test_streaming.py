@@ -6,6 +6,7 @@ import json
 import os
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from conftest import envelope_df, order_json
 from pyspark.sql import functions as F
@@ -339,6 +340,34 @@ def test_running_totals_count_the_first_arrival_of_a_reused_id(spark, scratch, t
     assert [(r[0], float(r[1]), r[2]) for r in rows] == [("Books", 3.25, 2)]
 
 
+def test_first_rows_are_found_without_sorting_all_rows_for_each_batch(monkeypatch):
+    """Made-up rows: 3000 ids, twice each, the later copy first."""
+    ids = [f"e{i % 3000}" for i in range(6000)]
+    columns = {"event_id": ids, "timestamp": list(range(6000, 0, -1)), "partition": [0] * 6000, "offset": list(range(6000)), "topic": ["t"] * 6000}
+    seen, first_rows = [], jobs._first_rows
+
+    def counted(rows, order):
+        seen.append(len(rows))
+        return first_rows(rows, order)
+
+    monkeypatch.setattr(jobs, "_first_rows", counted)
+    found = pa.Table.from_batches(jobs.earliest_rows(iter(pa.table(columns).to_batches(max_chunksize=20))))
+    assert found.column("event_id").to_pylist() == sorted(set(ids))
+    assert set(found.column("timestamp").to_pylist()) == set(range(1, 3001))
+    assert sum(seen) < 4 * 6000
+    assert list(jobs.earliest_rows(iter([]))) == []
+
+
+def test_each_trigger_updates_the_sales_state_once(spark, scratch):
+    _land(spark, f"{scratch}/topic", SEQUENCE[:2])
+    envelope = topic.read_archive_stream(spark, f"{scratch}/topic", max_files_per_trigger=1)
+    with jobs.state_partitions(spark, 2):
+        job = jobs.start_order_analytics(spark, envelope, f"{scratch}/job")
+    job.await_all()
+    updated = [p["stateOperators"][0]["numRowsUpdated"] for p in job.queries["sales"].recentProgress]
+    assert updated == [1, 1]  # all these orders have one category, city and payment method
+
+
 def test_a_restarted_monitor_keeps_its_history(spark, scratch):
     """Made-up topic read by two starts of the monitor; the second may not take the first one's name."""
     envelope_df(spark, [order_json(), order_json()]).coalesce(1).write.parquet(f"{scratch}/topic")
