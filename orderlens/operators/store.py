@@ -97,7 +97,8 @@ def _publish(spark: SparkSession, rows: DataFrame, store_root: str) -> tuple[str
     name = uuid.uuid4().hex[:12]
     version, pointer = f"{store_root}/v-{name}", f"{store_root}/_current/p-{name}"
     rows.write.mode("errorifexists").parquet(version)
-    spark.createDataFrame([(version, time.time_ns())], POINTER_SCHEMA).coalesce(1).write.json(pointer)
+    record = F.lit(version).alias("path"), F.lit(time.time_ns()).alias("published_ns")
+    spark.range(1, numPartitions=1).select(*record).write.json(pointer)
     return version, pointer
 
 

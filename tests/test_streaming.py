@@ -6,6 +6,7 @@ import json
 import os
 import subprocess
 import sys
+import threading
 
 import pandas as pd
 import pyarrow as pa
@@ -370,6 +371,21 @@ def test_each_trigger_updates_the_sales_state_once(spark, scratch):
     assert updated == [1, 1]  # all these orders have one category, city and payment method
 
 
+def test_running_results_are_published_at_the_same_time(spark, scratch, monkeypatch):
+    """Made-up orders; each publish waits until all three have begun."""
+    begun, publish = threading.Barrier(3, timeout=60), Publisher.publish
+
+    def together(self, *args):
+        begun.wait()
+        return publish(self, *args)
+
+    monkeypatch.setattr(Publisher, "publish", together)
+    _land(spark, f"{scratch}/topic", SEQUENCE[:1])
+    with jobs.state_partitions(spark, 2):
+        jobs.start_order_analytics(spark, topic.read_archive_stream(spark, f"{scratch}/topic"), f"{scratch}/job").await_all()
+    assert read_current(spark, f"{scratch}/job/city_sales", "shipping_city string, city_sales double").count() == 1
+
+
 def test_a_restarted_monitor_keeps_its_history(spark, scratch):
     """Made-up topic read by two starts of the monitor; the second may not take the first one's name."""
     envelope_df(spark, [order_json(), order_json()]).coalesce(1).write.parquet(f"{scratch}/topic")
